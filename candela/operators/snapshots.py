@@ -166,3 +166,15 @@ SELECT u.id, l.last_candle,
        CAST(floor((epoch_us((SELECT max(timestamp) FROM candle_history)) - epoch_us(l.last_candle)) / 3600000000) AS BIGINT) AS hours_behind
 FROM u LEFT JOIN l ON u.id = l.id
 """
+
+
+def price_consistency_sql(dedupe_sql: str) -> str:
+    return f"""
+WITH l AS ({LATEST_SNAPSHOT_ROWS_SQL}), s AS ({dedupe_sql}),
+p AS (SELECT partition_date, id, price, date_trunc('hour', ingestion_timestamp) - INTERVAL 1 HOUR AS candle_timestamp
+      FROM l WHERE price IS NOT NULL AND ingestion_timestamp IS NOT NULL)
+SELECT p.partition_date, p.id, p.price, p.candle_timestamp, s.close AS candle_close,
+       p.price / nullif(s.close, 0) - 1 AS rel_diff
+FROM p JOIN s ON s.id = p.id AND s.timestamp = p.candle_timestamp
+WHERE s.close IS NOT NULL
+"""

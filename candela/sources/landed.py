@@ -49,7 +49,7 @@ CATALOG_PRODUCTS_SQL = """
 WITH ok AS (SELECT snapshot_date, page, body FROM catalog_responses
             WHERE status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
 e AS (SELECT snapshot_date, page, g.i AS idx, json_extract(body, '$[' || g.i || ']') AS el
-      FROM ok, LATERAL (SELECT unnest(range(json_array_length(body))) AS i) g)
+      FROM ok, LATERAL (SELECT unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i) g)
 SELECT snapshot_date,
        (row_number() OVER (PARTITION BY snapshot_date ORDER BY page, idx) - 1) AS catalog_pos,
        page,
