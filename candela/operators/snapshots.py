@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.expressions import notional
+from candela.operators.history import DEDUPE_HISTORY_SQL
 
 SNAPSHOT_COLUMNS = ["id", "base_currency", "quote_currency", "display_name", "status", "volume_30d", "price",
                     "rank", "ingestion_timestamp", "partition_date"]
@@ -168,9 +169,8 @@ FROM u LEFT JOIN l ON u.id = l.id
 """
 
 
-def price_consistency_sql(dedupe_sql: str) -> str:
-    return f"""
-WITH l AS ({LATEST_SNAPSHOT_ROWS_SQL}), s AS ({dedupe_sql}),
+PRICE_CONSISTENCY_SQL = f"""
+WITH l AS ({LATEST_SNAPSHOT_ROWS_SQL}), s AS ({DEDUPE_HISTORY_SQL}),
 p AS (SELECT partition_date, id, price, date_trunc('hour', ingestion_timestamp) - INTERVAL 1 HOUR AS candle_timestamp
       FROM l WHERE price IS NOT NULL AND ingestion_timestamp IS NOT NULL)
 SELECT p.partition_date, p.id, p.price, p.candle_timestamp, s.close AS candle_close,

@@ -38,7 +38,7 @@ CASES = [
     ("volume_share_history", PS.volume_share_history_job, SN.VOLUME_SHARE_HISTORY_SQL, 2),
     ("universe_changes", PS.universe_changes_job, SN.UNIVERSE_CHANGES_SQL, 2),
     ("rank_tenure", PS.rank_tenure_job, SN.RANK_TENURE_SQL, 1),
-    ("price_consistency", PS.price_consistency_job, SN.price_consistency_sql(H.DEDUPE_HISTORY_SQL), 2),
+    ("price_consistency", PS.price_consistency_job, SN.PRICE_CONSISTENCY_SQL, 2),
     ("missing_history", PS.missing_history_job, SN.MISSING_HISTORY_SQL, 1),
     ("catalog_products", PU.catalog_products_job, L.CATALOG_PRODUCTS_SQL, 2),
     ("parse_stats", PU.parse_stats_job, L.PARSE_STATS_SQL, 2),
