@@ -74,11 +74,10 @@ GROUP BY h.id
 
 def candle_gaps(history: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Holes of more than one hour between consecutive distinct timestamps of a pair."""
-    hours = history.select("id", "timestamp").distinct()
-    series = S.number_rows(hours, ["id"], "timestamp", bucket_seconds)
-    rows = series.with_preceding(1)
-    prev = F.lag("timestamp").over(series.local())
-    gaps = (rows.withColumn("gap_start", prev).filter(~F.col(S.HALO))
+    hours = S.bucketed(history.select("id", "timestamp").distinct(), ["id"], "timestamp", bucket_seconds)
+    prev = F.lag("timestamp").over(S.local_window(["id"], "timestamp"))
+    gaps = (S.with_preceding_rows(hours, ["id"], "timestamp", 1)
+            .withColumn("gap_start", prev).filter(~F.col(S.HALO))
             .select("id", "gap_start", F.col("timestamp").alias("gap_end"))
             .filter(F.col("gap_start").isNotNull()))
     secs = F.unix_micros("gap_end") - F.unix_micros("gap_start")

@@ -56,13 +56,14 @@ def volatility_metrics(candles: DataFrame, n: int = 7,
                        bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Rolling deviation, coefficient of variation and range of the close over
     the row and ``n`` preceding rows of the pair."""
-    series = S.number_rows(candles, ["id"], "timestamp", bucket_seconds)
-    w = series.frame(n)
+    base = S.bucketed(candles.select("id", "timestamp", "close", "partition_date"), ["id"], "timestamp",
+                      bucket_seconds)
+    w = S.rows_frame(["id"], "timestamp", n)
     sd = F.stddev_samp("close").over(w)
     mean = F.avg("close").over(w)
     lo = F.min("close").over(w)
     hi = F.max("close").over(w)
-    out = (series.with_preceding(n)
+    out = (S.with_preceding_rows(base, ["id"], "timestamp", n)
            .select("id", "timestamp", "close", "partition_date", S.HALO,
                    sd.alias(f"volatility_{n}d"),
                    F.try_divide(sd, mean).alias(f"coefficient_variation_{n}d"),
@@ -98,9 +99,9 @@ def simple_returns(candles: DataFrame, order: str = "timestamp", prev_name: str
     Rows without a previous row, or whose previous close is null, are dropped;
     the return is null when the close is null or the previous close is zero.
     """
-    series = S.number_rows(candles, ["id"], order, bucket_seconds, bucket=bucket)
-    local = series.local()
-    rows = (series.with_preceding(1)
+    base = S.bucketed(candles, ["id"], order, bucket_seconds, bucket=bucket)
+    local = S.local_window(["id"], order)
+    rows = (S.with_preceding_rows(base, ["id"], order, 1)
             .withColumn(prev_name, F.lag(order).over(local))
             .withColumn("prev_close", F.lag("close").over(local))
             .filter(~F.col(S.HALO) & F.col(prev_name).isNotNull() & F.col("prev_close").isNotNull()))
@@ -162,10 +163,10 @@ def rolling_beta(candles: DataFrame, n: int = 30, benchmark: str = BENCHMARK_ID,
                  bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Rolling beta over the row and ``n`` preceding benchmark-matched rows."""
     matched = benchmark_matched(candles, benchmark, bucket_seconds=bucket_seconds)
-    series = S.number_rows(matched, ["id"], "timestamp", bucket_seconds)
-    w = series.frame(n)
+    base = S.bucketed(S.drop_helpers(matched), ["id"], "timestamp", bucket_seconds)
+    w = S.rows_frame(["id"], "timestamp", n)
     corr = _pearson("daily_return", "btc_return", w)
-    return (series.with_preceding(n)
+    return (S.with_preceding_rows(base, ["id"], "timestamp", n)
             .withColumn(f"beta_{n}d", _beta(corr, w))
             .filter(~F.col(S.HALO))
             .select("id", "timestamp", "close", "daily_return", "btc_return", f"beta_{n}d", "partition_date"))
@@ -176,15 +177,15 @@ def rolling_correlation(candles: DataFrame, n: int = 30, benchmark: str = BENCHM
     """Rolling correlation of each pair's returns with the benchmark's, on the
     rows and frame of :func:`rolling_beta`."""
     matched = benchmark_matched(candles, benchmark, bucket_seconds=bucket_seconds)
-    series = S.number_rows(matched, ["id"], "timestamp", bucket_seconds)
-    w = series.frame(n)
-    return (series.with_preceding(n)
+    base = S.bucketed(S.drop_helpers(matched), ["id"], "timestamp", bucket_seconds)
+    w = S.rows_frame(["id"], "timestamp", n)
+    return (S.with_preceding_rows(base, ["id"], "timestamp", n)
             .withColumn(f"correlation_{n}d", _pearson("daily_return", "btc_return", w))
             .filter(~F.col(S.HALO))
             .select("id", "timestamp", "daily_return", "btc_return", f"correlation_{n}d"))
 
 
-def _matched_sql(benchmark: str = BENCHMARK_ID) -> str:
+def matched_sql(benchmark: str = BENCHMARK_ID) -> str:
     return f"""
 WITH s AS ({DEDUPE_HISTORY_SQL}),
 l AS (SELECT id, timestamp, close, partition_date,
@@ -198,7 +199,7 @@ m AS (SELECT r.*, b.daily_return AS btc_return
 """
 
 
-def _corr_sql(frame: str) -> str:
+def corr_sql(frame: str) -> str:
     return (f"CASE WHEN regr_sxx(daily_return, btc_return) {frame} * regr_syy(daily_return, btc_return) {frame} > 0 "
             f"THEN regr_sxy(daily_return, btc_return) {frame} / sqrt(regr_sxx(daily_return, btc_return) {frame} "
             f"* regr_syy(daily_return, btc_return) {frame}) END")
@@ -206,9 +207,9 @@ def _corr_sql(frame: str) -> str:
 
 def rolling_beta_sql(n: int = 30, benchmark: str = BENCHMARK_ID) -> str:
     frame = f"OVER (PARTITION BY id ORDER BY timestamp ROWS BETWEEN {n} PRECEDING AND CURRENT ROW)"
-    return _matched_sql(benchmark) + f"""
+    return matched_sql(benchmark) + f"""
 SELECT id, timestamp, close, daily_return, btc_return,
-       ({_corr_sql(frame)}) * (stddev_samp(daily_return) {frame} / nullif(stddev_samp(btc_return) {frame}, 0)) AS beta_{n}d,
+       ({corr_sql(frame)}) * (stddev_samp(daily_return) {frame} / nullif(stddev_samp(btc_return) {frame}, 0)) AS beta_{n}d,
        partition_date
 FROM m
 """
@@ -216,8 +217,8 @@ FROM m
 
 def rolling_correlation_sql(n: int = 30, benchmark: str = BENCHMARK_ID) -> str:
     frame = f"OVER (PARTITION BY id ORDER BY timestamp ROWS BETWEEN {n} PRECEDING AND CURRENT ROW)"
-    return _matched_sql(benchmark) + f"""
-SELECT id, timestamp, daily_return, btc_return, {_corr_sql(frame)} AS correlation_{n}d
+    return matched_sql(benchmark) + f"""
+SELECT id, timestamp, daily_return, btc_return, {corr_sql(frame)} AS correlation_{n}d
 FROM m
 """
 
@@ -226,79 +227,16 @@ ROLLING_BETA_SQL = rolling_beta_sql(30)
 ROLLING_CORRELATION_SQL = rolling_correlation_sql(30)
 
 
-# ---------------------------------------------------------------- calendar windows
-
-HORIZON_DAYS = (1, 7, 30)
-
-
-def multi_horizon_volatility(candles: DataFrame, days: tuple[int, ...] = HORIZON_DAYS) -> DataFrame:
-    """Deviation and coefficient of variation of the close over calendar windows
-    ``[t - d days, t]`` ending at each candle."""
-    span = max(days) * S.DAY_SECONDS
-    rows = S.with_span_halo(candles.withColumn("_t", F.unix_micros("timestamp")), ["id"], "timestamp",
-                            span, bucket_seconds=4 * span)
-    cols = []
-    for d in days:
-        w = Window.partitionBy("id", S.BUCKET).orderBy("_t").rangeBetween(-d * S.DAY_SECONDS * 1_000_000, 0)
-        sd = F.stddev_samp("close").over(w)
-        cols += [sd.alias(f"volatility_{d}d"), F.try_divide(sd, F.avg("close").over(w)).alias(f"coefficient_variation_{d}d")]
-    out = rows.select("id", "timestamp", "close", S.HALO, *cols).filter(~F.col(S.HALO))
-    return out.select("id", "timestamp", "close", *[f"volatility_{d}d" for d in days],
-                      *[f"coefficient_variation_{d}d" for d in days])
-
-
-def multi_horizon_volatility_sql(days: tuple[int, ...] = HORIZON_DAYS) -> str:
-    parts = []
-    for d in days:
-        frame = (f"OVER (PARTITION BY id ORDER BY timestamp RANGE BETWEEN INTERVAL {d} DAY PRECEDING "
-                 f"AND CURRENT ROW)")
-        parts.append((f"stddev_samp(close) {frame} AS volatility_{d}d",
-                      f"stddev_samp(close) {frame} / nullif(avg(close) {frame}, 0) AS coefficient_variation_{d}d"))
-    cols = ", ".join([p[0] for p in parts] + [p[1] for p in parts])
-    return f"WITH s AS ({DEDUPE_HISTORY_SQL}) SELECT id, timestamp, close, {cols} FROM s"
-
-
-MULTI_HORIZON_VOLATILITY_SQL = multi_horizon_volatility_sql()
-
-
-def multi_horizon_beta(candles: DataFrame, days: tuple[int, ...] = HORIZON_DAYS,
-                       benchmark: str = BENCHMARK_ID) -> DataFrame:
-    """Beta against the benchmark over calendar windows ``[t - d days, t]`` of
-    benchmark-matched rows."""
-    span = max(days) * S.DAY_SECONDS
-    matched = benchmark_matched(candles, benchmark).withColumn("_t", F.unix_micros("timestamp"))
-    rows = S.with_span_halo(matched, ["id"], "timestamp", span, bucket_seconds=4 * span)
-    cols = []
-    for d in days:
-        w = Window.partitionBy("id", S.BUCKET).orderBy("_t").rangeBetween(-d * S.DAY_SECONDS * 1_000_000, 0)
-        cols.append(_beta(_pearson("daily_return", "btc_return", w), w).alias(f"beta_{d}d"))
-    out = rows.select("id", "timestamp", "daily_return", "btc_return", S.HALO, *cols).filter(~F.col(S.HALO))
-    return out.drop(S.HALO)
-
-
-def multi_horizon_beta_sql(days: tuple[int, ...] = HORIZON_DAYS, benchmark: str = BENCHMARK_ID) -> str:
-    cols = []
-    for d in days:
-        frame = (f"OVER (PARTITION BY id ORDER BY timestamp RANGE BETWEEN INTERVAL {d} DAY PRECEDING "
-                 f"AND CURRENT ROW)")
-        cols.append(f"({_corr_sql(frame)}) * (stddev_samp(daily_return) {frame} / "
-                    f"nullif(stddev_samp(btc_return) {frame}, 0)) AS beta_{d}d")
-    return _matched_sql(benchmark) + f"SELECT id, timestamp, daily_return, btc_return, {', '.join(cols)} FROM m"
-
-
-MULTI_HORIZON_BETA_SQL = multi_horizon_beta_sql()
-
-
 # ---------------------------------------------------------------- daily readings
 
 def daily_beta(daily: DataFrame, n: int = 30, benchmark: str = BENCHMARK_ID, bucket_days: int = 364) -> DataFrame:
     """Rolling beta on daily closes (``id, day, close``), ordered by day."""
     bucket = S.bucket_of_day(F.col("day"), bucket_days)
     matched = benchmark_matched(daily.select("id", "day", "close"), benchmark, order="day", bucket=bucket)
-    series = S.number_rows(matched, ["id"], "day", bucket=S.bucket_of_day(F.col("day"), bucket_days))
-    w = series.frame(n)
+    base = S.bucketed(S.drop_helpers(matched), ["id"], "day", bucket=S.bucket_of_day(F.col("day"), bucket_days))
+    w = S.rows_frame(["id"], "day", n)
     corr = _pearson("daily_return", "btc_return", w)
-    return (series.with_preceding(n)
+    return (S.with_preceding_rows(base, ["id"], "day", n)
             .withColumn(f"beta_{n}d", _beta(corr, w))
             .filter(~F.col(S.HALO))
             .select("id", "day", "close", "daily_return", "btc_return", f"beta_{n}d"))
@@ -320,7 +258,7 @@ def ols_beta(matched: DataFrame) -> DataFrame:
             .select("id", "observations", "beta", "alpha"))
 
 
-OLS_BETA_SQL = _matched_sql() + """
+OLS_BETA_SQL = matched_sql() + """
 SELECT id, count(*) AS observations,
        CASE WHEN count(*) >= 2 AND var_samp(btc_return) > 0 THEN covar_samp(daily_return, btc_return) / var_samp(btc_return) END AS beta,
        avg(daily_return) - (CASE WHEN count(*) >= 2 AND var_samp(btc_return) > 0 THEN covar_samp(daily_return, btc_return) / var_samp(btc_return) END) * avg(btc_return) AS alpha

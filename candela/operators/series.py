@@ -37,7 +37,7 @@ POS = "_pos"
 HALO = "_halo"
 TARGET = "_target_bucket"
 
-HELPER_COLUMNS = [BUCKET, LOCAL_POS, BUCKET_ROWS, OFFSET, POS, HALO, TARGET]
+HELPER_COLUMNS = [BUCKET, LOCAL_POS, BUCKET_ROWS, OFFSET, POS, HALO, TARGET, "_kind", "_rev"]
 
 
 def bucket_of(ts: Column, bucket_seconds: int) -> Column:
@@ -71,20 +71,23 @@ class BucketedSeries:
         """Rows plus, for each bucket, copies of the ``n`` rows that precede it.
 
         Copies carry ``_halo = true`` and the bucket they serve; drop them after
-        the window step. The join touches only the last ``n`` rows of each
-        bucket, so its input is bounded by ``n`` times the bucket count.
+        the window step. The halo join touches only the first row and the last
+        ``n`` rows of each bucket, and the copies are hash-partitioned like the
+        rows, so the union feeds the next window without another shuffle of
+        the full data.
         """
         own = self.rows.withColumn(HALO, F.lit(False))
         if n <= 0:
             return own
-        wanted = (self.buckets.filter(F.col(OFFSET) > 0)
+        first = F.greatest(F.lit(1).cast("bigint"), F.col(OFFSET) - (n - 1))
+        wanted = (self.rows.filter((F.col(LOCAL_POS) == 1) & (F.col(OFFSET) > 0))
                   .select(*self.keys, F.col(BUCKET).alias(TARGET),
-                          F.explode(F.sequence(F.greatest(F.lit(1).cast("bigint"), F.col(OFFSET) - (n - 1)),
-                                               F.col(OFFSET))).alias(POS)))
+                          F.explode(F.sequence(first, F.col(OFFSET))).alias(POS)))
         tails = self.rows.filter(F.col(LOCAL_POS) > F.col(BUCKET_ROWS) - n)
         halo = (tails.join(wanted, [*self.keys, POS], "inner")
                 .withColumn(BUCKET, F.col(TARGET)).drop(TARGET)
-                .withColumn(HALO, F.lit(True)))
+                .withColumn(HALO, F.lit(True))
+                .repartition(*self.keys, BUCKET))
         return own.unionByName(halo)
 
 
@@ -93,19 +96,78 @@ def number_rows(df: DataFrame, keys: list[str], order: str,
     """Give each row its 1-based position within its key, ordered by ``order``.
 
     ``order`` must be unique within a key. ``bucket`` overrides the time bucket
-    (for series ordered by date, for example).
+    (for series ordered by date, for example). The rows are shuffled once, by
+    ``(key, bucket)``; the running offsets come from the bucket table.
     """
     b = bucket if bucket is not None else bucket_of(F.col(order), bucket_seconds)
-    local = df.withColumn(BUCKET, b).withColumn(
-        LOCAL_POS, F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(order)).cast("bigint"))
-    counts = local.groupBy(*keys, BUCKET).agg(F.max(LOCAL_POS).alias(BUCKET_ROWS))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = df.withColumn(BUCKET, b)
+    local = (local.withColumn(LOCAL_POS, F.row_number().over(w).cast("bigint"))
+             .withColumn(BUCKET_ROWS, F.count(F.lit(1)).over(whole)))
     running = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = counts.withColumn(OFFSET, F.coalesce(F.sum(BUCKET_ROWS).over(running), F.lit(0)).cast("bigint"))
-    rows = (local.join(buckets, [*keys, BUCKET], "inner")
+    buckets = (local.filter(F.col(LOCAL_POS) == 1).select(*keys, BUCKET, BUCKET_ROWS)
+               .withColumn(OFFSET, F.coalesce(F.sum(BUCKET_ROWS).over(running), F.lit(0)).cast("bigint")))
+    rows = (local.join(buckets.select(*keys, BUCKET, OFFSET), [*keys, BUCKET], "inner")
             .withColumn(POS, F.col(OFFSET) + F.col(LOCAL_POS)))
     return BucketedSeries(rows=rows, buckets=buckets, keys=keys, order=order)
 
 
+KIND = "_kind"
+REV = "_rev"
+
+
+def bucketed(df: DataFrame, keys: list[str], order: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+             bucket: Column | None = None) -> DataFrame:
+    """Add the time bucket and hash-partition the rows by ``(key, bucket)``.
+
+    Every later window over the same partitioning reuses this one shuffle.
+    """
+    b = bucket if bucket is not None else bucket_of(F.col(order), bucket_seconds)
+    return df.withColumn(BUCKET, b).repartition(*keys, BUCKET)
+
+
+def with_preceding_rows(base: DataFrame, keys: list[str], order: str, n: int) -> DataFrame:
+    """Rows of a bucketed frame plus copies of the ``n`` rows preceding each bucket.
+
+    Copies carry ``_halo = true`` and the bucket they serve. They are found
+    without a join: the last ``n`` rows of every bucket ("tails") and one
+    marker per bucket are ordered per key by bucket, markers first; each
+    marker collects the ``n`` tail rows before it. Between two markers there is
+    at least one tail row, so the ``2n`` preceding rows always hold the ``n``
+    wanted ones. That window runs over at most ``n + 1`` rows per bucket.
+    """
+    payload = [c for c in base.columns if c not in (BUCKET,)]
+    own = base.withColumn(HALO, F.lit(False))
+    if n <= 0:
+        return own
+    rev = Window.partitionBy(*keys, BUCKET).orderBy(F.col(order).desc())
+    ranked = base.withColumn(REV, F.row_number().over(rev))
+    tails = ranked.filter(F.col(REV) <= n).select(*keys, BUCKET, F.lit(1).alias(KIND), order,
+                                                  F.struct(*payload).alias("_row"))
+    markers = ranked.filter(F.col(REV) == 1).select(*keys, BUCKET, F.lit(0).alias(KIND), order,
+                                                    F.lit(None).cast(tails.schema["_row"].dataType).alias("_row"))
+    walk = Window.partitionBy(*keys).orderBy(BUCKET, KIND, order).rowsBetween(-2 * n, -1)
+    before = F.collect_list(F.when(F.col(KIND) == 1, F.col("_row"))).over(walk)
+    last_n = F.slice(F.col("_before"), F.greatest(F.lit(1), F.size("_before") - (n - 1)), n)
+    halo = (tails.unionByName(markers)
+            .withColumn("_before", before)
+            .filter(F.col(KIND) == 0)
+            .select(BUCKET, F.explode(last_n).alias("_h"))
+            .select(*[F.col(f"_h.{c}").alias(c) for c in payload], BUCKET)
+            .withColumn(HALO, F.lit(True))
+            .repartition(*keys, BUCKET))
+    return own.unionByName(halo.select(*own.columns))
+
+
+def local_window(keys: list[str], order: str) -> Window:
+    return Window.partitionBy(*keys, BUCKET).orderBy(order)
+
+
+def rows_frame(keys: list[str], order: str, preceding: int) -> Window:
+    return local_window(keys, order).rowsBetween(-preceding, Window.currentRow)
+
+
 def with_span_halo(df: DataFrame, keys: list[str], ts: str, span_seconds: int,
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Rows bucketed by time, plus copies of each row in the later buckets whose

@@ -9,18 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.operators import calendar as CAL
 from candela.operators import history as H
 from candela.operators import metrics as M
+from candela.session import checkpoint_root
 from candela.sources.tables import CANDLE_HISTORY, read_table
 
 
-def candle_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated candle series every analytic starts from."""
-    return H.dedupe_history(read_table(spark, data_dir, CANDLE_HISTORY))
+def candle_series(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
+    """The deduplicated candle series every analytic starts from.
+
+    Most analytics read the series more than once (rows and bucket summaries,
+    asset and benchmark returns), so by default it is checkpointed to the
+    shared checkpoint folder: the history is scanned and deduplicated once,
+    and a lost executor re-reads the checkpoint instead of the source.
+    """
+    series = H.dedupe_history(read_table(spark, data_dir, CANDLE_HISTORY))
+    if not materialize:
+        return series
+    checkpoint_root(spark)
+    return series.checkpoint()
 
 
 def dedupe_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return candle_series(spark, data_dir)
+    return candle_series(spark, data_dir, materialize=False)
 
 
 def history_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +77,11 @@ def rolling_correlation_job(spark: SparkSession, data_dir: str, n: int = 30,
 
 
 def multi_horizon_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.multi_horizon_volatility(candle_series(spark, data_dir))
+    return CAL.multi_horizon_volatility(candle_series(spark, data_dir))
 
 
 def multi_horizon_beta_job(spark: SparkSession, data_dir: str, benchmark: str = M.BENCHMARK_ID) -> DataFrame:
-    return M.multi_horizon_beta(candle_series(spark, data_dir), benchmark=benchmark)
+    return CAL.multi_horizon_beta(candle_series(spark, data_dir), benchmark=benchmark)
 
 
 def daily_beta_job(spark: SparkSession, data_dir: str, n: int = 30, benchmark: str = M.BENCHMARK_ID) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from candela.operators import calendar as CAL
 from candela.operators import correlations as C
 from candela.operators import history as H
 from candela.operators import metrics as M
@@ -24,8 +25,8 @@ CASES = [
     ("hourly_returns", A.hourly_returns_job, M.HOURLY_RETURNS_SQL, 2),
     ("rolling_beta", A.rolling_beta_job, M.ROLLING_BETA_SQL, 2),
     ("rolling_correlation", A.rolling_correlation_job, M.ROLLING_CORRELATION_SQL, 2),
-    ("multi_horizon_volatility", A.multi_horizon_volatility_job, M.MULTI_HORIZON_VOLATILITY_SQL, 2),
-    ("multi_horizon_beta", A.multi_horizon_beta_job, M.MULTI_HORIZON_BETA_SQL, 2),
+    ("multi_horizon_volatility", A.multi_horizon_volatility_job, CAL.MULTI_HORIZON_VOLATILITY_SQL, 2),
+    ("multi_horizon_beta", A.multi_horizon_beta_job, CAL.MULTI_HORIZON_BETA_SQL, 2),
     ("ols_beta", A.ols_beta_job, M.OLS_BETA_SQL, 1),
     ("max_drawdown", A.max_drawdown_job, M.MAX_DRAWDOWN_SQL, 1),
     ("compare_performance", A.compare_performance_job, A.COMPARE_PERFORMANCE_SQL, 2),
