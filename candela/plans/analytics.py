@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candela.operators import calendar as CAL
 from candela.operators import history as H
 from candela.operators import metrics as M
-from candela.session import checkpoint_root
+from candela.session import materialize as materialize_df
 from candela.sources.tables import CANDLE_HISTORY, read_table
 
 
@@ -20,15 +20,13 @@ def candle_series(spark: SparkSession, data_dir: str, materialize: bool = True)
     """The deduplicated candle series every analytic starts from.
 
     Most analytics read the series more than once (rows and bucket summaries,
-    asset and benchmark returns), so by default it is checkpointed to the
-    shared checkpoint folder: the history is scanned and deduplicated once,
-    and a lost executor re-reads the checkpoint instead of the source.
+    asset and benchmark returns), so by default it is written once to the
+    shared checkpoint folder and read back: the history is scanned and
+    deduplicated once, and a lost executor re-reads that copy instead of
+    redoing the deduplication.
     """
     series = H.dedupe_history(read_table(spark, data_dir, CANDLE_HISTORY))
-    if not materialize:
-        return series
-    checkpoint_root(spark)
-    return series.checkpoint()
+    return materialize_df(series, "candle-series") if materialize else series
 
 
 def dedupe_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

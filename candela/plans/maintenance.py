@@ -9,7 +9,7 @@ from candela.operators import history as H
 from candela.operators import messages as MS
 from candela.operators import metrics as M
 from candela.operators.universe import HISTORY_TOPIC
-from candela.session import checkpoint_root, run_folder
+from candela.session import materialize, run_folder
 from candela.sinks.tables import read_partitioned, write_partitioned, write_rows
 from candela.sources.tables import CANDLE_HISTORY, SCHEMAS, TOPIC_LOG, read_table
 
@@ -20,14 +20,13 @@ def run_metrics(spark: SparkSession, history: DataFrame, out_dir: str | None, wr
                 volatility_n: int = 7, beta_n: int = 30, benchmark: str = M.BENCHMARK_ID) -> DataFrame:
     """Replace the price index, volatility and beta tables from one scan.
 
-    The history is deduplicated once and checkpointed to the shared
-    checkpoint folder; the three metrics read that copy, so the source is
+    The history is deduplicated once and written to the shared checkpoint
+    folder; the three metrics read that copy, so the source is
     scanned once and a lost executor does not force a rescan. Each table is
     overwritten in full. With ``write=False`` the same row counts are
     returned and no table changes.
     """
-    checkpoint_root(spark)
-    series = H.dedupe_history(history).checkpoint()
+    series = materialize(H.dedupe_history(history), "candle-series")
     outputs = {
         "price_indices": M.price_index(series),
         "volatility_metrics": M.volatility_metrics(series, volatility_n),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candela.operators import universe as U
 from candela.operators.history import dedupe_history
 from candela.operators.reconcile import reconcile_candles
-from candela.session import checkpoint_root, run_folder
+from candela.session import materialize, run_folder
 from candela.sinks.tables import write_messages
 from candela.sources import landed as L
 from candela.sources.tables import (CANDLE_HISTORY, CANDLE_RESPONSES, CATALOG_RESPONSES, LOOKUP_RESPONSES,
@@ -53,13 +53,12 @@ def publish_snapshots(spark: SparkSession, data_dir: str, out_path: str, as_of:
                       ) -> tuple[DataFrame, int, int]:
     """Build and publish the snapshot messages of every ranked day.
 
-    The messages are checkpointed first, so the published rows and the
+    The messages are materialized first, so the published rows and the
     returned rows are the same. Returns the messages, how many were sent and
     how many were built.
     """
-    checkpoint_root(spark)
     as_of = _latest_catalog_fetch(spark, data_dir) if as_of is None else as_of
-    msgs = U.snapshot_messages(ranked_entries(spark, data_dir, limit, quote), as_of).checkpoint()
+    msgs = materialize(U.snapshot_messages(ranked_entries(spark, data_dir, limit, quote), as_of), "snapshot-messages")
     built = msgs.count()
     sent = write_messages(msgs, out_path, U.MARKET_TOPIC, kafka_servers)
     return msgs, sent, built
@@ -91,10 +90,9 @@ def backfill_candles(spark: SparkSession, data_dir: str, out_path: str, as_of: C
 
     Returns the messages, candle counts per pair and range, and the total sent.
     """
-    checkpoint_root(spark)
     as_of = _latest_candle_fetch(spark, data_dir) if as_of is None else as_of
     payloads = L.candle_payloads(read_table(spark, data_dir, CANDLE_RESPONSES))
-    msgs = U.candle_messages(payloads, as_of).checkpoint()
+    msgs = materialize(U.candle_messages(payloads, as_of), "candle-messages")
     sent = write_messages(msgs, out_path, U.HISTORY_TOPIC, kafka_servers)
     counts = L.backfill_counts(read_table(spark, data_dir, CANDLE_RESPONSES))
     return msgs, counts, sent
