@@ -242,6 +242,25 @@ def daily_beta(daily: DataFrame, n: int = 30, benchmark: str = BENCHMARK_ID, buc
             .select("id", "day", "close", "daily_return", "btc_return", f"beta_{n}d"))
 
 
+DAILY_BETA_SQL = f"""
+WITH s AS ({DEDUPE_HISTORY_SQL}),
+d AS (SELECT id, CAST(timestamp AS DATE) AS day, arg_max(close, timestamp) FILTER (WHERE close IS NOT NULL) AS close
+      FROM s GROUP BY 1, 2 HAVING count(close) > 0),
+l AS (SELECT id, day, close, lag(close) OVER (PARTITION BY id ORDER BY day) AS prev_close,
+             row_number() OVER (PARTITION BY id ORDER BY day) AS k FROM d),
+r AS (SELECT id, day, close, (close - prev_close) / nullif(prev_close, 0) AS daily_return
+      FROM l WHERE k > 1 AND prev_close IS NOT NULL),
+m AS (SELECT r.*, b.daily_return AS btc_return
+      FROM r JOIN (SELECT day, daily_return FROM r WHERE id = 'BTC-USD') b USING (day))
+SELECT id, day, close, daily_return, btc_return,
+       ({corr_sql("OVER (PARTITION BY id ORDER BY day ROWS BETWEEN 30 PRECEDING AND CURRENT ROW)")})
+       * (stddev_samp(daily_return) OVER (PARTITION BY id ORDER BY day ROWS BETWEEN 30 PRECEDING AND CURRENT ROW)
+          / nullif(stddev_samp(btc_return) OVER (PARTITION BY id ORDER BY day ROWS BETWEEN 30 PRECEDING AND CURRENT ROW), 0))
+       AS beta_30d
+FROM m
+"""
+
+
 # ---------------------------------------------------------------- whole-history statistics
 
 def ols_beta(matched: DataFrame) -> DataFrame:

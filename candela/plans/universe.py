@@ -42,6 +42,17 @@ def rank_universe_job(spark: SparkSession, data_dir: str, limit: int = 20, quote
 
 RANK_UNIVERSE_SQL = U.rank_universe_sql(L.CATALOG_PRODUCTS_SQL, L.PARSE_STATS_SQL, L.PARSE_TICKER_SQL)
 
+BACKFILL_PLAN_SQL = f"""
+WITH a AS (SELECT max(fetched_at) AS as_of FROM catalog_responses WHERE status_code = 200),
+u AS ({RANK_UNIVERSE_SQL}),
+t AS (SELECT u.rank, u.id, a.as_of FROM u, a WHERE u.snapshot_date = CAST(a.as_of AS DATE)),
+n AS (SELECT t.*, unnest(range(0, 53)) AS range_no FROM t)
+SELECT rank, id, range_no,
+       as_of - INTERVAL 365 DAY + range_no * INTERVAL 7 DAY AS range_start,
+       least(as_of - INTERVAL 365 DAY + (range_no + 1) * INTERVAL 7 DAY, as_of) AS range_end
+FROM n
+"""
+
 
 def _latest_catalog_fetch(spark: SparkSession, data_dir: str) -> Column:
     cat = read_table(spark, data_dir, CATALOG_RESPONSES).filter(F.col("status_code") == 200)

@@ -172,3 +172,36 @@ def backfill_counts(candle_responses: DataFrame) -> DataFrame:
         F.count_if(~F.col("usable")).alias("failed"),
         F.count_if(F.col("short")).alias("short"),
         F.coalesce(F.sum(F.when(good, F.size("_candles"))), F.lit(0)).cast("bigint").alias("candles"))
+
+
+_CANDLE_PAYLOADS_SQL = """
+SELECT *,
+       usable AND list_contains(list_transform(candles, lambda c: json_array_length(c) < 5), true) AS short
+FROM (
+  SELECT r.*, json_extract(body, '$[*]') AS candles,
+         coalesce(status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+                  AND NOT list_contains(list_transform(json_extract(body, '$[*]'), lambda c: json_type(c) = 'ARRAY'), false),
+                  false) AS usable
+  FROM candle_responses r)
+"""
+
+CANDLE_ROWS_SQL = f"""
+WITH p AS ({_CANDLE_PAYLOADS_SQL}),
+c AS (SELECT id, range_start, fetched_at, granularity, unnest(candles) AS c FROM p WHERE usable AND NOT short)
+SELECT id, range_start, fetched_at,
+       CASE granularity WHEN 'ONE_MINUTE' THEN 60 WHEN 'FIVE_MINUTE' THEN 300 WHEN 'FIFTEEN_MINUTE' THEN 900
+            WHEN 'ONE_HOUR' THEN 3600 WHEN 'SIX_HOUR' THEN 21600 WHEN 'ONE_DAY' THEN 86400
+            ELSE TRY_CAST(granularity AS BIGINT) END AS granularity_seconds,
+       to_timestamp(trunc(TRY_CAST(json_extract_string(c, '$[0]') AS DOUBLE))) AS timestamp,
+       TRY_CAST(json_extract_string(c, '$[4]') AS DOUBLE) AS close
+FROM c
+"""
+
+BACKFILL_COUNTS_SQL = f"""
+WITH p AS ({_CANDLE_PAYLOADS_SQL})
+SELECT id, range_start, range_end, count(*) AS fetches,
+       count(*) FILTER (WHERE NOT usable) AS failed,
+       count(*) FILTER (WHERE usable AND short) AS short,
+       coalesce(sum(len(candles)) FILTER (WHERE usable AND NOT short), 0) AS candles
+FROM p GROUP BY id, range_start, range_end
+"""

@@ -6,6 +6,7 @@ from candela.operators import calendar as CAL
 from candela.operators import correlations as C
 from candela.operators import history as H
 from candela.operators import metrics as M
+from candela.operators import reconcile as R
 from candela.operators import snapshots as SN
 from candela.plans import analytics as A
 from candela.plans import snapshots as PS
@@ -45,6 +46,11 @@ CASES = [
     ("parse_stats", PU.parse_stats_job, L.PARSE_STATS_SQL, 2),
     ("parse_ticker", PU.parse_ticker_job, L.PARSE_TICKER_SQL, 2),
     ("rank_universe", PU.rank_universe_job, PU.RANK_UNIVERSE_SQL, 2),
+    ("backfill_plan", PU.backfill_plan_job, PU.BACKFILL_PLAN_SQL, 3),
+    ("candle_rows", PU.candle_rows_job, L.CANDLE_ROWS_SQL, None),
+    ("backfill_counts", PU.backfill_counts_job, L.BACKFILL_COUNTS_SQL, 3),
+    ("reconcile_candles", PU.reconcile_candles_job, R.RECONCILE_CANDLES_SQL, 2),
+    ("daily_beta", A.daily_beta_job, M.DAILY_BETA_SQL, 2),
 ]
 
 
