@@ -3,10 +3,11 @@
 Correlating every two pairs over the hours both traded needs, per pair of
 ids, the count and the sums of ``a``, ``b``, ``a^2``, ``b^2`` and ``a*b`` over
 shared hours. Those sums are Gram-matrix products of a (hours x ids) matrix
-with missing entries masked. The hours are cut into time chunks; each chunk's
-products are computed with numpy inside one Arrow-batched task and emitted as
-one row per co-occurring pair of ids, and the chunk sums are then added up by
-an ordinary grouped aggregation. No per-hour pair rows are ever produced.
+with missing entries masked. The hours are cut into time chunks and the ids
+into hashed blocks; each chunk's products for a pair of blocks are computed
+with numpy inside one Arrow-batched task and emitted as one row per
+co-occurring pair of ids, and the chunk sums are then added up by an ordinary
+grouped aggregation. No per-hour pair rows are ever produced.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ _SUMS = ["n", "sa", "sb", "saa", "sbb", "sab"]
 GRAM_SCHEMA = ("id_a string, id_b string, n bigint, sa double, sb double, saa double, sbb double, sab double")
 
 
-def _chunk_gram(pdf: pd.DataFrame) -> pd.DataFrame:
+def _gram_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Pair sums for one time chunk and one pair of id blocks."""
     wide = pdf.pivot_table(index="timestamp", columns="id", values="r", aggfunc="first")
     ids = sorted(wide.columns)
     x = wide[ids].to_numpy(dtype=float)
@@ -35,25 +37,43 @@ def _chunk_gram(pdf: pd.DataFrame) -> pd.DataFrame:
     saa = (x0 * x0).T @ mf
     sab = x0.T @ x0
     ia, ib = np.triu_indices(len(ids), k=1)
+    names = np.array(ids, dtype=object)
+    blocks = pdf.drop_duplicates("id").set_index("id")["_block"]
+    if pdf["_bi"].iat[0] != pdf["_bj"].iat[0]:
+        # Only pairs that straddle the two blocks belong to this group.
+        cross = blocks.loc[names[ia]].to_numpy() != blocks.loc[names[ib]].to_numpy()
+        ia, ib = ia[cross], ib[cross]
     keep = n[ia, ib] > 0
     ia, ib = ia[keep], ib[keep]
-    names = np.array(ids, dtype=object)
     return pd.DataFrame({
         "id_a": names[ia], "id_b": names[ib], "n": n[ia, ib].astype("int64"),
         "sa": sa[ia, ib], "sb": sa[ib, ia], "saa": saa[ia, ib], "sbb": saa[ib, ia], "sab": sab[ia, ib]})
 
 
-def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECONDS) -> DataFrame:
+def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECONDS,
+                        ids_per_block: int = 256) -> DataFrame:
     """Pearson correlation of hourly returns for every two ids sharing hours.
 
     ``id_a < id_b``; ``observations`` counts shared hours with both returns.
     The correlation is null with fewer than two observations or when either
     side is constant over them.
+
+    Ids are hashed into blocks of about ``ids_per_block``; each row is sent to
+    the groups of its block paired with every block, so a group holds one time
+    chunk of at most two blocks of ids and its Gram matrix stays small however
+    many pairs are traded.
     """
     r = (returns.filter(F.col("simple_return").isNotNull())
          .select("id", "timestamp", F.col("simple_return").alias("r"))
          .withColumn("_chunk", S.bucket_of(F.col("timestamp"), chunk_seconds)))
-    gram = r.groupBy("_chunk").applyInPandas(_chunk_gram, GRAM_SCHEMA)
+    n_ids = r.select("id").distinct().count()
+    blocks = max(1, -(-n_ids // ids_per_block))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    spread = (r.withColumn("_block", block).withColumn("_other", other)
+              .withColumn("_bi", F.least("_block", "_other")).withColumn("_bj", F.greatest("_block", "_other"))
+              .drop("_other"))
+    gram = spread.groupBy("_chunk", "_bi", "_bj").applyInPandas(_gram_block, GRAM_SCHEMA)
     tot = gram.groupBy("id_a", "id_b").agg(*[F.sum(c).alias(c) for c in _SUMS])
     n = F.col("n").cast("double")
     va = n * F.col("saa") - F.col("sa") * F.col("sa")

@@ -422,7 +422,7 @@ def rank_desc_nulls_unranked(df: DataFrame, value: str) -> DataFrame:
 def period_returns(candles: DataFrame, days: int = 365, as_of: Column | None = None) -> DataFrame:
     """Each pair's return over ``(as_of - days, as_of]``, ranked best first."""
     c = candles.filter(F.col("close").isNotNull())
-    bound = candles.agg(F.max("timestamp")).scalar() if as_of is None else as_of.cast("timestamp")
+    bound = candles.agg(F.max("timestamp")).scalar() if as_of is None else as_of
     inside = c.filter((F.col("timestamp") <= bound) &
                       (F.col("timestamp") > bound - F.make_interval(days=F.lit(days))))
     g = inside.groupBy("id").agg(

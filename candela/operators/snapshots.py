@@ -134,12 +134,21 @@ FROM market_snapshots GROUP BY id
 """
 
 
+def _priced_snapshots(latest_rows: DataFrame) -> DataFrame:
+    return (latest_rows.filter(F.col("price").isNotNull() & F.col("ingestion_timestamp").isNotNull())
+            .withColumn("candle_timestamp",
+                        F.date_trunc("hour", F.col("ingestion_timestamp")) - F.expr("INTERVAL 1 HOUR"))
+            .select("partition_date", "id", "price", "candle_timestamp"))
+
+
+def snapshot_candle_keys(latest_rows: DataFrame) -> DataFrame:
+    """Distinct ``(id, timestamp)`` candle hours that snapshot prices are compared with."""
+    return _priced_snapshots(latest_rows).select("id", F.col("candle_timestamp").alias("timestamp")).distinct()
+
+
 def price_consistency(latest_rows: DataFrame, candles: DataFrame) -> DataFrame:
     """Snapshot price against the close of the last completed hour before it."""
-    snaps = (latest_rows.filter(F.col("price").isNotNull() & F.col("ingestion_timestamp").isNotNull())
-             .withColumn("candle_timestamp",
-                         F.date_trunc("hour", F.col("ingestion_timestamp")) - F.expr("INTERVAL 1 HOUR"))
-             .select("partition_date", "id", "price", "candle_timestamp"))
+    snaps = _priced_snapshots(latest_rows)
     closes = (candles.filter(F.col("close").isNotNull())
               .select("id", F.col("timestamp").alias("candle_timestamp"), F.col("close").alias("candle_close")))
     return (snaps.join(closes, ["id", "candle_timestamp"], "inner")

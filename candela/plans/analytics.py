@@ -110,12 +110,14 @@ def compare_performance_job(spark: SparkSession, data_dir: str, ids: list[str] |
     selects rows. ``as_of`` defaults to the newest candle of the series.
     """
     ids = ids or [M.BENCHMARK_ID]
-    series = candle_series(spark, data_dir)
-    bound = series.agg(F.max("timestamp")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
-    idx = M.price_index(series)
-    return (idx.filter(F.col("id").isin(ids))
-            .filter((F.col("timestamp") <= bound) &
-                    (F.col("timestamp") > bound - F.make_interval(days=F.lit(days))))
+    history = read_table(spark, data_dir, CANDLE_HISTORY)
+    bound = (H.dedupe_history(history).agg(F.max("timestamp")).scalar() if as_of is None
+             else F.lit(as_of).cast("timestamp"))
+    # The index needs each chosen pair's whole history but no other pair, so
+    # the id filter goes into the scan before deduplication.
+    idx = M.price_index(H.dedupe_history(history.filter(F.col("id").isin(ids))))
+    return (idx.filter((F.col("timestamp") <= bound) &
+                       (F.col("timestamp") > bound - F.make_interval(days=F.lit(days))))
             .select("id", "timestamp", "close", "price_index"))
 
 
@@ -157,8 +159,14 @@ FROM l
 
 
 def period_returns_job(spark: SparkSession, data_dir: str, days: int = 365, as_of=None) -> DataFrame:
-    as_col = None if as_of is None else F.lit(as_of)
-    return M.period_returns(candle_series(spark, data_dir), days, as_col)
+    """Trailing-period leaderboard. Only candles inside the period are
+    deduplicated: the time filter keeps every copy of a kept hour, so it can go
+    into the scan."""
+    history = read_table(spark, data_dir, CANDLE_HISTORY)
+    bound = history.agg(F.max("timestamp")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    inside = history.filter((F.col("timestamp") <= bound) &
+                            (F.col("timestamp") > bound - F.make_interval(days=F.lit(days))))
+    return M.period_returns(H.dedupe_history(inside), days, bound)
 
 
 PERIOD_RETURNS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import snapshots as SN
-from candela.plans.analytics import candle_series
+from candela.operators.history import dedupe_history
 from candela.sources.tables import CANDLE_HISTORY, MARKET_SNAPSHOTS, read_table
 
 
@@ -30,7 +30,13 @@ def rank_tenure_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SN.price_consistency(latest_snapshot_rows_job(spark, data_dir), candle_series(spark, data_dir))
+    """Snapshot prices against candle closes. Only the candle hours that some
+    snapshot asks for are deduplicated: a semi-join with those (pair, hour)
+    keys, which adaptive execution broadcasts when small, goes before it."""
+    latest = latest_snapshot_rows_job(spark, data_dir)
+    wanted = SN.snapshot_candle_keys(latest)
+    history = read_table(spark, data_dir, CANDLE_HISTORY).join(wanted, ["id", "timestamp"], "left_semi")
+    return SN.price_consistency(latest, dedupe_history(history))
 
 
 def missing_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,15 @@ def test_price_index_small_buckets_equal(spark, sf_small, bucket):
     series = candle_series(spark, sf_small)
     a, b = M.price_index(series, bucket), M.price_index(series)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_correlation_blocks_do_not_change_result(returns):
+    from candela.operators.correlations import return_correlations
+    one = return_correlations(returns)
+    many = return_correlations(returns, ids_per_block=3)
+    a = {(r.id_a, r.id_b): (r.observations, r.correlation) for r in one.collect()}
+    b = {(r.id_a, r.id_b): (r.observations, r.correlation) for r in many.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0]
+        assert (a[k][1] is None and b[k][1] is None) or abs(a[k][1] - b[k][1]) < 1e-9
