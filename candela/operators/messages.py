@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candela.functions.expressions import (epoch_seconds_to_timestamp, iso_text_to_timestamp, lenient_double,
                                            split_pair, truncated_epoch_seconds, whole_number)
@@ -140,3 +141,17 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("topic", "day")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct("key", rsd).alias("keys_approx")))
+
+
+def conform_schema(df: DataFrame, ddl: str) -> DataFrame:
+    """Rows in the layout of a target schema.
+
+    Unknown columns are dropped, missing ones are null, and each column is
+    cast leniently (``try_cast``) to its declared type. Adding a column to the
+    table means widening ``ddl``.
+    """
+    schema = StructType.fromDDL(ddl)
+    present = set(df.columns)
+    cols = [(F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields]
+    return df.select(*cols)

@@ -120,3 +120,13 @@ def candle_messages(payloads: DataFrame, as_of: Column) -> DataFrame:
             .select(F.col("id").alias("key"),
                     truncated_epoch_seconds(F.get(parsed, 0)).alias("candle_time"),
                     value.alias("value")))
+
+
+def planned_responses(responses: DataFrame, plan: DataFrame) -> DataFrame:
+    """Landed candle responses that answer a request of the backfill plan.
+
+    A semi-join on pair and range: history is restricted to the ranked pairs
+    of the plan, for every one of their ranges.
+    """
+    return responses.join(plan.select("id", "range_start", "range_end").distinct(),
+                          ["id", "range_start", "range_end"], "left_semi")

@@ -12,16 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+CLUSTER_CANDIDATES = ("base_currency", "quote_currency", "id", "timestamp")
+
+
+def cluster_columns(columns: list[str]) -> list[str]:
+    """Columns to cluster rows by within a day: whichever of the currency
+    columns, the pair id and the candle time the table has."""
+    return [c for c in CLUSTER_CANDIDATES if c in columns]
+
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "append",
-                      cluster_by: tuple[str, ...] = ("id", "timestamp"),
+                      cluster_by: tuple[str, ...] | None = None,
                       partition_by: str = "partition_date") -> int:
     """Write ``df`` partitioned by day and clustered within each day.
 
     Returns the number of rows written, counted while writing. An empty input
     in append mode writes nothing.
     """
-    keys = [partition_by, *[c for c in cluster_by if c in df.columns]]
+    cluster = cluster_columns(df.columns) if cluster_by is None else [c for c in cluster_by if c in df.columns]
+    keys = [partition_by, *cluster]
     obs = Observation()
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     laid_out = counted.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -63,3 +72,24 @@ def write_messages(messages: DataFrame, path: str, topic: str | None = None,
     else:
         counted.write.mode("append").parquet(path)
     return int(obs.get["rows"])
+
+
+def ensure_tables(spark: SparkSession, database: str, tables: dict[str, tuple[str, str]],
+                  partition_by: str = "partition_date") -> list[str]:
+    """Create the database and each ``name -> (schema DDL, location)`` table if absent.
+
+    Tables are Parquet, partitioned by day; if the catalog refuses the layout,
+    the table is created without it. Existing tables are left as they are.
+    Returns the qualified names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, (ddl, location) in tables.items():
+        qualified = f"`{database}`.`{name}`"
+        base = f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet"
+        try:
+            spark.sql(f"{base} PARTITIONED BY ({partition_by}) LOCATION '{location}'")
+        except Exception:
+            spark.sql(f"{base} LOCATION '{location}'")
+        names.append(f"{database}.{name}")
+    return names

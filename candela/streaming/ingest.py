@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import messages as MS
 from candela.operators.universe import HISTORY_TOPIC, MARKET_TOPIC
-from candela.sinks.tables import read_partitioned
+from candela.sinks.tables import ensure_tables, read_partitioned
 from candela.sources.tables import SCHEMAS, CANDLE_HISTORY, MARKET_SNAPSHOTS
 
 REJECTS_SCHEMA = "topic STRING, kafka_partition BIGINT, kafka_offset BIGINT, payload STRING, reason STRING"
@@ -97,12 +97,16 @@ def ingest_topic(spark: SparkSession, records: DataFrame, load: TopicLoad, out_d
 
 
 def route_topics(spark: SparkSession, records: Callable[[], DataFrame], out_dir: str,
-                 as_of: Column | None = None) -> DataFrame:
+                 as_of: Column | None = None, database: str | None = "market") -> DataFrame:
     """Load both topics side by side, each with its own queries and checkpoints.
 
-    ``records`` builds a fresh stream for each query. Returns one row per
-    table with the rows appended and the topic's records rejected.
+    ``records`` builds a fresh stream for each query. With ``database`` the
+    two tables are first registered in the catalog if absent. Returns one row
+    per table with the rows appended and the topic's records rejected.
     """
+    if database:
+        ensure_tables(spark, database, {load.table: (load.schema, f"{out_dir}/{load.table}")
+                                        for load in (SNAPSHOT_LOAD, CANDLE_LOAD)})
     queries = []
     for load in (SNAPSHOT_LOAD, CANDLE_LOAD):
         queries += start_topic_load(records(), load, out_dir, f"{out_dir}/_checkpoints", as_of)

@@ -261,3 +261,21 @@ def test_backfill_ranges(spark, days, lengths):
         assert rows[0].range_start == dt.datetime(2024, 2, 1, 0, 5) - dt.timedelta(days=days)
         assert rows[-1].range_end == dt.datetime(2024, 2, 1, 0, 5)
         assert all(a.range_end == b.range_start for a, b in zip(rows, rows[1:]))
+
+
+def test_conform_schema_drops_and_fills(spark):
+    df = spark.createDataFrame([("A-B", "1.5", "x")], "id string, close string, extra string")
+    out = MS.conform_schema(df, "id STRING, close DOUBLE, partition_date DATE")
+    assert out.columns == ["id", "close", "partition_date"]
+    assert out.first() == ("A-B", 1.5, None)
+
+
+def test_planned_responses_keep_requested_ranges(spark):
+    t = dt.datetime(2024, 1, 1)
+    responses = spark.createDataFrame(
+        [("A-B", t, t + dt.timedelta(days=7), "x"), ("C-D", t, t + dt.timedelta(days=7), "y"),
+         ("A-B", t + dt.timedelta(days=7), t + dt.timedelta(days=14), "z")],
+        "id string, range_start timestamp, range_end timestamp, body string")
+    plan = spark.createDataFrame([(1, "A-B", 0, t, t + dt.timedelta(days=7))],
+                                 "rank bigint, id string, range_no bigint, range_start timestamp, range_end timestamp")
+    assert [r.body for r in U.planned_responses(responses, plan).collect()] == ["x"]
