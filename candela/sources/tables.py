@@ -36,7 +36,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the folder with its declared schema."""
+    """Read one table of the folder with its declared schema.
+
+    All times and dates are UTC, so the session time zone is pinned to UTC
+    before any date is derived from a timestamp.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
