@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from candela.operators import calendar as CAL
 from candela.operators import history as H
 from candela.operators import metrics as M
+from candela.operators import reports as RP
+from candela.operators import snapshots as SN
 from candela.session import materialize as materialize_df
-from candela.sources.tables import CANDLE_HISTORY, read_table
+from candela.sources.tables import CANDLE_HISTORY, MARKET_SNAPSHOTS, read_table
 
 
 def candle_series(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
@@ -185,3 +187,16 @@ FROM r
 def return_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from candela.operators.correlations import return_correlations
     return return_correlations(M.hourly_returns(candle_series(spark, data_dir)))
+
+
+def rolling_sharpe_job(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    return RP.rolling_sharpe(M.hourly_returns(candle_series(spark, data_dir)), n)
+
+
+def hour_of_day_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.hour_of_day_profile(M.hourly_returns(candle_series(spark, data_dir)))
+
+
+def universe_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    shares = SN.volume_share_history(SN.latest_snapshot_rows(read_table(spark, data_dir, MARKET_SNAPSHOTS)))
+    return RP.universe_index(shares, H.daily_close(candle_series(spark, data_dir)))

@@ -7,6 +7,7 @@ from candela.operators import correlations as C
 from candela.operators import history as H
 from candela.operators import metrics as M
 from candela.operators import reconcile as R
+from candela.operators import reports as RP
 from candela.operators import snapshots as SN
 from candela.plans import analytics as A
 from candela.plans import snapshots as PS
@@ -51,6 +52,9 @@ CASES = [
     ("backfill_counts", PU.backfill_counts_job, L.BACKFILL_COUNTS_SQL, 3),
     ("reconcile_candles", PU.reconcile_candles_job, R.RECONCILE_CANDLES_SQL, 2),
     ("daily_beta", A.daily_beta_job, M.DAILY_BETA_SQL, 2),
+    ("rolling_sharpe", A.rolling_sharpe_job, RP.ROLLING_SHARPE_SQL, 2),
+    ("hour_of_day_profile", A.hour_of_day_profile_job, RP.HOUR_OF_DAY_PROFILE_SQL, 2),
+    ("universe_index", A.universe_index_job, RP.UNIVERSE_INDEX_SQL, 1),
 ]
 
 
