@@ -51,7 +51,7 @@ def _gram_block(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECONDS,
-                        ids_per_block: int = 256) -> DataFrame:
+                        ids_per_block: int = 256, n_ids: int | None = None) -> DataFrame:
     """Pearson correlation of hourly returns for every two ids sharing hours.
 
     ``id_a < id_b``; ``observations`` counts shared hours with both returns.
@@ -61,12 +61,14 @@ def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECON
     Ids are hashed into blocks of about ``ids_per_block``; each row is sent to
     the groups of its block paired with every block, so a group holds one time
     chunk of at most two blocks of ids and its Gram matrix stays small however
-    many pairs are traded.
+    many pairs are traded. ``n_ids`` (the number of distinct ids, counted
+    from the returns when not given) sets the number of blocks.
     """
     r = (returns.filter(F.col("simple_return").isNotNull())
          .select("id", "timestamp", F.col("simple_return").alias("r"))
          .withColumn("_chunk", S.bucket_of(F.col("timestamp"), chunk_seconds)))
-    n_ids = r.select("id").distinct().count()
+    if n_ids is None:
+        n_ids = r.select("id").distinct().count()
     blocks = max(1, -(-n_ids // ids_per_block))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))

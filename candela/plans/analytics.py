@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import calendar as CAL
+from candela.operators.correlations import return_correlations
 from candela.operators import history as H
 from candela.operators import metrics as M
 from candela.operators import reports as RP
@@ -185,8 +186,9 @@ FROM r
 
 
 def return_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from candela.operators.correlations import return_correlations
-    return return_correlations(M.hourly_returns(candle_series(spark, data_dir)))
+    series = candle_series(spark, data_dir)
+    n_ids = series.select("id").distinct().count()
+    return return_correlations(M.hourly_returns(series), n_ids=n_ids)
 
 
 def rolling_sharpe_job(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
