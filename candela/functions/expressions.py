@@ -93,10 +93,6 @@ def granularity_seconds(name: Column | str) -> Column:
     return F.coalesce(F.try_element_at(names, g), whole_number(g))
 
 
-def hour_start(ts: Column | str) -> Column:
-    return F.date_trunc("hour", col_(ts))
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Exact difference of two timestamps in seconds, as double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -5,10 +5,10 @@ One pair can hold a large share of all candles (the benchmark pair does), so
 every sequential computation here runs on ``(key, time bucket)`` partitions
 instead and stays exact:
 
-* rows get a global position per key from per-bucket counts and a running
-  offset computed over the small table of bucket summaries;
 * frames of the previous ``n`` rows borrow the last ``n`` rows before each
-  bucket ("halo" rows), found by an equi-join on that global position;
+  bucket ("halo" rows), collected by a small window over bucket tails;
+* rows that need a global position per key (the EWMA recursion) get it from
+  per-bucket counts and a running offset over the bucket table;
 * calendar frames of a fixed span borrow the rows of the preceding span, by
   copying each row into the following bucket(s) it can reach;
 * running values over the whole history (first close, running peak) combine a
@@ -35,9 +35,8 @@ BUCKET_ROWS = "_bucket_rows"
 OFFSET = "_offset"
 POS = "_pos"
 HALO = "_halo"
-TARGET = "_target_bucket"
 
-HELPER_COLUMNS = [BUCKET, LOCAL_POS, BUCKET_ROWS, OFFSET, POS, HALO, TARGET, "_kind", "_rev"]
+HELPER_COLUMNS = [BUCKET, LOCAL_POS, BUCKET_ROWS, OFFSET, POS, HALO, "_kind", "_rev"]
 
 
 def bucket_of(ts: Column, bucket_seconds: int) -> Column:
@@ -59,37 +58,9 @@ class BucketedSeries:
     keys: list[str]
     order: str
 
-    def frame(self, preceding: int) -> Window:
-        """Window of the row and ``preceding`` rows before it, over halo-extended rows."""
-        return (Window.partitionBy(*self.keys, BUCKET).orderBy(self.order)
-                .rowsBetween(-preceding, Window.currentRow))
-
     def local(self) -> Window:
         return Window.partitionBy(*self.keys, BUCKET).orderBy(self.order)
 
-    def with_preceding(self, n: int) -> DataFrame:
-        """Rows plus, for each bucket, copies of the ``n`` rows that precede it.
-
-        Copies carry ``_halo = true`` and the bucket they serve; drop them after
-        the window step. The halo join touches only the first row and the last
-        ``n`` rows of each bucket, and the copies are hash-partitioned like the
-        rows, so the union feeds the next window without another shuffle of
-        the full data.
-        """
-        own = self.rows.withColumn(HALO, F.lit(False))
-        if n <= 0:
-            return own
-        first = F.greatest(F.lit(1).cast("bigint"), F.col(OFFSET) - (n - 1))
-        wanted = (self.rows.filter((F.col(LOCAL_POS) == 1) & (F.col(OFFSET) > 0))
-                  .select(*self.keys, F.col(BUCKET).alias(TARGET),
-                          F.explode(F.sequence(first, F.col(OFFSET))).alias(POS)))
-        tails = self.rows.filter(F.col(LOCAL_POS) > F.col(BUCKET_ROWS) - n)
-        halo = (tails.join(wanted, [*self.keys, POS], "inner")
-                .withColumn(BUCKET, F.col(TARGET)).drop(TARGET)
-                .withColumn(HALO, F.lit(True))
-                .repartition(*self.keys, BUCKET))
-        return own.unionByName(halo)
-
 
 def number_rows(df: DataFrame, keys: list[str], order: str,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, bucket: Column | None = None) -> BucketedSeries:

@@ -13,9 +13,6 @@ from candela.session import materialize, run_folder
 from candela.sinks.tables import read_partitioned, write_partitioned, write_rows
 from candela.sources.tables import CANDLE_HISTORY, SCHEMAS, TOPIC_LOG, read_table
 
-METRIC_TABLES = ("price_indices", "volatility_metrics", "beta_metrics")
-
-
 def run_metrics(spark: SparkSession, history: DataFrame, out_dir: str | None, write: bool = True,
                 volatility_n: int = 7, beta_n: int = 30, benchmark: str = M.BENCHMARK_ID) -> DataFrame:
     """Replace the price index, volatility and beta tables from one scan.
