@@ -107,3 +107,10 @@ def test_load_batches_are_bounded(spark, folder, records):
     assert log.agg(F.sum("rows")).first()[0] == total
     loaded = B.read_batched_table(spark, out)
     assert loaded.count() == log.agg(F.sum("accepted")).first()[0]
+
+
+def test_route_registers_tables(spark, folder):
+    out = run_folder(spark, "test-route-tables")
+    I.route_topics(spark, lambda: stream(spark, folder), out, as_of(), database="route_check")
+    assert spark.catalog.tableExists("route_check.historical_data")
+    assert spark.catalog.tableExists("route_check.market_data")
