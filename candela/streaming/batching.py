@@ -4,19 +4,21 @@ The consumer loads at most 100 rows at a time, or whatever arrived within 60
 seconds, and flushes the rest at shutdown. In Spark the time bound is the
 processing-time trigger and the row bound is ``maxOffsetsPerTrigger`` on a
 Kafka source. A file source has no per-record limit, so each micro-batch is
-cut into load batches of at most ``max_rows`` records per topic partition,
-numbered in offset order; each load batch is written separately and recorded
-in a load log. Writes replace the micro-batch's own folders, so a re-run batch
-loads nothing twice. ``availableNow`` drains what is left and stops, which is
+cut into load batches by offset: records of one topic partition whose offsets
+share ``offset // max_rows`` form one load batch, which therefore never holds
+more than ``max_rows`` records and needs no ordering window, whatever the
+size of a partition. A micro-batch's rows are written in one job, tagged with
+their load batch, into the micro-batch's own folder of the day-partitioned
+table, and every load batch is recorded in a load log; a re-run micro-batch
+replaces its own folders, so it loads nothing twice. ``availableNow`` drains what is left and stops, which is
 the flush at shutdown.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import messages as MS
 from candela.streaming.ingest import CANDLE_LOAD, TopicLoad, await_all
 
 LOG_COLUMNS = ["micro_batch", "topic", "kafka_partition", "load_no", "rows", "accepted", "first_offset",
@@ -25,15 +27,14 @@ LOG_COLUMNS = ["micro_batch", "topic", "kafka_partition", "load_no", "rows", "ac
 
 def _load_writer(load: TopicLoad, out_dir: str, max_rows: int, as_of: Column):
     def write(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("kafka_partition").orderBy("kafka_offset")
         numbered = (load.normalize(batch.filter(F.col("topic") == load.topic), as_of)
-                    .withColumn("load_no", F.floor((F.row_number().over(w) - 1) / F.lit(max_rows)).cast("bigint"))
+                    .withColumn("load_no", F.floor(F.col("kafka_offset") / F.lit(max_rows)).cast("bigint"))
                     .withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
                     .persist())
         try:
             (numbered.filter(F.col("reason").isNull())
-             .select(*load.columns, "micro_batch", "kafka_partition", "load_no")
-             .write.mode("overwrite").partitionBy("kafka_partition", "load_no")
+             .select(*load.columns, "kafka_partition", "load_no")
+             .write.mode("overwrite").partitionBy("partition_date")
              .parquet(f"{out_dir}/{load.table}/micro_batch={batch_id}"))
             (numbered.groupBy("micro_batch", "topic", "kafka_partition", "load_no")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNull()).alias("accepted"),
