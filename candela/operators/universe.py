@@ -21,16 +21,16 @@ def rank_universe(products: DataFrame, stats: DataFrame, tickers: DataFrame, lim
                   quote: str | None = "USD", multiplier: int | None = 10) -> DataFrame:
     """Top ``limit`` pairs per snapshot date by notional, ranked 1, 2, 3 without ties.
 
-    Both windows are partitioned by snapshot date; the second keeps only the
-    top rows, which Spark evaluates as a per-partition group limit before the
-    shuffle.
+    The candidate cap numbers entries without a day-wide window (see
+    :func:`first_per_date`); the final top-``limit`` window is evaluated as a
+    group limit, keeping at most ``limit`` rows per date in each task before
+    the shuffle.
     """
     cands = products
     if quote:
         cands = cands.filter(F.col("quote_currency") == F.lit(quote))
     if multiplier:
-        slot = F.row_number().over(Window.partitionBy("snapshot_date").orderBy("catalog_pos"))
-        cands = cands.withColumn("_slot", slot).filter(F.col("_slot") <= multiplier * limit).drop("_slot")
+        cands = first_per_date(cands, multiplier * limit)
     cands = cands.filter(F.col("id").isNotNull() & (F.col("id") != ""))
     enriched = (cands.join(stats, ["snapshot_date", "id"], "inner")
                 .join(tickers, ["snapshot_date", "id"], "left")
@@ -41,6 +41,24 @@ def rank_universe(products: DataFrame, stats: DataFrame, tickers: DataFrame, lim
     return ranked.select(*keep)
 
 
+def first_per_date(entries: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` entries of each snapshot date in catalog order.
+
+    An entry's slot is its rank within its page plus the number of entries on
+    the date's earlier pages, taken from a window over one row per page, so
+    the numbering window never spans more than one page.
+    """
+    in_page = Window.partitionBy("snapshot_date", "page").orderBy("catalog_pos")
+    ranked = entries.withColumn("_in_page", F.row_number().over(in_page))
+    earlier = Window.partitionBy("snapshot_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = (entries.groupBy("snapshot_date", "page").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+             .select("snapshot_date", "page", "_before"))
+    return (ranked.join(pages, ["snapshot_date", "page"], "inner")
+            .filter(F.col("_before") + F.col("_in_page") <= count)
+            .drop("_in_page", "_before"))
+
+
 RANK_COLUMNS = ["snapshot_date", "rank", "catalog_pos", "id", "base_currency", "quote_currency", "display_name",
                 "status", "volume_30d", "price"]
 

@@ -25,16 +25,22 @@ def catalog_entries(catalog_responses: DataFrame) -> DataFrame:
     """One row per product entry of each successful catalog response.
 
     ``catalog_pos`` numbers the entries of a snapshot date from 0 in page
-    order, then array order. ``element`` keeps the entry's JSON text for
-    publishing it unchanged. The numbering window is partitioned by date, so
-    its size is one day's catalog.
+    order, then array order: the entry's index in its page plus the sizes of
+    the date's earlier pages, which come from a window over one row per page.
+    No window ever holds a whole day's entries. ``element`` keeps the entry's
+    JSON text for publishing it unchanged.
     """
-    ok = catalog_responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
-    arr = F.from_json(F.col("body"), "array<string>")
-    entries = (ok.select("snapshot_date", "page", F.posexplode(arr).alias("_idx", "element")))
-    w = Window.partitionBy("snapshot_date").orderBy("page", "_idx")
+    ok = (catalog_responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
+          .withColumn("_arr", F.from_json(F.col("body"), "array<string>"))
+          .filter(F.col("_arr").isNotNull()))
+    earlier = Window.partitionBy("snapshot_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = (ok.select("snapshot_date", "page", F.size("_arr").alias("_n"))
+             .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint"))
+             .select("snapshot_date", "page", "_offset"))
+    entries = ok.select("snapshot_date", "page", F.posexplode("_arr").alias("_idx", "element"))
     m = F.from_json(F.col("element"), "map<string,string>")
-    return (entries.withColumn("catalog_pos", (F.row_number().over(w) - 1).cast("bigint"))
+    return (entries.join(pages, ["snapshot_date", "page"], "inner")
+            .withColumn("catalog_pos", (F.col("_offset") + F.col("_idx")).cast("bigint"))
             .withColumn("_m", m)
             .select("snapshot_date", "catalog_pos", "page",
                     *[_field(F.col("_m"), f).alias(f) for f in CATALOG_FIELDS],
