@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference queries over the same files."""
+"""Comparing Spark results with DuckDB statements of the same result over the same files."""
 
 from __future__ import annotations
 

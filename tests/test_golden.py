@@ -16,6 +16,8 @@ from candela.operators import universe as U
 from candela.sources import landed as L
 
 T0 = dt.datetime(2024, 1, 1)
+# Made-up hourly closes for the test: a benchmark, a levered copy, a flat, a
+# gapped, a null-laden and a zero-starting series.
 SERIES = {
     "BTC-USD": [100, 110, 99, 118.8, 118.8],
     "LEV-USD": [50, 60, 48, 67.2, 67.2],
@@ -151,6 +153,7 @@ def _lookups(spark, rows, date=dt.date(2024, 2, 1)):
 
 @pytest.fixture(scope="module")
 def ranking_inputs(spark):
+    # Made-up catalog, stats and ticker responses for the test.
     def q(i, quote="USD"):
         return {"id": i, "base_currency": i.split("-")[0], "quote_currency": quote, "display_name": i,
                 "status": "online"}
@@ -218,6 +221,7 @@ def as_of():
 
 
 def test_snapshot_messages(spark):
+    # Made-up messages for the test, some deliberately malformed.
     values = ['{"id":"BTC-USD","price":"1.5","volume_30d":2}', '{"id":"A-B-C"}', '{"id":"A-B","quote_currency":"X"}',
               '{"id":"A-B","base_currency":null}', '{"id":"AB","price":"abc","extra":1}', '{"price":1}',
               '{"id":null}', '[1]', '{bad', None]
@@ -233,6 +237,7 @@ def test_snapshot_messages(spark):
 
 
 def test_candle_messages(spark):
+    # Made-up messages for the test, some deliberately malformed.
     values = ['{"id":"A-B","timestamp":1704067200,"close":"1.5"}',
               '{"id":"A-B","timestamp":"1704153599","close":"x"}',
               '{"id":"A-B","timestamp":0,"close":1}',

@@ -60,7 +60,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key_len", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql, key_len):
+def test_matches_duckdb_statement(spark, folder, name, job, sql, key_len):
     import os
     from tests.conftest import data_root
     d = os.path.join(data_root(), folder)
