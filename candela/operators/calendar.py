@@ -59,6 +59,11 @@ def _moments(x: np.ndarray):
     return n, mean, var, dev
 
 
+# Halo rows are copies from the previous bucket, so they are all older than the
+# group's own rows: after sorting by time the own rows form a suffix, and only
+# that suffix needs frames.
+
+
 def _volatility_group(days: tuple[int, ...]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("timestamp")
@@ -66,11 +71,12 @@ def _volatility_group(days: tuple[int, ...]):
         close = pdf["close"].to_numpy(dtype=float)
         out = {"id": pdf["id"].to_numpy(), "timestamp": pdf["timestamp"].to_numpy(), "close": close}
         keep = ~pdf[S.HALO].to_numpy()
+        first_own = int(np.argmax(keep)) if keep.any() else len(ts)
         for d in days:
             starts = _frame_starts(ts, d * S.DAY_SECONDS * 1_000_000_000)
             sd = np.full(len(ts), np.nan)
             cv = np.full(len(ts), np.nan)
-            for lo in range(0, len(ts), _BLOCK):
+            for lo in range(first_own, len(ts), _BLOCK):
                 hi = min(lo + _BLOCK, len(ts))
                 _, mean, var, _ = _moments(_frames(close, starts, lo, hi))
                 with np.errstate(invalid="ignore", divide="ignore"):
@@ -104,10 +110,11 @@ def _beta_group(days: tuple[int, ...]):
         out = {"id": pdf["id"].to_numpy(), "timestamp": pdf["timestamp"].to_numpy(), "daily_return": r,
                "btc_return": b}
         keep = ~pdf[S.HALO].to_numpy()
+        first_own = int(np.argmax(keep)) if keep.any() else len(ts)
         for d in days:
             starts = _frame_starts(ts, d * S.DAY_SECONDS * 1_000_000_000)
             beta = np.full(len(ts), np.nan)
-            for lo in range(0, len(ts), _BLOCK):
+            for lo in range(first_own, len(ts), _BLOCK):
                 hi = min(lo + _BLOCK, len(ts))
                 n, _, var_rp, dev_r = _moments(_frames(rp, starts, lo, hi))
                 _, _, var_bp, dev_b = _moments(_frames(bp, starts, lo, hi))
