@@ -148,8 +148,8 @@ def multi_horizon_beta(candles: DataFrame, days: tuple[int, ...] = HORIZON_DAYS,
 def multi_horizon_volatility_sql(days: tuple[int, ...] = HORIZON_DAYS) -> str:
     parts = []
     for d in days:
-        frame = (f"OVER (PARTITION BY id ORDER BY timestamp RANGE BETWEEN INTERVAL {d} DAY PRECEDING "
-                 f"AND CURRENT ROW)")
+        frame = (f"OVER (PARTITION BY id ORDER BY epoch_us(timestamp) RANGE BETWEEN {d * 86400 * 1000000} "
+                 f"PRECEDING AND CURRENT ROW)")
         parts.append((f"stddev_samp(close) {frame} AS volatility_{d}d",
                       f"stddev_samp(close) {frame} / nullif(avg(close) {frame}, 0) AS coefficient_variation_{d}d"))
     cols = ", ".join([p[0] for p in parts] + [p[1] for p in parts])
@@ -162,8 +162,8 @@ MULTI_HORIZON_VOLATILITY_SQL = multi_horizon_volatility_sql()
 def multi_horizon_beta_sql(days: tuple[int, ...] = HORIZON_DAYS, benchmark: str = M.BENCHMARK_ID) -> str:
     cols = []
     for d in days:
-        frame = (f"OVER (PARTITION BY id ORDER BY timestamp RANGE BETWEEN INTERVAL {d} DAY PRECEDING "
-                 f"AND CURRENT ROW)")
+        frame = (f"OVER (PARTITION BY id ORDER BY epoch_us(timestamp) RANGE BETWEEN {d * 86400 * 1000000} "
+                 f"PRECEDING AND CURRENT ROW)")
         cols.append(f"({M.corr_sql(frame)}) * (stddev_samp(daily_return) {frame} / "
                     f"nullif(stddev_samp(btc_return) {frame}, 0)) AS beta_{d}d")
     return M.matched_sql(benchmark) + f"SELECT id, timestamp, daily_return, btc_return, {', '.join(cols)} FROM m"

@@ -123,9 +123,9 @@ def partition_drift(history: DataFrame) -> DataFrame:
 
 
 PARTITION_DRIFT_SQL = """
-SELECT partition_date, CAST(timestamp AS DATE) AS event_date, count(*) AS rows, count(DISTINCT id) AS ids
+SELECT partition_date, CAST(timezone('UTC', timestamp) AS DATE) AS event_date, count(*) AS rows, count(DISTINCT id) AS ids
 FROM candle_history
-WHERE partition_date IS NULL OR partition_date <> CAST(timestamp AS DATE)
+WHERE partition_date IS NULL OR partition_date <> CAST(timezone('UTC', timestamp) AS DATE)
 GROUP BY 1, 2
 """
 
@@ -145,7 +145,7 @@ def daily_close(candles: DataFrame) -> DataFrame:
 
 DAILY_CLOSE_SQL = f"""
 WITH s AS ({DEDUPE_HISTORY_SQL})
-SELECT id, CAST(timestamp AS DATE) AS day,
+SELECT id, CAST(timezone('UTC', timestamp) AS DATE) AS day,
        arg_max(close, timestamp) FILTER (WHERE close IS NOT NULL) AS close,
        max(timestamp) FILTER (WHERE close IS NOT NULL) AS last_timestamp,
        count(*) AS candles

@@ -244,7 +244,7 @@ def daily_beta(daily: DataFrame, n: int = 30, benchmark: str = BENCHMARK_ID, buc
 
 DAILY_BETA_SQL = f"""
 WITH s AS ({DEDUPE_HISTORY_SQL}),
-d AS (SELECT id, CAST(timestamp AS DATE) AS day, arg_max(close, timestamp) FILTER (WHERE close IS NOT NULL) AS close
+d AS (SELECT id, CAST(timezone('UTC', timestamp) AS DATE) AS day, arg_max(close, timestamp) FILTER (WHERE close IS NOT NULL) AS close
       FROM s GROUP BY 1, 2 HAVING count(close) > 0),
 l AS (SELECT id, day, close, lag(close) OVER (PARTITION BY id ORDER BY day) AS prev_close,
              row_number() OVER (PARTITION BY id ORDER BY day) AS k FROM d),

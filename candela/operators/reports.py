@@ -61,7 +61,7 @@ def hour_of_day_profile(returns: DataFrame) -> DataFrame:
 
 HOUR_OF_DAY_PROFILE_SQL = f"""
 WITH r AS ({HOURLY_RETURNS_SQL})
-SELECT id, CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS returns, avg(simple_return) AS mean_return,
+SELECT id, CAST(hour(timezone('UTC', timestamp)) AS INTEGER) AS hour, count(*) AS returns, avg(simple_return) AS mean_return,
        stddev_samp(simple_return) AS return_volatility, avg(abs(simple_return)) AS mean_abs_return
 FROM r WHERE simple_return IS NOT NULL
 GROUP BY 1, 2

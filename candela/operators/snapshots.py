@@ -180,7 +180,8 @@ FROM u LEFT JOIN l ON u.id = l.id
 
 PRICE_CONSISTENCY_SQL = f"""
 WITH l AS ({LATEST_SNAPSHOT_ROWS_SQL}), s AS ({DEDUPE_HISTORY_SQL}),
-p AS (SELECT partition_date, id, price, date_trunc('hour', ingestion_timestamp) - INTERVAL 1 HOUR AS candle_timestamp
+p AS (SELECT partition_date, id, price,
+             timezone('UTC', date_trunc('hour', timezone('UTC', ingestion_timestamp)) - INTERVAL 1 HOUR) AS candle_timestamp
       FROM l WHERE price IS NOT NULL AND ingestion_timestamp IS NOT NULL)
 SELECT p.partition_date, p.id, p.price, p.candle_timestamp, s.close AS candle_close,
        p.price / nullif(s.close, 0) - 1 AS rel_diff

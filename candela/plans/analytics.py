@@ -129,7 +129,7 @@ WITH p AS ({M.PRICE_INDEX_SQL})
 SELECT id, timestamp, close, price_index FROM p
 WHERE id IN ('BTC-USD')
   AND timestamp <= (SELECT max(timestamp) FROM candle_history)
-  AND timestamp > (SELECT max(timestamp) FROM candle_history) - INTERVAL 365 DAY
+  AND epoch_us(timestamp) > (SELECT epoch_us(max(timestamp)) FROM candle_history) - 365 * 86400 * 1000000::BIGINT
 """
 
 
@@ -175,7 +175,8 @@ def period_returns_job(spark: SparkSession, data_dir: str, days: int = 365, as_o
 PERIOD_RETURNS_SQL = f"""
 WITH s AS ({H.DEDUPE_HISTORY_SQL}),
 b AS (SELECT max(timestamp) AS as_of FROM s),
-w AS (SELECT s.* FROM s, b WHERE close IS NOT NULL AND timestamp <= b.as_of AND timestamp > b.as_of - INTERVAL 365 DAY),
+w AS (SELECT s.* FROM s, b WHERE close IS NOT NULL AND timestamp <= b.as_of
+      AND epoch_us(timestamp) > epoch_us(b.as_of) - 365 * 86400 * 1000000::BIGINT),
 g AS (SELECT id, min(timestamp) AS first_timestamp, arg_min(close, timestamp) AS first_close,
              max(timestamp) AS last_timestamp, arg_max(close, timestamp) AS last_close FROM w GROUP BY id),
 r AS (SELECT *, last_close / nullif(first_close, 0) - 1 AS period_return FROM g)

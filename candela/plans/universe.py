@@ -45,11 +45,12 @@ RANK_UNIVERSE_SQL = U.rank_universe_sql(L.CATALOG_PRODUCTS_SQL, L.PARSE_STATS_SQ
 BACKFILL_PLAN_SQL = f"""
 WITH a AS (SELECT max(fetched_at) AS as_of FROM catalog_responses WHERE status_code = 200),
 u AS ({RANK_UNIVERSE_SQL}),
-t AS (SELECT u.rank, u.id, a.as_of FROM u, a WHERE u.snapshot_date = CAST(a.as_of AS DATE)),
+t AS (SELECT u.rank, u.id, timezone('UTC', a.as_of) AS as_of FROM u, a
+      WHERE u.snapshot_date = CAST(timezone('UTC', a.as_of) AS DATE)),
 n AS (SELECT t.*, unnest(range(0, 53)) AS range_no FROM t)
 SELECT rank, id, range_no,
-       as_of - INTERVAL 365 DAY + range_no * INTERVAL 7 DAY AS range_start,
-       least(as_of - INTERVAL 365 DAY + (range_no + 1) * INTERVAL 7 DAY, as_of) AS range_end
+       timezone('UTC', as_of - INTERVAL 365 DAY + range_no * INTERVAL 7 DAY) AS range_start,
+       timezone('UTC', least(as_of - INTERVAL 365 DAY + (range_no + 1) * INTERVAL 7 DAY, as_of)) AS range_end
 FROM n
 """
 
