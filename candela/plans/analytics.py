@@ -1,7 +1,9 @@
 """Analytics jobs over a folder of tables: candle series, metrics and reports.
 
 Each ``*_job(spark, data_dir)`` reads the tables it needs from ``data_dir``
-and returns the result as a lazy DataFrame; nothing is collected.
+and returns the result as a DataFrame; nothing is collected to the driver.
+Jobs over the candle series first write the deduplicated series once under
+``spark.checkpoint.dir`` (see :func:`candle_series`); the rest stays lazy.
 """
 
 from __future__ import annotations
