@@ -25,6 +25,8 @@ HORIZON_DAYS = (1, 7, 30)
 
 
 _BLOCK = 256
+# Cells per padded frame matrix (about 32 MB of doubles), whatever the density.
+_CELLS = 4_000_000
 
 
 def _frame_starts(ts_ns: np.ndarray, span_ns: int) -> np.ndarray:
@@ -43,6 +45,17 @@ def _frames(values: np.ndarray, starts: np.ndarray, lo: int, hi: int) -> np.ndar
     return out
 
 
+def _blocks(starts: np.ndarray, first: int, total: int):
+    """Row ranges whose padded frame matrix stays under ``_CELLS`` cells."""
+    lo = first
+    while lo < total:
+        hi = min(lo + _BLOCK, total)
+        width = int((np.arange(lo, hi) - starts[lo:hi]).max()) + 1
+        hi = min(hi, lo + max(1, _CELLS // width))
+        yield lo, hi
+        lo = hi
+
+
 def _moments(x: np.ndarray):
     """Count, mean and sample variance of each row's non-NaN values, two-pass.
 
@@ -76,8 +89,7 @@ def _volatility_group(days: tuple[int, ...]):
             starts = _frame_starts(ts, d * S.DAY_SECONDS * 1_000_000_000)
             sd = np.full(len(ts), np.nan)
             cv = np.full(len(ts), np.nan)
-            for lo in range(first_own, len(ts), _BLOCK):
-                hi = min(lo + _BLOCK, len(ts))
+            for lo, hi in _blocks(starts, first_own, len(ts)):
                 _, mean, var, _ = _moments(_frames(close, starts, lo, hi))
                 with np.errstate(invalid="ignore", divide="ignore"):
                     sd[lo:hi] = np.sqrt(var)
@@ -114,8 +126,7 @@ def _beta_group(days: tuple[int, ...]):
         for d in days:
             starts = _frame_starts(ts, d * S.DAY_SECONDS * 1_000_000_000)
             beta = np.full(len(ts), np.nan)
-            for lo in range(first_own, len(ts), _BLOCK):
-                hi = min(lo + _BLOCK, len(ts))
+            for lo, hi in _blocks(starts, first_own, len(ts)):
                 n, _, var_rp, dev_r = _moments(_frames(rp, starts, lo, hi))
                 _, _, var_bp, dev_b = _moments(_frames(bp, starts, lo, hi))
                 _, _, var_r, _ = _moments(_frames(r, starts, lo, hi))

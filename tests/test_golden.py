@@ -284,3 +284,20 @@ def test_planned_responses_keep_requested_ranges(spark):
     plan = spark.createDataFrame([(1, "A-B", 0, t, t + dt.timedelta(days=7))],
                                  "rank bigint, id string, range_no bigint, range_start timestamp, range_end timestamp")
     assert [r.body for r in U.planned_responses(responses, plan).collect()] == ["x"]
+
+
+def test_frame_blocks_cover_rows_within_budget(monkeypatch):
+    import numpy as np
+
+    from candela.operators import calendar as CAL
+    monkeypatch.setattr(CAL, "_CELLS", 50)
+    ts = np.cumsum(np.full(200, 3600 * 10**9))
+    starts = CAL._frame_starts(ts, 7 * 3600 * 10**9)
+    blocks = list(CAL._blocks(starts, 5, len(ts)))
+    assert blocks[0][0] == 5 and blocks[-1][1] == len(ts)
+    assert all(a[1] == b[0] for a, b in zip(blocks, blocks[1:]))
+    for lo, hi in blocks:
+        width = int((np.arange(lo, hi) - starts[lo:hi]).max()) + 1
+        assert (hi - lo) * width <= 50 or hi - lo == 1
+    frames = CAL._frames(ts.astype(float), starts, 10, 12)
+    assert np.isnan(frames[0, 0]) or frames.shape[1] == 8
