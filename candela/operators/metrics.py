@@ -308,39 +308,41 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFr
 def ewma_volatility(returns: DataFrame, lam: float = 0.94, bucket_seconds: int | None = None) -> DataFrame:
     """Recursive exponentially weighted volatility of each pair's returns.
 
-    ``v1 = r1^2`` and ``vk = lam * v(k-1) + (1 - lam) * rk^2``. Within a time
-    bucket the recursion has the closed form of a discounted running sum; the
-    state entering each bucket folds the summaries of the earlier buckets,
-    limited to those whose weight has not yet underflowed to zero, so the
-    carry touches a bounded number of bucket rows whatever the history length.
+    ``v1 = r1^2`` and ``vk = lam * v(k-1) + (1 - lam) * rk^2``. Rows are cut
+    into units: time buckets, split further every ``max_rows`` rows so that
+    ``lam ** -rows`` stays far from overflow. Within a unit the recursion has
+    the closed form of a discounted running sum; the state entering each unit
+    folds the summaries of the earlier units, limited to those whose weight
+    has not yet underflowed to zero, so the carry reads a bounded number of
+    unit rows whatever the history length.
     """
     if not 0.0 < lam < 1.0:
         raise ValueError("lam must lie strictly between 0 and 1")
     decay = -math.log(lam)
-    # Rows per bucket are limited so that lam ** -rows stays far from overflow.
-    max_rows = int(600 / decay)
-    if bucket_seconds is None:
-        bucket_seconds = max(3600, min(S.DEFAULT_BUCKET_SECONDS, max_rows * 3600))
+    max_rows = max(1, int(600 / decay))
     r = returns.filter(F.col("simple_return").isNotNull()).select("id", "timestamp", "simple_return")
-    series = S.number_rows(r, ["id"], "timestamp", bucket_seconds)
+    series = S.number_rows(r, ["id"], "timestamp", bucket_seconds or S.DEFAULT_BUCKET_SECONDS)
     lam_c = F.lit(lam)
-    x = F.col("simple_return") * F.col("simple_return")
-    guarded = F.when(F.col(S.BUCKET_ROWS) > max_rows,
-                     F.raise_error(F.lit("too many rows in one bucket for the decay factor")))
-    local = series.local().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sub = F.floor((F.col(S.LOCAL_POS) - 1) / F.lit(max_rows)).cast("bigint")
+    unit = ["id", S.BUCKET, "_sub"]
+    local = (Window.partitionBy(*unit).orderBy("timestamp")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = (series.rows
-            .withColumn("_guard", guarded)
-            .withColumn("_x", x)
-            .withColumn("_acc", F.sum(F.col("_x") * F.pow(lam_c, -F.col(S.LOCAL_POS))).over(local))
-            .withColumn("_local", F.col("_acc") * F.pow(lam_c, F.col(S.LOCAL_POS))))
-    # Per bucket: rows, the discounted sum at its last row, and the first value of the pair.
-    ends = rows.groupBy("id", S.BUCKET).agg(
-        F.max(S.BUCKET_ROWS).alias("_n"), F.max(S.OFFSET).alias("_off"),
-        F.max_by("_local", S.LOCAL_POS).alias("_end"),
+            .withColumn("_sub", sub)
+            .withColumn("_upos", F.col(S.LOCAL_POS) - F.col("_sub") * max_rows)
+            .withColumn("_uoff", F.col(S.OFFSET) + F.col("_sub") * max_rows)
+            .withColumn("_x", F.col("simple_return") * F.col("simple_return"))
+            .withColumn("_acc", F.sum(F.col("_x") * F.pow(lam_c, -F.col("_upos"))).over(local))
+            .withColumn("_local", F.col("_acc") * F.pow(lam_c, F.col("_upos"))))
+    # Per unit: rows, rows before it, the discounted sum at its last row, and
+    # the first squared return of the pair (present in the pair's first unit).
+    ends = rows.groupBy(*unit).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_uoff").alias("_off"),
+        F.max_by("_local", "_upos").alias("_end"),
         F.min_by("_x", S.POS).alias("_first_x"))
     horizon = int(800 / decay) + 1
     w = (Window.partitionBy("id").orderBy(F.col("_off"))
-         .rangeBetween(-(2 * horizon), -1))
+         .rangeBetween(-(2 * horizon + max_rows), -1))
     first_x = F.first("_first_x").over(Window.partitionBy("id").orderBy("_off")
                                        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     prior = F.array_sort(F.collect_list(F.struct(F.col("_off"), F.col("_n"), F.col("_end"))).over(w))
@@ -349,10 +351,9 @@ def ewma_volatility(returns: DataFrame, lam: float = 0.94, bucket_seconds: int |
     fold = F.aggregate(F.col("_prior"), start,
                        lambda acc, e: acc * F.pow(lam_c, e.getField("_n")) + (1 - lam_c) * e.getField("_end"))
     carry = carry.withColumn("_v_in", F.when(F.col("_off") == 0, F.col("_v0")).otherwise(fold))
-    out = (rows.join(carry.select("id", S.BUCKET, "_v_in"), ["id", S.BUCKET], "inner")
+    out = (rows.join(carry.select(*unit, "_v_in"), unit, "inner")
            .withColumn("ewma_volatility",
-                       F.sqrt(F.pow(lam_c, F.col(S.LOCAL_POS)) * F.col("_v_in") + (1 - lam_c) * F.col("_local")))
-           .filter(F.col("_guard").isNull()))
+                       F.sqrt(F.pow(lam_c, F.col("_upos")) * F.col("_v_in") + (1 - lam_c) * F.col("_local"))))
     return out.select("id", "timestamp", "simple_return", "ewma_volatility")
 
 

@@ -34,7 +34,7 @@ def brute_ewma(rows, lam):
 
 
 @pytest.mark.parametrize("bucket", [None, 5 * 3600])
-@pytest.mark.parametrize("lam", [0.94, 0.5])
+@pytest.mark.parametrize("lam", [0.94, 0.5, 0.01])
 def test_ewma_matches_recursion(returns, lam, bucket):
     want = brute_ewma(returns.collect(), lam)
     got = {(r.id, r.timestamp): r.ewma_volatility
