@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,17 @@ def run_metrics(spark: SparkSession, history: DataFrame, out_dir: str | None, wr
         "volatility_metrics": M.volatility_metrics(series, volatility_n),
         "beta_metrics": M.rolling_beta(series, beta_n, benchmark),
     }
-    counts = []
-    for name, df in outputs.items():
+    def produce(item):
+        name, df = item
         if write:
-            rows = write_rows(df, f"{out_dir.rstrip('/')}/{name}", mode="overwrite")
-        else:
-            rows = df.count()
-        counts.append((name, rows))
+            return name, write_rows(df, f"{out_dir.rstrip('/')}/{name}", mode="overwrite")
+        return name, df.count()
+
+    # The three tables are independent jobs over the same copy; submitting
+    # them together lets the scheduler fill idle executors with the others'
+    # tasks while one job waits on a small stage.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        counts = list(pool.map(produce, outputs.items()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
