@@ -8,13 +8,16 @@ these views must accept records however late they arrive.
 The sink is an upserted table: every micro-batch writes its changed keys to
 its own batch folder, replacing that folder if the batch is re-run after a
 failure, and readers take each key's row from the newest batch. Re-running a
-batch therefore never leaves a second copy of a key.
+batch therefore never leaves a second copy of a key. ``compact_upserted``
+writes the current table as a base covering all batches so far, after which
+reads start from that base and only the newer batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from candela.operators.universe import HISTORY_TOPIC
 from candela.streaming.ingest import await_all
 
 BATCH = "_batch"
+BASE = "_upto"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -35,16 +39,47 @@ def _candles(records: DataFrame, as_of: Column) -> DataFrame:
 def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer that stores each batch's changed keys idempotently."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batches/{BATCH}={batch_id}")
     return write
 
 
+def _newest_base(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{path}/bases").agg(F.max(BASE)).first()[0]
+    except AnalysisException:
+        return None
+
+
 def read_upserted(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Current table of an upserted folder: each key's row from its newest batch."""
-    raw = spark.read.parquet(path)
+    """Current table of an upserted folder: each key's row from its newest batch.
+
+    When a compacted base exists, only the newest base and the batches after
+    it are read, so reads stay bounded however long the stream has run.
+    """
     rest = [c for c in columns if c not in keys]
+    rows = spark.read.parquet(f"{path}/batches")
+    upto = _newest_base(spark, path)
+    if upto is not None:
+        base = (spark.read.parquet(f"{path}/bases").filter(F.col(BASE) == upto)
+                .select(*columns, F.col(BASE).alias(BATCH)))
+        rows = base.unionByName(rows.filter(F.col(BATCH) > upto).select(*columns, BATCH))
     newest = F.max_by(F.struct(*rest), F.col(BATCH)).alias("_r")
-    return raw.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def compact_upserted(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> int:
+    """Write the current table as a new base, covering every batch so far.
+
+    Earlier bases and batches stay where they are (nothing is deleted); later
+    reads start from the new base. Returns the last batch the base covers.
+    Compacting again with no new batch writes nothing.
+    """
+    upto = spark.read.parquet(f"{path}/batches").agg(F.max(BATCH)).first()[0]
+    if upto is None or upto == _newest_base(spark, path):
+        return upto
+    current = read_upserted(spark, path, keys, columns)
+    current.write.mode("overwrite").parquet(f"{path}/bases/{BASE}={upto}")
+    return upto
 
 
 def start_upsert_view(spark: SparkSession, aggregated: DataFrame, path: str, checkpoint: str,

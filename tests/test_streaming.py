@@ -114,3 +114,15 @@ def test_route_registers_tables(spark, folder):
     I.route_topics(spark, lambda: stream(spark, folder), out, as_of(), database="route_check")
     assert spark.catalog.tableExists("route_check.historical_data")
     assert spark.catalog.tableExists("route_check.market_data")
+
+
+def test_compaction_keeps_the_table(spark, folder):
+    out = run_folder(spark, "test-compact")
+    cols = ["id", "timestamp", "close", "ingestion_timestamp"]
+    before = ST.stream_latest_close(spark, stream(spark, folder), out, as_of())
+    path = f"{out}/latest_close"
+    upto = ST.compact_upserted(spark, path, ["id"], cols)
+    assert upto is not None
+    after = ST.read_upserted(spark, path, ["id"], cols)
+    same_multiset(before.select(*cols), after.select(*cols))
+    assert ST.compact_upserted(spark, path, ["id"], cols) == upto
