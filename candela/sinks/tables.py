@@ -1,10 +1,10 @@
 """Writers for the warehouse tables, rejects and message folders.
 
 Tables are Parquet folders partitioned by ``partition_date``. Rows are
-range-partitioned on ``(partition_date, id, timestamp)`` before writing, so a
-very busy day is spread over several tasks and files instead of one, and each
-file holds a contiguous, sorted run of pairs and hours that date and id filters
-can skip by row-group statistics.
+rebalanced by day before writing: adaptive execution gives each day its own
+partition, splits a very busy day over several tasks and merges small ones, so
+a day lands in few files without a sampling pass over the input. Each file is
+sorted by pair and hour, so date and id filters skip by row-group statistics.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append",
     keys = [partition_by, *cluster]
     obs = Observation()
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    laid_out = counted.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    laid_out = counted.hint("rebalance", partition_by).sortWithinPartitions(*keys)
     laid_out.write.mode(mode).partitionBy(partition_by).parquet(path)
     return int(obs.get["rows"])
 
