@@ -35,3 +35,11 @@ def test_snapshot_messages(spark, folder):
         assert v["rank"] == r.rank and v["volume_30d"] == r.volume_30d
         assert ("price" in v) == (r.price is not None)
         assert "T" in v["ingestion_timestamp"] and "+" not in v["ingestion_timestamp"]
+
+
+def test_candle_messages_match_candle_rows(spark, folder):
+    msgs = PU.backfill_candles_job(spark, folder)
+    rows = PU.candle_rows_job(spark, folder)
+    assert msgs.count() == rows.count()
+    by_id = {r.key: r["count"] for r in msgs.groupBy("key").count().collect()}
+    assert by_id == {r.id: r["count"] for r in rows.groupBy("id").count().collect()}

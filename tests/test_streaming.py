@@ -126,3 +126,35 @@ def test_compaction_keeps_the_table(spark, folder):
     after = ST.read_upserted(spark, path, ["id"], cols)
     same_multiset(before.select(*cols), after.select(*cols))
     assert ST.compact_upserted(spark, path, ["id"], cols) == upto
+
+
+def test_custom_transform_applies_the_step(spark, folder, records):
+    from candela.streaming.jobs import tidy_candles
+    out = run_folder(spark, "test-custom")
+    loaded = I.ingest_topic(spark, stream(spark, folder), I.CANDLE_LOAD, out, as_of(), transform=tidy_candles)
+    batch = tidy_candles(MS.accepted(
+        MS.normalize_candles(records.filter(F.col("topic") == "market-data-historical"), as_of()),
+        MS.CANDLE_TABLE_COLUMNS)).select(*MS.CANDLE_TABLE_COLUMNS)
+    same_multiset(loaded, batch)
+    assert loaded.filter(F.col("close").isNull() | (F.col("id") != F.upper(F.trim("id")))).count() == 0
+
+
+def test_stream_price_index_equals_batch(spark, folder, records):
+    from candela.operators import metrics as M
+    got = ST.stream_price_index(spark, stream(spark, folder), run_folder(spark, "test-index"), as_of())
+    latest = ST.latest_copies(records, as_of()).withColumn("partition_date", F.lit(None).cast("date"))
+    want = M.price_index(latest).select("id", "timestamp", "close", "price_index")
+    same_multiset(got, want)
+
+
+def test_rejects_and_counts_agree(spark, folder, records):
+    rejects = MS.quarantine_rejects(records, as_of())
+    counts = MS.ingestion_counts(records, as_of())
+    total = records.filter(F.col("topic").isin("market-data", "market-data-historical")).count()
+    assert counts.agg(F.sum("records")).first()[0] == total
+    assert counts.agg(F.sum("rejected")).first()[0] == rejects.count()
+    assert counts.filter(F.col("records") != F.col("accepted") + F.col("rejected")).count() == 0
+    decoded = records.select("topic", "kafka_partition", "kafka_offset", F.col("value").cast("string").alias("p"))
+    joined = rejects.join(decoded, ["topic", "kafka_partition", "kafka_offset"])
+    assert joined.count() == rejects.count()
+    assert joined.filter(~F.col("payload").eqNullSafe(F.col("p"))).count() == 0
