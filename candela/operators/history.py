@@ -42,8 +42,15 @@ WHERE rn = 1
 
 
 def history_profile(history: DataFrame) -> DataFrame:
-    """Per pair: rows, distinct hours, repeats, null and zero closes, time span."""
-    per_row = (history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
+    """Per pair: rows, distinct hours, repeats, null and zero closes, time span.
+
+    Rows are shuffled once, by ``(id, timestamp)``: both the count of distinct
+    whole rows and the count per hour group on keys that include those two, so
+    they run in the same partitions; only per-hour summaries are shuffled
+    again, by pair, with partial aggregation first.
+    """
+    per_row = (history.select(*HISTORY_COLUMNS).repartition("id", "timestamp")
+               .groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
     per_hour = (per_row.groupBy("id", "timestamp")
                 .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
                      F.sum(F.when(F.col("close").isNull(), F.col("_copies")).otherwise(0)).alias("_nulls"),
