@@ -31,7 +31,9 @@ def candle_series(spark: SparkSession, data_dir: str, materialize: bool = True)
     redoing the deduplication.
     """
     series = H.dedupe_history(read_table(spark, data_dir, CANDLE_HISTORY))
-    return materialize_df(series, "candle-series") if materialize else series
+    # The deduplicating aggregate already emits rows in (id, timestamp) order,
+    # so asking for that order costs no sort and clusters each file by pair.
+    return materialize_df(series, "candle-series", sort_by=("id", "timestamp")) if materialize else series
 
 
 def dedupe_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def run_metrics(spark: SparkSession, history: DataFrame, out_dir: str | None, wr
     overwritten in full. With ``write=False`` the same row counts are
     returned and no table changes.
     """
-    series = materialize(H.dedupe_history(history), "candle-series")
+    series = materialize(H.dedupe_history(history), "candle-series", sort_by=("id", "timestamp"))
     outputs = {
         "price_indices": M.price_index(series),
         "volatility_metrics": M.volatility_metrics(series, volatility_n),
