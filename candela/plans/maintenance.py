@@ -12,7 +12,8 @@ from candela.operators import messages as MS
 from candela.operators import metrics as M
 from candela.operators.universe import HISTORY_TOPIC
 from candela.session import materialize, run_folder
-from candela.sinks.tables import read_partitioned, write_partitioned, write_rows
+from candela.sinks.tables import (next_version, read_committed, read_partitioned, replace_table, write_partitioned,
+                                  write_rows)
 from candela.sources.tables import CANDLE_HISTORY, SCHEMAS, TOPIC_LOG, read_table
 
 def run_metrics(spark: SparkSession, history: DataFrame, out_dir: str | None, write: bool = True,
@@ -68,15 +69,16 @@ def merge_topic_into_history(spark: SparkSession, history: DataFrame, records: D
     """Upsert accepted topic candles into the history, one row per pair and hour.
 
     Both sources compete under the deduplication rule, so merging the output
-    again with the same topic rows gives the same table. The result is written
-    to a new folder in one job and then read back; readers switch to it only
-    once the write has committed.
+    again with the same topic rows gives the same table. ``path`` is the
+    table's root: the merge is written as a new version and committed in one
+    step (see :func:`candela.sinks.tables.replace_table`), and the committed
+    table is returned.
     """
     topic_rows = MS.accepted(MS.normalize_candles(records.filter(F.col("topic") == HISTORY_TOPIC), as_of),
                              MS.CANDLE_TABLE_COLUMNS)
     merged = H.dedupe_history(history.select(*H.HISTORY_COLUMNS).unionByName(topic_rows))
-    write_partitioned(merged, path, mode="overwrite")
-    return read_partitioned(spark, path, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS)
+    replace_table(merged, path, next_version(spark, path))
+    return read_committed(spark, path, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS)
 
 
 def merge_topic_into_history_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -9,6 +9,7 @@ sorted by pair and hour, so date and id filters skip by row-group statistics.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,3 +94,35 @@ def ensure_tables(spark: SparkSession, database: str, tables: dict[str, tuple[st
             spark.sql(f"{base} LOCATION '{location}'")
         names.append(f"{database}.{name}")
     return names
+
+
+def replace_table(df: DataFrame, root: str, version: int) -> DataFrame:
+    """Replace a day-partitioned table as one commit.
+
+    The new contents go to their own version folder; only after that write has
+    succeeded is a commit record for the version added under ``_commits``.
+    Readers use the newest committed version (:func:`read_committed`), so they
+    see either the old table or the new one, never a mix, and a failed write
+    leaves the current table untouched. Nothing is deleted.
+    """
+    spark = df.sparkSession
+    data = f"{root}/data/v={version}"
+    write_partitioned(df, data, mode="errorifexists")
+    (spark.createDataFrame([(version, data)], "version bigint, path string")
+     .write.mode("errorifexists").parquet(f"{root}/_commits/version={version}"))
+    return df
+
+
+def read_committed(spark: SparkSession, root: str, schema: str, columns: list[str]) -> DataFrame:
+    """The newest committed version of a table written by :func:`replace_table`."""
+    newest = (spark.read.parquet(f"{root}/_commits").orderBy(F.col("version").desc()).select("path").first())
+    return read_partitioned(spark, newest[0], schema, columns)
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """One more than the newest committed version, or 1 for a new table."""
+    try:
+        current = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        current = None
+    return 1 if current is None else current + 1

@@ -39,10 +39,12 @@ def test_merge_is_idempotent(spark, folder):
     history = read_table(spark, folder, CANDLE_HISTORY)
     records = read_table(spark, folder, TOPIC_LOG)
     as_of = F.lit("2026-07-01").cast("date")
-    first = MT.merge_topic_into_history(spark, history, records, as_of, run_folder(spark, "test-merge-1"))
+    root = run_folder(spark, "test-merge")
+    first = MT.merge_topic_into_history(spark, history, records, as_of, root).persist()
     assert first.groupBy("id", "timestamp").count().filter("count > 1").count() == 0
-    second = MT.merge_topic_into_history(spark, first, records, as_of, run_folder(spark, "test-merge-2"))
+    second = MT.merge_topic_into_history(spark, first, records, as_of, root)
     same_multiset(first, second)
+    assert spark.read.parquet(f"{root}/_commits").count() == 2
     keys = history.select("id", "timestamp").distinct()
     assert keys.join(first, ["id", "timestamp"], "left_anti").count() == 0
 
