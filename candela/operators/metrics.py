@@ -359,7 +359,8 @@ def ewma_volatility(returns: DataFrame, lam: float = 0.94, bucket_seconds: int |
 
 # ---------------------------------------------------------------- drawdown
 
-def max_drawdown(candles: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def max_drawdown(candles: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
+                 with_peak_close: bool = False) -> DataFrame:
     """Largest fall from a running peak close per pair, with peak and trough times."""
     pos = candles.filter(F.col("close") > 0).select("id", "timestamp", "close")
     rows = pos.withColumn(S.BUCKET, S.bucket_of(F.col("timestamp"), bucket_seconds))
@@ -375,12 +376,38 @@ def max_drawdown(candles: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECO
           .withColumn("_peak", peak)
           .withColumn("_dd", F.lit(1.0) - F.col("close") / F.col("_peak.p")))
     worst = F.max(F.struct(F.col("_dd"), (-F.unix_micros("timestamp")).alias("_nt"),
-                           F.col("timestamp").alias("_trough"), F.col("_peak.t").alias("_pt")))
+                           F.col("timestamp").alias("_trough"), F.col("_peak.t").alias("_pt"),
+                           F.col("_peak.p").alias("_pv")))
     g = dd.groupBy("id").agg(worst.alias("_w"))
     has = F.col("_w._dd") > 0
-    return g.select("id", F.col("_w._dd").alias("max_drawdown"),
-                    F.when(has, F.timestamp_micros(-F.col("_w._pt"))).alias("peak_timestamp"),
-                    F.when(has, F.col("_w._trough")).alias("trough_timestamp"))
+    out = g.select("id", F.col("_w._dd").alias("max_drawdown"),
+                   F.when(has, F.timestamp_micros(-F.col("_w._pt"))).alias("peak_timestamp"),
+                   F.when(has, F.col("_w._trough")).alias("trough_timestamp"),
+                   F.when(has, F.col("_w._pv")).alias("peak_close"))
+    return out if with_peak_close else out.drop("peak_close")
+
+
+def drawdown_recovery(candles: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """When each pair regained the peak before its largest drawdown.
+
+    ``recovery_timestamp`` is the first candle after the trough whose close is
+    at least that peak; ``recovery_hours`` counts whole hours from the trough.
+    Both are null while the pair has not recovered, or when it never fell.
+    The per-pair drawdown table meets the candles in a join that adaptive
+    execution broadcasts when small and splits when one pair dominates; the
+    first recovery is a grouped minimum, partially aggregated per task.
+    """
+    worst = max_drawdown(candles, bucket_seconds, with_peak_close=True)
+    after = (candles.filter(F.col("close") > 0).select("id", "timestamp", "close")
+             .join(worst.filter(F.col("trough_timestamp").isNotNull())
+                   .select("id", "trough_timestamp", "peak_close"), "id", "inner")
+             .filter((F.col("timestamp") > F.col("trough_timestamp")) & (F.col("close") >= F.col("peak_close"))))
+    first = after.groupBy("id").agg(F.min("timestamp").alias("recovery_timestamp"))
+    hours = F.floor((F.unix_micros("recovery_timestamp") - F.unix_micros("trough_timestamp"))
+                    / F.lit(3_600_000_000)).cast("bigint")
+    return (worst.join(first, "id", "left")
+            .select("id", "max_drawdown", "peak_timestamp", "trough_timestamp", "recovery_timestamp",
+                    hours.alias("recovery_hours")))
 
 
 MAX_DRAWDOWN_SQL = f"""

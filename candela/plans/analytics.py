@@ -109,6 +109,10 @@ def max_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.max_drawdown(candle_series(spark, data_dir))
 
 
+def drawdown_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.drawdown_recovery(candle_series(spark, data_dir))
+
+
 def compare_performance_job(spark: SparkSession, data_dir: str, ids: list[str] | None = None,
                             as_of=None, days: int = 365) -> DataFrame:
     """A year of index values for chosen pairs (the benchmark by default).

@@ -18,6 +18,7 @@ def empty(spark):
 @pytest.mark.parametrize("op", [
     H.dedupe_history, H.history_profile, H.candle_gaps, H.late_arrivals, H.partition_drift, H.daily_close,
     M.price_index, M.volatility_metrics, M.hourly_returns, M.rolling_beta, M.rolling_correlation, M.max_drawdown,
+    M.drawdown_recovery,
     CAL.multi_horizon_volatility, CAL.multi_horizon_beta,
     lambda s: M.ewma_volatility(M.hourly_returns(s)),
     lambda s: M.approx_return_quantiles(M.hourly_returns(s)),

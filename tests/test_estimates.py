@@ -122,3 +122,24 @@ def test_correlation_blocks_do_not_change_result(returns):
     for k in a:
         assert a[k][0] == b[k][0]
         assert (a[k][1] is None and b[k][1] is None) or abs(a[k][1] - b[k][1]) < 1e-9
+
+
+def test_drawdown_recovery_matches_scan(spark, sf_small):
+    series = candle_series(spark, sf_small)
+    rows = series.collect()
+    worst = brute_drawdown(rows)
+    by_id = defaultdict(list)
+    for r in rows:
+        if r.close is not None and r.close > 0:
+            by_id[r.id].append((r.timestamp, r.close))
+    got = {r.id: r for r in M.drawdown_recovery(series).collect()}
+    assert got.keys() == worst.keys()
+    for pair, (dd, peak_ts, trough_ts) in worst.items():
+        seq = sorted(by_id[pair])
+        rec = None
+        if dd > 0:
+            peak = dict(seq)[peak_ts]
+            rec = next((ts for ts, c in seq if ts > trough_ts and c >= peak), None)
+        assert got[pair].recovery_timestamp == rec, pair
+        if rec is not None:
+            assert got[pair].recovery_hours == int((rec - trough_ts).total_seconds() // 3600)
