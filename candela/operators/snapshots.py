@@ -188,3 +188,27 @@ SELECT p.partition_date, p.id, p.price, p.candle_timestamp, s.close AS candle_cl
 FROM p JOIN s ON s.id = p.id AND s.timestamp = p.candle_timestamp
 WHERE s.close IS NOT NULL
 """
+
+
+def snapshot_rank_moves(latest_rows: DataFrame) -> DataFrame:
+    """Per pair and snapshot date: its rank, and the change against the
+    previous snapshot date on which it appeared (positive means it climbed).
+
+    The ordering window is per pair over its snapshot dates, a calendar-sized
+    partition.
+    """
+    w = Window.partitionBy("id").orderBy("partition_date")
+    return (latest_rows.select("partition_date", "id", "rank")
+            .withColumn("prev_date", F.lag("partition_date").over(w))
+            .withColumn("prev_rank", F.lag("rank").over(w))
+            .withColumn("rank_change", F.col("prev_rank") - F.col("rank")))
+
+
+SNAPSHOT_RANK_MOVES_SQL = f"""
+WITH l AS ({LATEST_SNAPSHOT_ROWS_SQL})
+SELECT partition_date, id, rank,
+       lag(partition_date) OVER (PARTITION BY id ORDER BY partition_date) AS prev_date,
+       lag(rank) OVER (PARTITION BY id ORDER BY partition_date) AS prev_rank,
+       lag(rank) OVER (PARTITION BY id ORDER BY partition_date) - rank AS rank_change
+FROM l
+"""

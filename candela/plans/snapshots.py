@@ -42,3 +42,7 @@ def price_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.missing_history(read_table(spark, data_dir, MARKET_SNAPSHOTS),
                               read_table(spark, data_dir, CANDLE_HISTORY))
+
+
+def snapshot_rank_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SN.snapshot_rank_moves(latest_snapshot_rows_job(spark, data_dir))

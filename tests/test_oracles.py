@@ -55,6 +55,7 @@ CASES = [
     ("rolling_sharpe", A.rolling_sharpe_job, RP.ROLLING_SHARPE_SQL, 2),
     ("hour_of_day_profile", A.hour_of_day_profile_job, RP.HOUR_OF_DAY_PROFILE_SQL, 2),
     ("universe_index", A.universe_index_job, RP.UNIVERSE_INDEX_SQL, 1),
+    ("snapshot_rank_moves", PS.snapshot_rank_moves_job, SN.SNAPSHOT_RANK_MOVES_SQL, 2),
 ]
 
 
