@@ -5,6 +5,8 @@
 * ``hour_of_day_profile``: how each pair's hourly returns behave by UTC hour.
 * ``universe_index``: a traded-value-weighted index of the daily top universe,
   the market line to compare single pairs against.
+* ``beta_regimes``: how often each pair's rolling beta sat above 1 (amplifying
+  the benchmark) or below 0 (moving against it) over a trailing period.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import series as S
 from candela.operators.history import DAILY_CLOSE_SQL
-from candela.operators.metrics import HOURLY_RETURNS_SQL
+from candela.operators.metrics import HOURLY_RETURNS_SQL, ROLLING_BETA_SQL
 from candela.operators.snapshots import VOLUME_SHARE_HISTORY_SQL
 
 
@@ -117,3 +119,41 @@ SELECT partition_date, pairs, priced_pairs, universe_return,
        100.0 * exp(sum(g) OVER (ORDER BY partition_date ROWS UNBOUNDED PRECEDING)) AS index_level
 FROM g
 """
+
+
+# Betas within this distance of 1 or 0 count as equal to it: a pair that moves
+# exactly with the benchmark computes to 1 only up to rounding.
+BETA_TOLERANCE = 1e-9
+
+
+def beta_regimes(beta: DataFrame, days: int = 365, column: str = "beta_30d") -> DataFrame:
+    """Per pair, over rolling-beta rows in ``(latest - days, latest]``: rows,
+    rows with a defined beta, and the shares of those above 1 and below 0
+    (beyond a rounding tolerance).
+
+    ``latest`` is the newest timestamp of the beta table; one grouped
+    aggregate, partially aggregated per task.
+    """
+    latest = beta.agg(F.max("timestamp")).scalar()
+    inside = beta.filter((F.col("timestamp") <= latest) &
+                         (F.col("timestamp") > latest - F.make_interval(days=F.lit(days))))
+    defined = F.col(column).isNotNull()
+    g = inside.groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(defined).alias("defined"),
+        F.count_if(F.col(column) > 1 + BETA_TOLERANCE).alias("_above"),
+        F.count_if(F.col(column) < -BETA_TOLERANCE).alias("_below"),
+        F.avg(column).alias("mean_beta"))
+    return g.select("id", "rows", "defined", "mean_beta",
+                    F.try_divide(F.col("_above"), F.col("defined")).alias("share_above_one"),
+                    F.try_divide(F.col("_below"), F.col("defined")).alias("share_below_zero"))
+
+
+BETA_REGIMES_SQL = f"""
+WITH b AS ({ROLLING_BETA_SQL}),
+w AS (SELECT * FROM b WHERE timestamp <= (SELECT max(timestamp) FROM b)
+      AND epoch_us(timestamp) > (SELECT epoch_us(max(timestamp)) FROM b) - 365 * 86400 * 1000000::BIGINT)
+SELECT id, count(*) AS rows, count(beta_30d) AS defined, avg(beta_30d) AS mean_beta,
+       count(*) FILTER (WHERE beta_30d > 1 + 1e-9) / nullif(count(beta_30d), 0) AS share_above_one,
+       count(*) FILTER (WHERE beta_30d < -1e-9) / nullif(count(beta_30d), 0) AS share_below_zero
+FROM w GROUP BY id
+"""

@@ -211,3 +211,7 @@ def hour_of_day_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = SN.volume_share_history(SN.latest_snapshot_rows(read_table(spark, data_dir, MARKET_SNAPSHOTS)))
     return RP.universe_index(shares, H.daily_close(candle_series(spark, data_dir)))
+
+
+def beta_regimes_job(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    return RP.beta_regimes(M.rolling_beta(candle_series(spark, data_dir)), days)

@@ -56,6 +56,7 @@ CASES = [
     ("hour_of_day_profile", A.hour_of_day_profile_job, RP.HOUR_OF_DAY_PROFILE_SQL, 2),
     ("universe_index", A.universe_index_job, RP.UNIVERSE_INDEX_SQL, 1),
     ("snapshot_rank_moves", PS.snapshot_rank_moves_job, SN.SNAPSHOT_RANK_MOVES_SQL, 2),
+    ("beta_regimes", A.beta_regimes_job, RP.BETA_REGIMES_SQL, 1),
 ]
 
 
