@@ -15,8 +15,9 @@ instead and stays exact:
   per-bucket summary, carried forward over the bucket table, with the local
   running value.
 
-Only the bucket table, one row per key and bucket, is ever ordered by key
-alone; its size is bounded by the time span covered, not by the row count.
+Only bucket-level tables are ever ordered by key alone: one row per key and
+bucket, or the few tail rows of each bucket. Their size is bounded by the time
+span covered, not by the row count.
 """
 
 from __future__ import annotations
