@@ -81,7 +81,10 @@ GROUP BY h.id
 
 def candle_gaps(history: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Holes of more than one hour between consecutive distinct timestamps of a pair."""
-    hours = S.bucketed(history.select("id", "timestamp").distinct(), ["id"], "timestamp", bucket_seconds)
+    # Bucketing first lets the distinct hours be found inside the (pair, bucket)
+    # partitions, so the rows are shuffled once.
+    hours = (S.bucketed(history.select("id", "timestamp"), ["id"], "timestamp", bucket_seconds)
+             .distinct())
     prev = F.lag("timestamp").over(S.local_window(["id"], "timestamp"))
     gaps = (S.with_preceding_rows(hours, ["id"], "timestamp", 1)
             .withColumn("gap_start", prev).filter(~F.col(S.HALO))
