@@ -45,7 +45,10 @@ def history_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.candle_gaps(read_table(spark, data_dir, CANDLE_HISTORY))
+    """Holes in each pair's hourly series. The distinct (pair, hour) keys are
+    written once, since the gap search reads them in several branches."""
+    hours = read_table(spark, data_dir, CANDLE_HISTORY).select("id", "timestamp").distinct()
+    return H.candle_gaps(materialize_df(hours, "candle-hours", sort_by=("id", "timestamp")))
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str, lateness_days: int = 7) -> DataFrame:
