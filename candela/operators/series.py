@@ -110,15 +110,16 @@ def with_preceding_rows(base: DataFrame, keys: list[str], order: str, n: int) ->
     wanted ones. That window runs over at most ``n + 1`` rows per bucket.
     """
     payload = [c for c in base.columns if c not in (BUCKET,)]
-    own = base.withColumn(HALO, F.lit(False))
     if n <= 0:
-        return own
+        return base.withColumn(HALO, F.lit(False))
     rev = Window.partitionBy(*keys, BUCKET).orderBy(F.col(order).desc())
     ranked = base.withColumn(REV, F.row_number().over(rev))
-    tails = ranked.filter(F.col(REV) <= n).select(*keys, BUCKET, F.lit(1).alias(KIND), order,
-                                                  F.struct(*payload).alias("_row"))
-    markers = ranked.filter(F.col(REV) == 1).select(*keys, BUCKET, F.lit(0).alias(KIND), order,
-                                                    F.lit(None).cast(tails.schema["_row"].dataType).alias("_row"))
+    # Own rows, tails and markers all read the same columns of ``ranked``, so
+    # the three branches share one shuffle of the rows.
+    own = ranked.drop(REV).withColumn(HALO, F.lit(False))
+    edge = ranked.filter(F.col(REV) <= n).select(*keys, BUCKET, REV, order, F.struct(*payload).alias("_row"))
+    tails = edge.select(*keys, BUCKET, F.lit(1).alias(KIND), order, "_row")
+    markers = edge.filter(F.col(REV) == 1).select(*keys, BUCKET, F.lit(0).alias(KIND), order, "_row")
     walk = Window.partitionBy(*keys).orderBy(BUCKET, KIND, order).rowsBetween(-2 * n, -1)
     before = F.collect_list(F.when(F.col(KIND) == 1, F.col("_row"))).over(walk)
     last_n = F.slice(F.col("_before"), F.greatest(F.lit(1), F.size("_before") - (n - 1)), n)
