@@ -64,16 +64,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
+def materialize(df: DataFrame, label: str, sort_by: tuple[str, ...] = (), **options: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     This cuts the lineage like a checkpoint, in a single pass and in a
     columnar form that later scans can prune, and the copy lives in the shared
     folder, so a lost executor never forces the upstream work to be redone.
     ``sort_by`` orders rows within each file, so row-group statistics let
-    filters on those columns skip data.
+    filters on those columns skip data. ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = run_folder(spark, label)
-    (df.sortWithinPartitions(*sort_by) if sort_by else df).write.parquet(path)
+    (df.sortWithinPartitions(*sort_by) if sort_by else df).write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
