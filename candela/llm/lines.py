@@ -132,7 +132,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 1, ke
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()),
                                               pa.array(kept, pa.string())], ["doc_id", "n_lines", "n_dropped", "text"])
 
-    return rows.join(small_side(dropped), "doc_id", "left").mapInArrow(
+    return rows.join(dropped, "doc_id", "left").mapInArrow(
         rewrite, "doc_id long, n_lines long, n_dropped long, text string")
 
 

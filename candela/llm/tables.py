@@ -33,7 +33,8 @@ def small_side(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
     The table is one that was just written, so counting it reads only file
     footers. Beyond the bound Spark shuffles both sides of the join and splits
-    the partitions of frequent keys.
+    the partitions of frequent keys. It isn't meant for rows that hold arrays,
+    nor for tables with a row for most documents: those are joined as they are.
     """
     return F.broadcast(table) if table.count() <= rows else table
 

@@ -55,7 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     copies = materialize(mix(docs).select("doc_id", times.alias("times")).where("times > 0")
                          .select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("copy")), "copies")
-    return docs.alias("d").join(small_side(copies).alias("c"), F.col("d.doc_id") == F.col("c.doc_id")).select("d.*")
+    return docs.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id")).select("d.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
