@@ -24,6 +24,11 @@ GRANULARITY_SECONDS = {
     "ONE_DAY": 86400,
 }
 
+# What counts as a number: decimal notation, or the names of the non-finite doubles.
+_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+_DATE_TIME = r"^\s*\d{4}-\d{2}-\d{2}([T ].*)?$"
+_ZONELESS = r"^\s*\d{4}-\d{2}-\d{2}([T ][\d:.]*)?\s*$"
+
 # Non-numeric JSON number tokens arrive quoted when a parsed field is read as text.
 _SPECIAL_NUMBERS = ['"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"']
 
@@ -32,6 +37,18 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_json(text: Column | str, kind: str) -> Column:
+    """The whole text as one JSON value of the Spark type ``kind``, else null.
+
+    Reading it as the only element of an array also turns down what Spark's
+    parser would overlook: text after the value, several values, single quotes.
+    Invalid UTF-8 is no JSON either.
+    """
+    t = col_(text)
+    read = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.is_valid_utf8(t) & (F.size(read) == 1), F.get(read, F.lit(0)))
+
+
 def lenient_double(text: Column | str) -> Column:
     """Number or numeric text as double; anything else becomes null.
 
@@ -39,7 +56,7 @@ def lenient_double(text: Column | str) -> Column:
     """
     t = col_(text)
     unquoted = F.when(t.isin(_SPECIAL_NUMBERS), F.regexp_replace(t, '"', "")).otherwise(t)
-    return unquoted.try_cast("double")
+    return F.when(F.regexp_like(unquoted, F.lit(_NUMBER)), unquoted.try_cast("double"))
 
 
 def whole_number(text: Column | str) -> Column:
@@ -49,11 +66,6 @@ def whole_number(text: Column | str) -> Column:
     return F.when(ok, d.try_cast("bigint"))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``; null when either side is null or the divisor is zero."""
-    return F.try_divide(num, den)
-
-
 def notional(volume: Column | str, price: Column | str) -> Column:
     """Traded value: volume times price, a missing side counting as zero."""
     return F.coalesce(col_(volume), F.lit(0.0)) * F.coalesce(col_(price), F.lit(0.0))
@@ -73,8 +85,16 @@ def truncated_epoch_seconds(text: Column | str) -> Column:
 
 
 def iso_text_to_timestamp(text: Column | str) -> Column:
-    """ISO-8601 text read as a UTC timestamp; unparsable text gives null."""
-    return F.try_to_timestamp(col_(text))
+    """ISO-8601 date or date-time text of the years 1 to 9999 as a timestamp, UTC unless it names a zone."""
+    t = col_(text)
+    ts = F.when(F.regexp_like(t, F.lit(_DATE_TIME)), F.try_to_timestamp(t))
+    return F.when(F.unix_seconds(ts).between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS)), ts)
+
+
+def zoneless_text_to_timestamp(text: Column | str) -> Column:
+    """Like :func:`iso_text_to_timestamp`, but text with a zone gives null."""
+    t = col_(text)
+    return F.when(F.regexp_like(t, F.lit(_ZONELESS)), iso_text_to_timestamp(t))
 
 
 def iso_timestamp_text(ts: Column | str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candela.functions.expressions import (epoch_seconds_to_timestamp, iso_text_to_timestamp, lenient_double,
-                                           split_pair, truncated_epoch_seconds, whole_number)
+                                           split_pair, strict_json, truncated_epoch_seconds, whole_number,
+                                           zoneless_text_to_timestamp)
 from candela.operators.universe import HISTORY_TOPIC, MARKET_TOPIC
 
 CANDLE_TABLE_COLUMNS = ["id", "timestamp", "close", "ingestion_timestamp", "partition_date"]
@@ -35,7 +36,7 @@ def _get(name: str) -> Column:
 def _parsed(records: DataFrame) -> DataFrame:
     payload = F.col("value").cast("string")
     return (records.withColumn("payload", payload)
-            .withColumn("_m", F.from_json(F.col("payload"), "map<string,string>")))
+            .withColumn("_m", strict_json("payload", "map<string,string>")))
 
 
 def normalize_candles(records: DataFrame, as_of: Column) -> DataFrame:
@@ -63,7 +64,7 @@ def normalize_candles(records: DataFrame, as_of: Column) -> DataFrame:
             .withColumn("id", ident)
             .withColumn("timestamp", F.col("_ts"))
             .withColumn("close", lenient_double(_get("close")))
-            .withColumn("ingestion_timestamp", iso_text_to_timestamp(_get("ingestion_timestamp")))
+            .withColumn("ingestion_timestamp", zoneless_text_to_timestamp(_get("ingestion_timestamp")))
             .withColumn("partition_date", F.when(sent_as_epoch, F.to_date(F.col("_ts"))).otherwise(as_of.cast("date")))
             .drop("_m", "_ts"))
 
@@ -91,7 +92,7 @@ def normalize_snapshots(records: DataFrame, as_of: Column) -> DataFrame:
             .withColumn("volume_30d", lenient_double(_get("volume_30d")))
             .withColumn("price", lenient_double(_get("price")))
             .withColumn("rank", whole_number(_get("rank")))
-            .withColumn("ingestion_timestamp", iso_text_to_timestamp(_get("ingestion_timestamp")))
+            .withColumn("ingestion_timestamp", zoneless_text_to_timestamp(_get("ingestion_timestamp")))
             .withColumn("partition_date", as_of.cast("date"))
             .drop("_m"))
 
@@ -132,12 +133,13 @@ def ingestion_counts(records: DataFrame, as_of: Column) -> DataFrame:
 
 
 def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per topic and UTC day: exact record count and approximate distinct keys.
+    """Per UTC day of both topics: exact record count and approximate distinct keys.
 
     HyperLogLog++ sketches merge across partitions, so the estimate needs no
     shuffle of the keys themselves.
     """
-    return (records.withColumn("day", F.to_date("kafka_timestamp"))
+    return (records.filter(F.col("topic").isin(MARKET_TOPIC, HISTORY_TOPIC))
+            .withColumn("day", F.to_date("kafka_timestamp"))
             .groupBy("topic", "day")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct("key", rsd).alias("keys_approx")))

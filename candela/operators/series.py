@@ -59,9 +59,6 @@ class BucketedSeries:
     keys: list[str]
     order: str
 
-    def local(self) -> Window:
-        return Window.partitionBy(*self.keys, BUCKET).orderBy(self.order)
-
 
 def number_rows(df: DataFrame, keys: list[str], order: str,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, bucket: Column | None = None) -> BucketedSeries:
@@ -114,16 +111,16 @@ def with_preceding_rows(base: DataFrame, keys: list[str], order: str, n: int) ->
         return base.withColumn(HALO, F.lit(False))
     rev = Window.partitionBy(*keys, BUCKET).orderBy(F.col(order).desc())
     ranked = base.withColumn(REV, F.row_number().over(rev))
-    # Own rows, tails and markers all read the same columns of ``ranked``, so
-    # the three branches share one shuffle of the rows.
+    # Own rows and edges read the same columns of ``ranked``, so both branches
+    # share one shuffle of the rows. The newest row of a bucket is also its marker.
     own = ranked.drop(REV).withColumn(HALO, F.lit(False))
-    edge = ranked.filter(F.col(REV) <= n).select(*keys, BUCKET, REV, order, F.struct(*payload).alias("_row"))
-    tails = edge.select(*keys, BUCKET, F.lit(1).alias(KIND), order, "_row")
-    markers = edge.filter(F.col(REV) == 1).select(*keys, BUCKET, F.lit(0).alias(KIND), order, "_row")
+    kinds = F.when(F.col(REV) == 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
+    edges = (ranked.filter(F.col(REV) <= n)
+             .select(*keys, BUCKET, F.explode(kinds).alias(KIND), order, F.struct(*payload).alias("_row")))
     walk = Window.partitionBy(*keys).orderBy(BUCKET, KIND, order).rowsBetween(-2 * n, -1)
     before = F.collect_list(F.when(F.col(KIND) == 1, F.col("_row"))).over(walk)
     last_n = F.slice(F.col("_before"), F.greatest(F.lit(1), F.size("_before") - (n - 1)), n)
-    halo = (tails.unionByName(markers)
+    halo = (edges
             .withColumn("_before", before)
             .filter(F.col(KIND) == 0)
             .select(BUCKET, F.explode(last_n).alias("_h"))

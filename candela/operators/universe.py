@@ -21,16 +21,16 @@ def rank_universe(products: DataFrame, stats: DataFrame, tickers: DataFrame, lim
                   quote: str | None = "USD", multiplier: int | None = 10) -> DataFrame:
     """Top ``limit`` pairs per snapshot date by notional, ranked 1, 2, 3 without ties.
 
-    The candidate cap numbers entries without a day-wide window (see
-    :func:`first_per_date`); the final top-``limit`` window is evaluated as a
-    group limit, keeping at most ``limit`` rows per date in each task before
-    the shuffle.
+    Both the candidate cap and the final top-``limit`` window are evaluated as
+    group limits: each task keeps at most that many rows per date before the
+    shuffle.
     """
     cands = products
     if quote:
         cands = cands.filter(F.col("quote_currency") == F.lit(quote))
     if multiplier:
-        cands = first_per_date(cands, multiplier * limit)
+        slot = F.row_number().over(Window.partitionBy("snapshot_date").orderBy("catalog_pos"))
+        cands = cands.withColumn("_slot", slot).filter(F.col("_slot") <= multiplier * limit).drop("_slot")
     cands = cands.filter(F.col("id").isNotNull() & (F.col("id") != ""))
     enriched = (cands.join(stats, ["snapshot_date", "id"], "inner")
                 .join(tickers, ["snapshot_date", "id"], "left")
@@ -41,24 +41,6 @@ def rank_universe(products: DataFrame, stats: DataFrame, tickers: DataFrame, lim
     return ranked.select(*keep)
 
 
-def first_per_date(entries: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` entries of each snapshot date in catalog order.
-
-    An entry's slot is its rank within its page plus the number of entries on
-    the date's earlier pages, taken from a window over one row per page, so
-    the numbering window never spans more than one page.
-    """
-    in_page = Window.partitionBy("snapshot_date", "page").orderBy("catalog_pos")
-    ranked = entries.withColumn("_in_page", F.row_number().over(in_page))
-    earlier = Window.partitionBy("snapshot_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    pages = (entries.groupBy("snapshot_date", "page").agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-             .select("snapshot_date", "page", "_before"))
-    return (ranked.join(pages, ["snapshot_date", "page"], "inner")
-            .filter(F.col("_before") + F.col("_in_page") <= count)
-            .drop("_in_page", "_before"))
-
-
 RANK_COLUMNS = ["snapshot_date", "rank", "catalog_pos", "id", "base_currency", "quote_currency", "display_name",
                 "status", "volume_30d", "price"]
 
@@ -83,16 +65,17 @@ def snapshot_messages(ranked: DataFrame, as_of: Column) -> DataFrame:
     """Keyed JSON messages for the ranked universe.
 
     The value is the catalog entry exactly as landed, plus ``volume_30d``,
-    ``rank``, ``price`` (only when known) and ``ingestion_timestamp``. The
-    added fields are rendered by ``to_json`` and spliced into the entry's text,
-    so the entry's own fields keep their JSON types.
+    ``rank``, ``price`` (only when known) and ``ingestion_timestamp``. These
+    replace fields of the same name; the entry's other fields keep their JSON
+    types.
     """
-    extra = F.to_json(F.struct(F.col("volume_30d"), F.col("rank"), F.col("price"),
-                               iso_timestamp_text(as_of).alias("ingestion_timestamp")))
-    body = F.regexp_replace(F.col("element"), r"\}\s*$", "")
-    empty = F.regexp_like(F.col("element"), F.lit(r"^\s*\{\s*\}\s*$"))
-    value = F.when(empty, extra).otherwise(F.concat(body, F.lit(","), F.expr("substring(_extra, 2)")))
-    return (ranked.withColumn("_extra", extra)
+    added = ["volume_30d", "rank", "price", "ingestion_timestamp"]
+    stamp = F.create_map(F.lit("volume_30d"), F.col("volume_30d").cast("variant"), F.lit("rank"), F.col("rank").cast("variant"),
+                         F.lit("ingestion_timestamp"), iso_timestamp_text(as_of).cast("variant"))
+    priced = F.map_concat(stamp, F.create_map(F.lit("price"), F.col("price").cast("variant")))
+    own = F.map_filter(F.from_json("element", "map<string,variant>"), lambda k, v: ~k.isin(added))
+    value = F.to_json(F.map_concat(own, F.when(F.col("price").isNull(), stamp).otherwise(priced)))
+    return (ranked
             .select("snapshot_date", "rank", F.lit(MARKET_TOPIC).alias("topic"),
                     F.col("id").alias("key"), value.alias("value")))
 
@@ -125,19 +108,15 @@ def candle_messages(payloads: DataFrame, as_of: Column) -> DataFrame:
     """One keyed message per candle of every usable, complete candle response.
 
     Only time and close survive. Both keep the JSON form they arrived in
-    (number, text or null): the candle's elements are taken as raw JSON tokens.
+    (number, text or null).
     """
     good = payloads.filter(F.col("usable") & ~F.col("short"))
-    c = good.select("id", F.explode("_raw").alias("_c"))
-    tokens = F.split(F.regexp_replace(F.col("_c"), r"^\s*\[|\]\s*$", ""), ",")
-    tail = F.to_json(F.struct(F.col("id"), iso_timestamp_text(as_of).alias("ingestion_timestamp")))
-    value = F.concat(F.lit('{"timestamp":'), F.trim(F.get(tokens, 0)), F.lit(',"close":'), F.trim(F.get(tokens, 4)),
-                     F.lit(","), F.expr("substring(_tail, 2)"))
-    parsed = F.from_json(F.col("_c"), "array<string>")
-    return (c.withColumn("_tail", tail)
-            .select(F.col("id").alias("key"),
-                    truncated_epoch_seconds(F.get(parsed, 0)).alias("candle_time"),
-                    value.alias("value")))
+    c = good.select("id", F.explode(F.arrays_zip("_candles", "_raw")).alias("_c"))
+    raw = F.col("_c._raw")
+    value = F.to_json(F.struct(F.get(raw, F.lit(0)).alias("timestamp"), F.get(raw, F.lit(4)).alias("close"), F.col("id"),
+                               iso_timestamp_text(as_of).alias("ingestion_timestamp")))
+    return c.select(F.col("id").alias("key"), truncated_epoch_seconds(F.get(F.col("_c._candles"), F.lit(0))).alias("candle_time"),
+                    value.alias("value"))
 
 
 def planned_responses(responses: DataFrame, plan: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def compare_performance_job(spark: SparkSession, data_dir: str, ids: list[str] |
     The index stays relative to each pair's first candle ever; the window only
     selects rows. ``as_of`` defaults to the newest candle of the series.
     """
-    ids = ids or [M.BENCHMARK_ID]
+    ids = [M.BENCHMARK_ID] if ids is None else ids
     history = read_table(spark, data_dir, CANDLE_HISTORY)
     bound = (H.dedupe_history(history).agg(F.max("timestamp")).scalar() if as_of is None
              else F.lit(as_of).cast("timestamp"))

@@ -54,8 +54,11 @@ def run_metrics_job(spark: SparkSession, data_dir: str, write: bool = True) -> D
 def write_partitioned_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
     """Append candles to a table partitioned by ``partition_date`` and clustered
     by ``id, timestamp``; return the table as read back."""
-    if not history.isEmpty():
-        write_partitioned(history.select(*H.HISTORY_COLUMNS), path, mode="append")
+    rows = history.select(*H.HISTORY_COLUMNS)
+    if history.isEmpty():  # leaves the folder there, so an empty first load reads back as an empty table
+        rows.limit(0).write.mode("append").parquet(path)
+    else:
+        write_partitioned(rows, path, mode="append")
     return read_partitioned(spark, path, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS)
 
 

@@ -9,6 +9,8 @@ sorted by pair and hour, so date and id filters skip by row-group statistics.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +108,8 @@ def replace_table(df: DataFrame, root: str, version: int) -> DataFrame:
     leaves the current table untouched. Nothing is deleted.
     """
     spark = df.sparkSession
-    data = f"{root}/data/v={version}"
+    # A folder of its own for every attempt: one that broke off doesn't stand in the way of the next.
+    data = f"{root}/data/v={version}-{uuid.uuid4().hex[:8]}"
     write_partitioned(df, data, mode="errorifexists")
     (spark.createDataFrame([(version, data)], "version bigint, path string")
      .write.mode("errorifexists").parquet(f"{root}/_commits/version={version}"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.expressions import (epoch_seconds_to_timestamp, granularity_seconds, lenient_double,
+from candela.functions.expressions import (epoch_seconds_to_timestamp, granularity_seconds, lenient_double, strict_json,
                                            truncated_epoch_seconds)
 
 CATALOG_FIELDS = ["id", "base_currency", "quote_currency", "display_name", "status"]
@@ -31,13 +31,16 @@ def catalog_entries(catalog_responses: DataFrame) -> DataFrame:
     JSON text for publishing it unchanged.
     """
     ok = (catalog_responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
-          .withColumn("_arr", F.from_json(F.col("body"), "array<string>"))
+          .withColumn("_arr", strict_json("body", "array<string>"))
           .filter(F.col("_arr").isNotNull()))
     earlier = Window.partitionBy("snapshot_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     pages = (ok.select("snapshot_date", "page", F.size("_arr").alias("_n"))
              .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint"))
              .select("snapshot_date", "page", "_offset"))
-    entries = ok.select("snapshot_date", "page", F.posexplode("_arr").alias("_idx", "element"))
+    # A text element may itself hold JSON; only elements that were sent as objects are products.
+    objects = F.transform(strict_json("body", "array<variant>"), lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    entries = (ok.select("snapshot_date", "page", F.posexplode(F.arrays_zip("_arr", objects.alias("_object"))).alias("_idx", "_e"))
+               .select("snapshot_date", "page", "_idx", F.when(F.col("_e._object"), F.col("_e._arr")).alias("element")))
     m = F.from_json(F.col("element"), "map<string,string>")
     return (entries.join(pages, ["snapshot_date", "page"], "inner")
             .withColumn("catalog_pos", (F.col("_offset") + F.col("_idx")).cast("bigint"))
@@ -87,7 +90,7 @@ def parse_stats(lookup_responses: DataFrame) -> DataFrame:
     a failed request or a body that is not a JSON object drops the pair.
     """
     chosen = _chosen_lookup(lookup_responses, "stats")
-    m = F.from_json(F.col("body"), "map<string,string>")
+    m = strict_json("body", "map<string,string>")
     has_key = F.array_contains(F.map_keys(F.col("_m")), "volume_30day")
     volume = F.when(~has_key, F.lit(0.0)).otherwise(lenient_double(_field(F.col("_m"), "volume_30day")))
     return (chosen.filter(F.col("status_code") == 200).withColumn("_m", m)
@@ -104,7 +107,7 @@ def parse_ticker(lookup_responses: DataFrame) -> DataFrame:
     response gives a null price; a non-empty object without ``price`` gives 0.
     """
     chosen = _chosen_lookup(lookup_responses, "ticker")
-    m = F.when(F.col("status_code") == 200, F.from_json(F.col("body"), "map<string,string>"))
+    m = F.when(F.col("status_code") == 200, strict_json("body", "map<string,string>"))
     has_key = F.array_contains(F.map_keys(F.col("_m")), "price")
     price = (F.when(F.col("_m").isNull() | (F.size(F.col("_m")) == 0), F.lit(None).cast("double"))
              .when(~has_key, F.lit(0.0))
@@ -145,14 +148,15 @@ FROM c
 def candle_payloads(candle_responses: DataFrame) -> DataFrame:
     """Candle responses with their parsed arrays and a usability verdict.
 
-    ``_candles`` holds the candles as arrays of text, ``_raw`` the candles'
-    JSON text. ``usable`` is a 200 status with a body that parses as an array
-    of arrays; ``short`` marks usable responses with a candle of fewer than
+    ``_candles`` holds the candles as arrays of text, ``_raw`` as arrays of
+    typed JSON values. ``usable`` is a 200 status with a body that parses as an
+    array of arrays; ``short`` marks usable responses with a candle of fewer than
     five elements, which publish nothing.
     """
-    arr = F.from_json(F.col("body"), "array<array<string>>")
-    raw = F.from_json(F.col("body"), "array<string>")
-    usable = (F.col("status_code") == 200) & F.col("_candles").isNotNull()
+    arr = strict_json("body", "array<array<string>>")
+    raw = strict_json("body", "array<array<variant>>")
+    usable = ((F.col("status_code") == 200) & F.col("_candles").isNotNull()
+              & F.forall(F.col("_candles"), lambda c: c.isNotNull()))
     short = usable & F.exists(F.col("_candles"), lambda c: F.size(c) < 5)
     return (candle_responses.withColumn("_candles", arr).withColumn("_raw", raw)
             .withColumn("usable", usable).withColumn("short", short))
