@@ -65,7 +65,10 @@ def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECON
     from the returns when not given) sets the number of blocks.
     """
     r = (returns.filter(F.col("simple_return").isNotNull())
-         .select("id", "timestamp", F.col("simple_return").alias("r"))
+         .select("id", "timestamp", F.col("simple_return").alias("r")))
+    # Centred returns keep small movements around a large level from drowning in the sums.
+    level = r.groupBy("id").agg(F.avg("r").alias("_level"))
+    r = (r.join(level, "id").select("id", "timestamp", (F.col("r") - F.col("_level")).alias("r"))
          .withColumn("_chunk", S.bucket_of(F.col("timestamp"), chunk_seconds)))
     if n_ids is None:
         n_ids = r.select("id").distinct().count()
