@@ -214,7 +214,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 40, b
         .select("anchor", (F.col("variants") > block).alias("wide")), "mixed-anchors")
     chosen = (variants.join(small_side(mixed), "anchor").select("one.*", "anchor", "wide").groupBy("doc_id")
               .agg(F.collect_list(F.struct("anchor", "start", "passages")).alias("runs")))
-    pieces = materialize(named.join(small_side(materialize(chosen, "runs-to-compare")), "doc_id").mapInArrow(
+    pieces = materialize(named.join(chosen, "doc_id").mapInArrow(
         cut_runs(length), "doc_id long, anchor long, start int, bytes binary"), "run-bytes", compression="zstd")
     wide = small_side(materialize(mixed.where("wide").select("anchor"), "wide-anchors"))
     edges = (pieces.join(wide, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
@@ -226,7 +226,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 40, b
 
     found = materialize(whole.union(edges).union(counted).groupBy("doc_id").agg(
         F.collect_list(F.struct("low", "high")).alias("spans")), "repeated-spans")
-    return rows.join(small_side(found), "doc_id", "left").mapInArrow(
+    return rows.join(found, "doc_id", "left").mapInArrow(
         remove_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
