@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.tables import read_corpus
+from candela.llm.tables import read_corpus, small_side
+from candela.session import materialize
 
 #: Bytes per n-gram; four bytes pack into one unsigned 32-bit integer.
 GRAM = 4
@@ -119,7 +120,7 @@ def train(labelled: DataFrame, texts_per_language: int = 1000, grams_per_languag
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     share = rows.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(share, "lang").where(draw < F.col("share")).select("text", "lang")
+    sample = rows.join(small_side(materialize(share, "label-shares")), "lang").where(draw < F.col("share")).select("text", "lang")
     grams = (sample.mapInArrow(count_grams, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     language, gram = Window.partitionBy("lang"), Window.partitionBy("gram")
