@@ -4,8 +4,8 @@ A range frame of 30 days over hourly candles holds about 720 rows, and Spark
 re-aggregates a sliding frame from scratch for every row, so the native
 window costs rows x 720 aggregate updates per statistic. Here each
 ``(pair, time bucket)`` group, extended with the rows of the preceding 30 days
-(see :func:`candela.operators.series.with_span_halo`), is handed to pandas as
-one Arrow batch.
+(see :func:`candela.operators.series.with_span_halo`), is handed to numpy as
+one Arrow table.
 Each frame is gathered into a row of a NaN-padded matrix (in blocks of rows,
 so memory stays bounded) and reduced with two-pass formulas, which keeps the
 result exact even when an outlier leaves the frame, unlike running add/remove
@@ -15,7 +15,7 @@ updates. Groups are bounded by the bucket length, whatever the pair's size.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candela.operators import metrics as M
@@ -29,9 +29,9 @@ _BLOCK = 256
 _CELLS = 4_000_000
 
 
-def _frame_starts(ts_ns: np.ndarray, span_ns: int) -> np.ndarray:
+def _frame_starts(at: np.ndarray, span: int) -> np.ndarray:
     """Index of the first row at or after ``t - span`` for every row ``t``."""
-    return np.searchsorted(ts_ns, ts_ns - span_ns, side="left")
+    return np.searchsorted(at, at - span, side="left")
 
 
 def _frames(values: np.ndarray, starts: np.ndarray, lo: int, hi: int) -> np.ndarray:
@@ -77,56 +77,75 @@ def _moments(x: np.ndarray):
 # that suffix needs frames.
 
 
+def _values(group: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A column's values, with NaN for null and for non-finite ones, and which of them are not null."""
+    column = group.column(name)
+    values = np.asarray(column.fill_null(np.nan), dtype=float)
+    return np.where(np.isfinite(values), values, np.nan), np.asarray(column.is_valid())
+
+
+def _held(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many flagged rows each row's frame holds."""
+    total = np.concatenate([[0], np.cumsum(flags)])
+    return total[1:] - total[starts]
+
+
+def _own_rows(group: pa.Table) -> tuple[pa.Table, np.ndarray, int]:
+    """The group in time order, its times in microseconds, and where its own rows begin."""
+    group = group.sort_by("timestamp")
+    own = ~np.asarray(group.column(S.HALO))
+    return group, np.asarray(group.column("timestamp").cast(pa.int64())), int(np.argmax(own)) if own.any() else len(own)
+
+
+def _defined(values: np.ndarray, undefined: np.ndarray, broken: np.ndarray, first: int) -> pa.Array:
+    """Results of the rows from ``first``: null where undefined, NaN where the frame holds a non-finite value."""
+    return pa.array(np.where(broken, np.nan, values)[first:], mask=undefined[first:], from_pandas=False)
+
+
 def _volatility_group(days: tuple[int, ...]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("timestamp")
-        ts = pdf["timestamp"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-        close = pdf["close"].to_numpy(dtype=float)
-        out = {"id": pdf["id"].to_numpy(), "timestamp": pdf["timestamp"].to_numpy(), "close": close}
-        keep = ~pdf[S.HALO].to_numpy()
-        first_own = int(np.argmax(keep)) if keep.any() else len(ts)
+    def run(group: pa.Table) -> pa.Table:
+        group, at, first = _own_rows(group)
+        close, present = _values(group, "close")
+        out = {c: group.column(c).slice(first) for c in ("id", "timestamp", "close")}
+        deviations, variations = {}, {}
         for d in days:
-            starts = _frame_starts(ts, d * S.DAY_SECONDS * 1_000_000_000)
-            sd = np.full(len(ts), np.nan)
-            cv = np.full(len(ts), np.nan)
-            for lo, hi in _blocks(starts, first_own, len(ts)):
-                _, mean, var, _ = _moments(_frames(close, starts, lo, hi))
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    sd[lo:hi] = np.sqrt(var)
-                    cv[lo:hi] = np.where(mean != 0, sd[lo:hi] / mean, np.nan)
-            out[f"volatility_{d}d"] = sd
-            out[f"coefficient_variation_{d}d"] = cv
-        return pd.DataFrame(out)[keep]
+            starts = _frame_starts(at, d * S.DAY_SECONDS * 1_000_000)
+            sd, mean = np.full(len(at), np.nan), np.full(len(at), np.nan)
+            for lo, hi in _blocks(starts, first, len(at)):
+                _, mean[lo:hi], var, _ = _moments(_frames(close, starts, lo, hi))
+                sd[lo:hi] = np.sqrt(var)
+            few, broken = _held(present, starts) < 2, _held(present & np.isnan(close), starts) > 0
+            deviations[f"volatility_{d}d"] = _defined(sd, few, broken, first)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                variations[f"coefficient_variation_{d}d"] = _defined(sd / mean, few | (~broken & (mean == 0)), broken, first)
+        return pa.table(out | deviations | variations)
     return run
 
 
 def multi_horizon_volatility(candles: DataFrame, days: tuple[int, ...] = HORIZON_DAYS) -> DataFrame:
     """Sample deviation and coefficient of variation of the non-null closes in
-    ``[t - d days, t]`` for each candle; null with fewer than two closes."""
+    ``[t - d days, t]`` for each candle; null with fewer than two closes, NaN
+    when one of them is not finite."""
     span = max(days) * S.DAY_SECONDS
     rows = S.with_span_halo(candles.select("id", "timestamp", "close"), ["id"], "timestamp", span,
                             bucket_seconds=4 * span)
     cols = ", ".join([f"volatility_{d}d double" for d in days] + [f"coefficient_variation_{d}d double" for d in days])
     schema = f"id string, timestamp timestamp, close double, {cols}"
-    return rows.groupBy("id", S.BUCKET).applyInPandas(_volatility_group(days), schema)
+    return rows.groupBy("id", S.BUCKET).applyInArrow(_volatility_group(days), schema)
 
 
 def _beta_group(days: tuple[int, ...]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("timestamp")
-        ts = pdf["timestamp"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-        r = pdf["daily_return"].to_numpy(dtype=float)
-        b = pdf["btc_return"].to_numpy(dtype=float)
-        both = ~np.isnan(r) & ~np.isnan(b)
-        rp, bp = np.where(both, r, np.nan), np.where(both, b, np.nan)
-        out = {"id": pdf["id"].to_numpy(), "timestamp": pdf["timestamp"].to_numpy(), "daily_return": r,
-               "btc_return": b}
-        keep = ~pdf[S.HALO].to_numpy()
-        first_own = int(np.argmax(keep)) if keep.any() else len(ts)
+    def run(group: pa.Table) -> pa.Table:
+        group, at, first = _own_rows(group)
+        (r, has_r), (b, has_b) = _values(group, "daily_return"), _values(group, "btc_return")
+        both = has_r & has_b
+        finite = ~np.isnan(r) & ~np.isnan(b)
+        rp, bp = np.where(finite, r, np.nan), np.where(finite, b, np.nan)
+        out = {c: group.column(c).slice(first) for c in ("id", "timestamp", "daily_return", "btc_return")}
         for d in days:
-            starts = _frame_starts(ts, d * S.DAY_SECONDS * 1_000_000_000)
-            beta = np.full(len(ts), np.nan)
-            for lo, hi in _blocks(starts, first_own, len(ts)):
+            starts = _frame_starts(at, d * S.DAY_SECONDS * 1_000_000)
+            beta, flat = np.full(len(at), np.nan), np.zeros(len(at), bool)
+            for lo, hi in _blocks(starts, first, len(at)):
                 n, _, var_rp, dev_r = _moments(_frames(rp, starts, lo, hi))
                 _, _, var_bp, dev_b = _moments(_frames(bp, starts, lo, hi))
                 _, _, var_r, _ = _moments(_frames(r, starts, lo, hi))
@@ -134,11 +153,11 @@ def _beta_group(days: tuple[int, ...]):
                 with np.errstate(invalid="ignore", divide="ignore"):
                     cov = np.nansum(dev_r * dev_b, axis=1) / (n - 1)
                     corr = np.clip(cov / np.sqrt(var_rp * var_bp), -1.0, 1.0)
-                    corr = np.where((n >= 2) & (var_rp > 0) & (var_bp > 0), corr, np.nan)
-                    ratio = np.where(var_b > 0, np.sqrt(var_r) / np.sqrt(var_b), np.nan)
-                beta[lo:hi] = corr * ratio
-            out[f"beta_{d}d"] = beta
-        return pd.DataFrame(out)[keep]
+                    beta[lo:hi] = corr * np.sqrt(var_r) / np.sqrt(var_b)
+                flat[lo:hi] = (var_rp == 0) | (var_bp == 0) | (var_b == 0)
+            broken = _held((has_r & np.isnan(r)) | (has_b & np.isnan(b)), starts) > 0
+            out[f"beta_{d}d"] = _defined(beta, (_held(both, starts) < 2) | (~broken & flat), broken, first)
+        return pa.table(out)
     return run
 
 
@@ -153,7 +172,7 @@ def multi_horizon_beta(candles: DataFrame, days: tuple[int, ...] = HORIZON_DAYS,
     rows = S.with_span_halo(matched, ["id"], "timestamp", span, bucket_seconds=4 * span)
     cols = ", ".join(f"beta_{d}d double" for d in days)
     schema = f"id string, timestamp timestamp, daily_return double, btc_return double, {cols}"
-    return rows.groupBy("id", S.BUCKET).applyInPandas(_beta_group(days), schema)
+    return rows.groupBy("id", S.BUCKET).applyInArrow(_beta_group(days), schema)
 
 
 def multi_horizon_volatility_sql(days: tuple[int, ...] = HORIZON_DAYS) -> str:

@@ -16,6 +16,7 @@ from candela.sinks.tables import (next_version, read_committed, read_partitioned
                                   write_rows)
 from candela.sources.tables import CANDLE_HISTORY, SCHEMAS, TOPIC_LOG, read_table
 
+
 def run_metrics(spark: SparkSession, history: DataFrame, out_dir: str | None, write: bool = True,
                 volatility_n: int = 7, beta_n: int = 30, benchmark: str = M.BENCHMARK_ID) -> DataFrame:
     """Replace the price index, volatility and beta tables from one scan.
@@ -46,8 +47,9 @@ def run_metrics(spark: SparkSession, history: DataFrame, out_dir: str | None, wr
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def run_metrics_job(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    out = run_folder(spark, "metrics") if write else None
+def run_metrics_job(spark: SparkSession, data_dir: str, write: bool = True, target: str | None = None) -> DataFrame:
+    """Replace the metric tables in ``target``, by default a fresh folder."""
+    out = (target or run_folder(spark, "metrics")) if write else None
     return run_metrics(spark, read_table(spark, data_dir, CANDLE_HISTORY), out, write)
 
 
@@ -62,9 +64,10 @@ def write_partitioned_history(spark: SparkSession, history: DataFrame, path: str
     return read_partitioned(spark, path, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS)
 
 
-def write_partitioned_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_partitioned_history_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the candle history to the table in ``target``, by default a fresh folder."""
     return write_partitioned_history(spark, read_table(spark, data_dir, CANDLE_HISTORY),
-                                     run_folder(spark, "historical_data"))
+                                     target or run_folder(spark, "historical_data"))
 
 
 def merge_topic_into_history(spark: SparkSession, history: DataFrame, records: DataFrame, as_of: Column,
@@ -84,8 +87,15 @@ def merge_topic_into_history(spark: SparkSession, history: DataFrame, records: D
     return read_committed(spark, path, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS)
 
 
-def merge_topic_into_history_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def merge_topic_into_history_job(spark: SparkSession, data_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Merge the topic's candles into the table in ``target``.
+
+    A target without a committed version, such as the fresh folder that is the
+    default, starts from the candle history.
+    """
     as_col = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    return merge_topic_into_history(spark, read_table(spark, data_dir, CANDLE_HISTORY),
-                                    read_table(spark, data_dir, TOPIC_LOG), as_col,
-                                    run_folder(spark, "historical_data_merged"))
+    root = target or run_folder(spark, "historical_data_merged")
+    history = read_table(spark, data_dir, CANDLE_HISTORY)
+    if next_version(spark, root) > 1:
+        history = read_committed(spark, root, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS)
+    return merge_topic_into_history(spark, history, read_table(spark, data_dir, TOPIC_LOG), as_col, root)

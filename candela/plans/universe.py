@@ -9,7 +9,7 @@ from candela.operators import universe as U
 from candela.operators.history import dedupe_history
 from candela.operators.reconcile import reconcile_candles
 from candela.session import materialize, run_folder
-from candela.sinks.tables import write_messages
+from candela.sinks.tables import write_messages, write_rows
 from candela.sources import landed as L
 from candela.sources.tables import (CANDLE_HISTORY, CANDLE_RESPONSES, CATALOG_RESPONSES, LOOKUP_RESPONSES,
                                     read_table)
@@ -97,17 +97,22 @@ def _latest_candle_fetch(spark: SparkSession, data_dir: str) -> Column:
 
 
 def backfill_candles(spark: SparkSession, data_dir: str, out_path: str, as_of: Column | None = None,
-                     kafka_servers: str | None = None) -> tuple[DataFrame, DataFrame, int]:
+                     kafka_servers: str | None = None, plan: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Publish the candles of landed backfill responses as keyed messages.
 
-    Returns the messages, candle counts per pair and range, and the total sent.
+    With ``plan`` only responses to its requests are published. Returns the
+    messages, candle counts per pair and range, and the total sent; the counts
+    are also written beside the messages, to ``<out_path>_counts``.
     """
     as_of = _latest_candle_fetch(spark, data_dir) if as_of is None else as_of
-    payloads = L.candle_payloads(read_table(spark, data_dir, CANDLE_RESPONSES))
+    responses = read_table(spark, data_dir, CANDLE_RESPONSES)
+    if plan is not None:
+        responses = U.planned_responses(responses, plan)
+    payloads = L.candle_payloads(responses)
     msgs = materialize(U.candle_messages(payloads, as_of), "candle-messages")
     sent = write_messages(msgs, out_path, U.HISTORY_TOPIC, kafka_servers)
-    counts = L.backfill_counts(read_table(spark, data_dir, CANDLE_RESPONSES))
-    return msgs, counts, sent
+    write_rows(L.backfill_counts(responses), f"{out_path}_counts", mode="append")
+    return msgs, spark.read.parquet(f"{out_path}_counts"), sent
 
 
 def backfill_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +120,18 @@ def backfill_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return msgs
 
 
+def backfill_ranked_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle messages of the ranked pairs alone.
+
+    The plan is that of the newest landed range: the pairs ranked on the day it
+    ends, in whole weeks back from there. Responses to other requests stay out.
+    """
+    newest = read_table(spark, data_dir, CANDLE_RESPONSES).agg(F.max("range_end")).scalar()
+    msgs, _, _ = backfill_candles(spark, data_dir, run_folder(spark, "ranked-historical"),
+                                  plan=backfill_plan_job(spark, data_dir, as_of=newest, days=364))
+    return msgs
+
+
 def candle_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.candle_rows(read_table(spark, data_dir, CANDLE_RESPONSES))
 
@@ -124,6 +141,7 @@ def backfill_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = L.candle_rows(read_table(spark, data_dir, CANDLE_RESPONSES))
-    series = dedupe_history(read_table(spark, data_dir, CANDLE_HISTORY))
-    return reconcile_candles(landed, series)
+    """Landed candles that the history lacks or holds with another close; only landed hours are deduplicated."""
+    landed = materialize(L.candle_rows(read_table(spark, data_dir, CANDLE_RESPONSES)), "landed-candles")
+    history = read_table(spark, data_dir, CANDLE_HISTORY).join(landed, ["id", "timestamp"], "left_semi")
+    return reconcile_candles(landed, dedupe_history(history))

@@ -9,6 +9,7 @@ sorted by pair and hour, so date and id filters skip by row-group statistics.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -60,10 +61,12 @@ def write_messages(messages: DataFrame, path: str, topic: str | None = None,
     With ``kafka_servers`` the rows go to the Kafka topic (``key`` and
     ``value`` as UTF-8, acknowledged by all replicas, gzip-compressed);
     otherwise to a Parquet folder with the same ``topic, key, value`` columns.
+    An empty key is sent as no key, so the broker spreads such messages.
     """
     cols = messages.select(
         (F.lit(topic) if topic else F.col("topic")).alias("topic"),
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        F.when(F.length("key") > 0, F.col("key").cast("binary")).alias("key"),
+        F.col("value").cast("binary").alias("value"))
     obs = Observation()
     counted = cols.observe(obs, F.count(F.lit(1)).alias("rows"))
     if kafka_servers:
@@ -82,8 +85,9 @@ def ensure_tables(spark: SparkSession, database: str, tables: dict[str, tuple[st
     """Create the database and each ``name -> (schema DDL, location)`` table if absent.
 
     Tables are Parquet, partitioned by day; if the catalog refuses the layout,
-    the table is created without it. Existing tables are left as they are.
-    Returns the qualified names.
+    the table is created without it. Existing tables are left as they are, but
+    one that keeps its rows elsewhere raises an error: loads would write to a
+    folder that the table doesn't show. Returns the qualified names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
@@ -92,12 +96,31 @@ def ensure_tables(spark: SparkSession, database: str, tables: dict[str, tuple[st
         base = f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet"
         try:
             spark.sql(f"{base} PARTITIONED BY ({partition_by}) LOCATION '{location}'")
-        except Exception:
+        except AnalysisException:
             spark.sql(f"{base} LOCATION '{location}'")
+        found = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+                 .filter("col_name = 'Location'").select("data_type").first()[0])
+        if _folder(found) != _folder(location):
+            raise ValueError(f"{database}.{name} is kept in {found}, not in {location}")
         names.append(f"{database}.{name}")
     return names
 
 
+def _folder(location: str) -> str:
+    """A location without the parts in which a catalog's spelling of it may differ."""
+    return re.sub("^file:/*", "/", location).rstrip("/")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def replace_table(df: DataFrame, root: str, version: int) -> DataFrame:
     """Replace a day-partitioned table as one commit.
 
@@ -112,20 +135,17 @@ def replace_table(df: DataFrame, root: str, version: int) -> DataFrame:
     data = f"{root}/data/v={version}-{uuid.uuid4().hex[:8]}"
     write_partitioned(df, data, mode="errorifexists")
     (spark.createDataFrame([(version, data)], "version bigint, path string")
-     .write.mode("errorifexists").parquet(f"{root}/_commits/version={version}"))
+     .write.mode("append").parquet(f"{root}/_commits/version={version}"))
     return df
 
 
 def read_committed(spark: SparkSession, root: str, schema: str, columns: list[str]) -> DataFrame:
     """The newest committed version of a table written by :func:`replace_table`."""
-    newest = (spark.read.parquet(f"{root}/_commits").orderBy(F.col("version").desc()).select("path").first())
+    newest = spark.read.parquet(f"{root}/_commits").orderBy(F.desc("version"), F.desc("path")).select("path").first()
     return read_partitioned(spark, newest[0], schema, columns)
 
 
 def next_version(spark: SparkSession, root: str) -> int:
     """One more than the newest committed version, or 1 for a new table."""
-    try:
-        current = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        current = None
-    return 1 if current is None else current + 1
+    commits = read_if_written(spark, f"{root}/_commits")
+    return 1 if commits is None else commits.agg(F.max("version")).first()[0] + 1

@@ -23,6 +23,8 @@ from candela.operators.universe import HISTORY_TOPIC, MARKET_TOPIC
 from candela.sinks.tables import ensure_tables, read_partitioned
 from candela.sources.tables import SCHEMAS, CANDLE_HISTORY, MARKET_SNAPSHOTS
 
+#: Tasks that share the rows of one day in a micro-batch, each writing one file.
+FILES_PER_DAY = 4
 REJECTS_SCHEMA = "topic STRING, kafka_partition BIGINT, kafka_offset BIGINT, payload STRING, reason STRING"
 
 
@@ -53,14 +55,17 @@ def start_topic_load(records: DataFrame, load: TopicLoad, out_dir: str, checkpoi
     """Start the table and rejects queries of one topic.
 
     ``transform`` is a caller's ``DataFrame -> DataFrame`` step applied to the
-    accepted rows before they are written (a map-and-filter hook); it must keep
-    the table's columns.
+    accepted rows before they are written (a map-and-filter hook). What it
+    returns is brought into the table's layout: columns that the table lacks are
+    dropped and missing ones are null. Rows are brought together by day first, so
+    a micro-batch that spans a year writes a few files per day.
     """
     as_of = F.current_date() if as_of is None else as_of
     normalized = load.normalize(records.filter(F.col("topic") == load.topic), as_of)
     rows = MS.accepted(normalized, load.columns)
     if transform is not None:
-        rows = rows.transform(transform).select(*load.columns)
+        rows = MS.conform_schema(rows.transform(transform), load.schema)
+    rows = rows.repartition("partition_date", F.pmod(F.hash("id", *load.columns[1:3]), F.lit(FILES_PER_DAY)))
     label = name or load.table
     table_q = _trigger(rows.writeStream.format("parquet")
                        .partitionBy("partition_date")
@@ -111,6 +116,9 @@ def route_topics(spark: SparkSession, records: Callable[[], DataFrame], out_dir:
     for load in (SNAPSHOT_LOAD, CANDLE_LOAD):
         queries += start_topic_load(records(), load, out_dir, f"{out_dir}/_checkpoints", as_of)
     await_all(queries)
+    if database:
+        for load in (SNAPSHOT_LOAD, CANDLE_LOAD):
+            spark.catalog.refreshTable(f"{database}.{load.table}")
     counts = []
     for load in (SNAPSHOT_LOAD, CANDLE_LOAD):
         counts.append((load.table, load.topic, read_loaded(spark, out_dir, load).count(),

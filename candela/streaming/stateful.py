@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import messages as MS
-from candela.operators import metrics as M
 from candela.operators.universe import HISTORY_TOPIC
+from candela.session import materialize
+from candela.sinks.tables import read_if_written
 from candela.streaming.ingest import await_all
 
 BATCH = "_batch"
@@ -44,10 +44,8 @@ def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def _newest_base(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{path}/bases").agg(F.max(BASE)).first()[0]
-    except AnalysisException:
-        return None
+    bases = read_if_written(spark, f"{path}/bases")
+    return None if bases is None else bases.agg(F.max(BASE)).first()[0]
 
 
 def read_upserted(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
@@ -83,10 +81,11 @@ def compact_upserted(spark: SparkSession, path: str, keys: list[str], columns: l
 
 
 def start_upsert_view(spark: SparkSession, aggregated: DataFrame, path: str, checkpoint: str,
-                      trigger: dict | None = None, name: str | None = None):
+                      trigger: dict | None = None, name: str | None = None,
+                      write: Callable[[DataFrame, int], None] | None = None):
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(upsert_batches(path))
+              .foreachBatch(write or upsert_batches(path))
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     if name:
@@ -150,16 +149,44 @@ def stream_latest_close(spark: SparkSession, records: DataFrame, out_dir: str, a
                     ["id", "timestamp", "close", "ingestion_timestamp"], "latest_close")
 
 
+def index_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer that keeps three upserted tables: candles, each
+    pair's first candle, and the price index.
+
+    A batch writes the index of its own candles. Only for pairs whose first
+    candle it moved or changed are the earlier candles read and indexed again.
+    """
+    candle, first_columns = ["id", "timestamp", "close"], ["id", "timestamp", "base"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        upsert_batches(f"{path}/candles")(batch, batch_id)
+        changed = spark.read.schema(batch.schema).parquet(f"{path}/candles/batches/{BATCH}={batch_id}")
+        first = (changed.groupBy("id").agg(F.min(F.struct("timestamp", "close")).alias("_f"))
+                 .select("id", "_f.timestamp", F.col("_f.close").alias("base")))
+        if read_if_written(spark, f"{path}/firsts/batches") is not None:
+            known = read_upserted(spark, f"{path}/firsts", ["id"], first_columns).select("id", F.col("timestamp").alias("_known"))
+            first = (first.join(known, "id", "left")
+                     .filter(F.col("_known").isNull() | (F.col("timestamp") <= F.col("_known"))).drop("_known"))
+        moved = materialize(first, "moved-firsts")
+        upsert_batches(f"{path}/firsts")(moved, batch_id)
+        again = read_upserted(spark, f"{path}/candles", ["id", "timestamp"], candle).join(moved, "id", "left_semi")
+        bases = read_upserted(spark, f"{path}/firsts", ["id"], first_columns).select("id", "base")
+        rows = changed.join(moved, "id", "left_anti").select(*candle).unionByName(again).join(bases, "id")
+        index = F.try_divide(F.col("close"), F.col("base")) * F.lit(100.0)
+        upsert_batches(f"{path}/index")(rows.select(*candle, index.alias("price_index")), batch_id)
+    return write
+
+
 def stream_price_index(spark: SparkSession, records: DataFrame, out_dir: str, as_of: Column) -> DataFrame:
-    """Price index over the upserted latest copy of every candle.
+    """Price index of the latest copy of every candle, kept current batch by batch.
 
-    The index is derived from the current candle table whenever it is read, so
-    a late candle older than a pair's first one becomes its new base.
+    A late candle older than a pair's first one becomes its new base.
     """
-    candles = run_view(spark, latest_copies(records, as_of), out_dir, ["id", "timestamp"],
-                       ["id", "timestamp", "close"], "latest_candles")
-    return (M.price_index(candles.withColumn("partition_date", F.lit(None).cast("date")))
-            .select("id", "timestamp", "close", "price_index"))
+    path = f"{out_dir}/price_index"
+    await_all([start_upsert_view(spark, latest_copies(records, as_of), path, f"{out_dir}/_checkpoints/price_index",
+                                 name="price_index", write=index_batches(path))])
+    return read_upserted(spark, f"{path}/index", ["id", "timestamp"], ["id", "timestamp", "close", "price_index"])
 
 
 def stream_message_counts(spark: SparkSession, records: DataFrame, out_dir: str, as_of: Column) -> DataFrame:

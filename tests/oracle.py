@@ -54,7 +54,7 @@ def _same(a, b, tol):
             return math.isnan(a) and math.isnan(b)
         if math.isinf(a) or math.isinf(b):
             return a == b
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+        return abs(a - b) <= max(1e-12, tol * max(abs(a), abs(b)))
     return a == b
 
 

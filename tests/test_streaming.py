@@ -112,8 +112,12 @@ def test_load_batches_are_bounded(spark, folder, records):
 def test_route_registers_tables(spark, folder):
     out = run_folder(spark, "test-route-tables")
     I.route_topics(spark, lambda: stream(spark, folder), out, as_of(), database="route_check")
-    assert spark.catalog.tableExists("route_check.historical_data")
-    assert spark.catalog.tableExists("route_check.market_data")
+    same_multiset(spark.table("route_check.historical_data").select(*MS.CANDLE_TABLE_COLUMNS),
+                  I.read_loaded(spark, out, I.CANDLE_LOAD))
+    same_multiset(spark.table("route_check.market_data").select(*MS.SNAPSHOT_TABLE_COLUMNS),
+                  I.read_loaded(spark, out, I.SNAPSHOT_LOAD))
+    with pytest.raises(ValueError, match="is kept in"):
+        I.route_topics(spark, lambda: stream(spark, folder), run_folder(spark, "elsewhere"), as_of(), database="route_check")
 
 
 def test_compaction_keeps_the_table(spark, folder):
@@ -147,6 +151,20 @@ def test_stream_price_index_equals_batch(spark, folder, records):
     same_multiset(got, want)
 
 
+def test_late_first_candle_rebases_the_index(spark):
+    """Made-up messages in two batches: the second brings an older candle of A, a correction of B and a new pair."""
+    batches = [[("A", 200, 50.0), ("A", 300, 100.0), ("B", 100, 10.0), ("B", 200, 20.0)],
+               [("A", 100, 25.0), ("B", 200, 30.0), ("C", 100, 0.0), ("B", 300, None)]]
+    write = ST.index_batches(path := run_folder(spark, "test-rebase"))
+    schema = "id string, timestamp long, close double"
+    for number in (0, 1, 1):  # the last batch runs again, as after a lost driver
+        write(spark.createDataFrame(batches[number], schema), number)
+    got = ST.read_upserted(spark, f"{path}/index", ["id", "timestamp"], ["id", "timestamp", "close", "price_index"])
+    assert {tuple(r) for r in got.collect()} == {
+        ("A", 100, 25.0, 100.0), ("A", 200, 50.0, 200.0), ("A", 300, 100.0, 400.0),
+        ("B", 100, 10.0, 100.0), ("B", 200, 30.0, 300.0), ("B", 300, None, None), ("C", 100, 0.0, None)}
+
+
 def test_rejects_and_counts_agree(spark, folder, records):
     rejects = MS.quarantine_rejects(records, as_of())
     counts = MS.ingestion_counts(records, as_of())

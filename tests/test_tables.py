@@ -9,7 +9,8 @@ from candela.operators import history as H
 from candela.operators import metrics as M
 from candela.plans import maintenance as MT
 from candela.session import run_folder
-from candela.sources.tables import CANDLE_HISTORY, TOPIC_LOG, read_table
+from candela.sources.tables import CANDLE_HISTORY, SCHEMAS, TOPIC_LOG, read_table
+from candela.streaming.jobs import ingest_candle_topic_job
 from tests.conftest import data_root
 
 
@@ -49,6 +50,28 @@ def test_merge_is_idempotent(spark, folder):
     assert keys.join(first, ["id", "timestamp"], "left_anti").count() == 0
 
 
+def test_merge_keeps_the_newest_copy(spark):
+    """Made-up candle that history and topic both hold: the copy ingested last wins, whichever side it is on."""
+    history = spark.sql("""SELECT id, timestamp'2024-01-01 00:00:00' AS timestamp, close, ingested AS ingestion_timestamp,
+                                  date'2024-01-01' AS partition_date
+                           FROM VALUES ('A-B', 1.0D, timestamp'2024-01-02 00:00:00'),
+                                       ('C-D', 2.0D, timestamp'2024-01-04 00:00:00') AS t(id, close, ingested)""")
+    value = '{"id":"%s","timestamp":1704067200,"close":9,"ingestion_timestamp":"2024-01-03T00:00:00"}'
+    records = spark.createDataFrame([("market-data-historical", 0, i, None, None, bytearray((value % name).encode()))
+                                     for i, name in enumerate(["A-B", "C-D"])], SCHEMAS[TOPIC_LOG])
+    merged = MT.merge_topic_into_history(spark, history, records, F.current_date(), run_folder(spark, "test-newest"))
+    assert {r.id: r.close for r in merged.collect()} == {"A-B": 9.0, "C-D": 2.0}
+
+
+def test_jobs_keep_their_target(spark, folder):
+    target = run_folder(spark, "test-target")
+    first = MT.merge_topic_into_history_job(spark, folder, "2026-07-01", f"{target}/merged").count()
+    os.makedirs(f"{target}/merged/_commits/version=2/_temporary".removeprefix("file:"))  # left by an interrupted commit
+    assert MT.merge_topic_into_history_job(spark, folder, "2026-07-01", f"{target}/merged").count() == first
+    loaded = ingest_candle_topic_job(spark, folder, "2026-07-01", f"{target}/candles").count()
+    assert ingest_candle_topic_job(spark, folder, "2026-07-01", f"{target}/candles").count() == loaded
+
+
 def test_run_metrics_counts(spark, folder):
     history = read_table(spark, folder, CANDLE_HISTORY)
     out = run_folder(spark, "test-metrics")
