@@ -1,53 +1,61 @@
 """Pairwise correlation matrix of returns.
 
-Correlating every two pairs over the hours both traded needs, per pair of
-ids, the count and the sums of ``a``, ``b``, ``a^2``, ``b^2`` and ``a*b`` over
-shared hours. Those sums are Gram-matrix products of a (hours x ids) matrix
-with missing entries masked. The hours are cut into time chunks and the ids
-into hashed blocks; each chunk's products for a pair of blocks are computed
-with numpy inside one Arrow-batched task and emitted as one row per
-co-occurring pair of ids, and the chunk sums are then added up by an ordinary
-grouped aggregation. No per-hour pair rows are ever produced.
+Every two pairs are correlated over the hours both traded. The hours are cut
+into time chunks and the ids into hashed blocks; each chunk of two blocks is one
+Arrow-batched task, which emits per co-occurring pair of ids the count, means
+and centred sums of their shared hours. No per-hour pair rows are ever produced.
+The chunks of a pair are then merged around its overall means. Since everything
+is centred on shared hours alone, one extreme return elsewhere in a pair's
+history costs no precision.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.operators import series as S
 from candela.operators.metrics import HOURLY_RETURNS_SQL
 
-_SUMS = ["n", "sa", "sb", "saa", "sbb", "sab"]
-GRAM_SCHEMA = ("id_a string, id_b string, n bigint, sa double, sb double, saa double, sbb double, sab double")
-
-
-def _gram_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pair sums for one time chunk and one pair of id blocks."""
-    wide = pdf.pivot_table(index="timestamp", columns="id", values="r", aggfunc="first")
-    ids = sorted(wide.columns)
-    x = wide[ids].to_numpy(dtype=float)
-    m = ~np.isnan(x)
-    x0 = np.where(m, x, 0.0)
-    mf = m.astype(float)
-    n = mf.T @ mf
-    sa = x0.T @ mf
-    saa = (x0 * x0).T @ mf
-    sab = x0.T @ x0
-    ia, ib = np.triu_indices(len(ids), k=1)
-    names = np.array(ids, dtype=object)
-    blocks = pdf.drop_duplicates("id").set_index("id")["_block"]
-    if pdf["_bi"].iat[0] != pdf["_bj"].iat[0]:
-        # Only pairs that straddle the two blocks belong to this group.
-        cross = blocks.loc[names[ia]].to_numpy() != blocks.loc[names[ib]].to_numpy()
-        ia, ib = ia[cross], ib[cross]
-    keep = n[ia, ib] > 0
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame({
-        "id_a": names[ia], "id_b": names[ib], "n": n[ia, ib].astype("int64"),
-        "sa": sa[ia, ib], "sb": sa[ib, ia], "saa": saa[ia, ib], "sbb": saa[ib, ia], "sab": sab[ia, ib]})
+MOMENTS = "n bigint, ma double, mb double, saa double, sbb double, sab double"
+
+
+def _shared_moments(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Count, means and centred sums of every two ids, for one time chunk and one pair of id blocks.
+
+    Values are taken relative to the first shared one, so a constant side has a
+    centred sum of exactly zero.
+    """
+    wide = pdf.pivot_table(index="timestamp", columns="id", values="r", aggfunc="first").sort_index(axis=1)
+    ids, x = wide.columns.to_numpy(dtype=object), wide.to_numpy(dtype=float)
+    present = ~np.isnan(x)
+    block = pdf.drop_duplicates("id").set_index("id")["_block"].loc[ids].to_numpy()
+    across = pdf["_bi"].iat[0] != pdf["_bj"].iat[0]
+    found = [pd.DataFrame({"id_a": [], "id_b": [], "n": [], "ma": [], "mb": [], "saa": [], "sbb": [], "sab": []})]
+    for i in range(len(ids) - 1):
+        other = np.arange(i + 1, len(ids))
+        if across:  # only pairs that straddle the two blocks belong to this group
+            other = other[block[other] != block[i]]
+        other = other[(present[:, [i]] & present[:, other]).any(axis=0)]
+        if not len(other):
+            continue
+        shared = present[:, [i]] & present[:, other]
+        n, first = shared.sum(axis=0), shared.argmax(axis=0)
+        a = np.where(shared, x[:, [i]] - x[first, i], 0.0)
+        b = np.where(shared, x[:, other] - x[first, other], 0.0)
+        mean_a, mean_b = a.sum(axis=0) / n, b.sum(axis=0) / n
+        a, b = np.where(shared, a - mean_a, 0.0), np.where(shared, b - mean_b, 0.0)
+        found.append(pd.DataFrame({
+            "id_a": ids[i], "id_b": ids[other], "n": n, "ma": x[first, i] + mean_a, "mb": x[first, other] + mean_b,
+            "saa": (a * a).sum(axis=0), "sbb": (b * b).sum(axis=0), "sab": (a * b).sum(axis=0)}))
+    return pd.concat(found[1:] or found, ignore_index=True)
+
+
+def _total(of) -> Column:
+    """Sum of an expression over a pair's chunks."""
+    return F.aggregate("_chunks", F.lit(0.0), lambda total, c: total + of(c))
 
 
 def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECONDS,
@@ -60,16 +68,13 @@ def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECON
 
     Ids are hashed into blocks of about ``ids_per_block``; each row is sent to
     the groups of its block paired with every block, so a group holds one time
-    chunk of at most two blocks of ids and its Gram matrix stays small however
-    many pairs are traded. ``n_ids`` (the number of distinct ids, counted
-    from the returns when not given) sets the number of blocks.
+    chunk of at most two blocks of ids and stays small however many pairs are
+    traded. ``n_ids`` (the number of distinct ids, counted from the returns when
+    not given) sets the number of blocks.
     """
     r = (returns.filter(F.col("simple_return").isNotNull())
          .select("id", "timestamp", F.col("simple_return").alias("r")))
-    # Centred returns keep small movements around a large level from drowning in the sums.
-    level = r.groupBy("id").agg(F.avg("r").alias("_level"))
-    r = (r.join(level, "id").select("id", "timestamp", (F.col("r") - F.col("_level")).alias("r"))
-         .withColumn("_chunk", S.bucket_of(F.col("timestamp"), chunk_seconds)))
+    r = r.withColumn("_chunk", S.bucket_of(F.col("timestamp"), chunk_seconds))
     if n_ids is None:
         n_ids = r.select("id").distinct().count()
     blocks = max(1, -(-n_ids // ids_per_block))
@@ -78,18 +83,23 @@ def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECON
     spread = (r.withColumn("_block", block).withColumn("_other", other)
               .withColumn("_bi", F.least("_block", "_other")).withColumn("_bj", F.greatest("_block", "_other"))
               .drop("_other"))
-    gram = spread.groupBy("_chunk", "_bi", "_bj").applyInPandas(_gram_block, GRAM_SCHEMA)
-    tot = gram.groupBy("id_a", "id_b").agg(*[F.sum(c).alias(c) for c in _SUMS])
-    n = F.col("n").cast("double")
-    va = n * F.col("saa") - F.col("sa") * F.col("sa")
-    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
-    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
-    # Variances that vanish up to rounding mean a constant side.
-    flat_a = va <= F.lit(1e-12) * n * F.col("saa")
-    flat_b = vb <= F.lit(1e-12) * n * F.col("sbb")
-    corr = F.when((F.col("n") >= 2) & ~flat_a & ~flat_b,
-                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
-    return tot.select("id_a", "id_b", F.col("n").alias("observations"), corr.alias("correlation"))
+    moments = spread.groupBy("_chunk", "_bi", "_bj").applyInPandas(_shared_moments, f"id_a string, id_b string, {MOMENTS}")
+    merged = (moments.groupBy("id_a", "id_b")
+              .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("n", "ma", "mb", "saa", "sbb", "sab"))).alias("_chunks"))
+              .withColumn("_a", F.col("_chunks")[0]["ma"]).withColumn("_b", F.col("_chunks")[0]["mb"])
+              .withColumn("_da", _total(lambda c: c["n"] * (c["ma"] - F.col("_a"))) / F.col("n"))
+              .withColumn("_db", _total(lambda c: c["n"] * (c["mb"] - F.col("_b"))) / F.col("n")))
+
+    def off(c: Column, side: str) -> Column:
+        """How far a chunk's mean lies from the pair's overall mean."""
+        return c[f"m{side}"] - F.col(f"_{side}") - F.col(f"_d{side}")
+
+    sums = merged.select(
+        "id_a", "id_b", "n", *[_total(lambda c, x=x, y=y: c[f"s{x}{y}"] + c["n"] * off(c, x) * off(c, y)).alias(f"s{x}{y}")
+                               for x, y in ("aa", "bb", "ab")])
+    corr = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0), F.greatest(F.lit(-1.0), F.least(
+        F.lit(1.0), F.try_divide(F.col("sab"), F.sqrt("saa") * F.sqrt("sbb")))))
+    return sums.select("id_a", "id_b", F.col("n").alias("observations"), corr.alias("correlation"))
 
 
 RETURN_CORRELATIONS_SQL = f"""
