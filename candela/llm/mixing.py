@@ -33,7 +33,7 @@ def water_level(sources: DataFrame, max_epochs: float) -> float:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 7,
-        block_docs: int = 100_000) -> DataFrame:
+        block_docs: int = 10_000) -> DataFrame:
     """How many words of each document a weighted mix takes: ``doc_id, source, size, source_size, target, taken``.
 
     ``size`` counts the words of the text (0 if missing). Sources in code point
