@@ -138,10 +138,10 @@ def identify(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
     """Predict the language of every text: ``doc_id, lang_pred, score``.
 
     ``score`` is the winner's share of the corrected counts of all languages.
-    Texts that are null or hold no letter, and texts none of whose n-grams is
-    known, are ``und`` with score 0, as is everything when no model could be
-    fitted. Equal counts go to the language that sorts first. Each input row
-    gives one output row, repeated ones included.
+    Texts that are null or hold no letter are ``und`` with score 0, as is
+    everything when no model could be fitted. Equal counts go to the language
+    that sorts first; where no n-gram is known they are all 0, and so is the
+    score. Each input row gives one output row, repeated ones included.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select("doc_id", F.when(lettered, F.col("text")).alias("text"))
@@ -157,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
                 batch = whole.slice(at, 256)
                 hits = filters.hits(*gram_codes(batch.column("text")))
                 total, best = hits.sum(axis=1), hits.argmax(axis=1)
-                known = (total > 0) & ~np.asarray(batch.column("text").is_null())
+                known = ~np.asarray(batch.column("text").is_null())
                 top = hits[np.arange(len(best)), best]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),

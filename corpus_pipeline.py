@@ -9,11 +9,11 @@ one stage's work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.exact import exact_duplicates
-from candela.llm.languages import UNDETERMINED, identify, train
+from candela.llm.languages import identify, train
 from candela.llm.mixing import mix
 from candela.llm.packing import pack_digest
 from candela.llm.simhash import near_duplicates
@@ -21,41 +21,53 @@ from candela.llm.tables import read_corpus, small_side
 from candela.session import materialize
 
 
-def without(docs: DataFrame, gone: DataFrame, label: str) -> DataFrame:
-    """The documents whose ``doc_id`` isn't in ``gone``; rows without an id always stay."""
-    return docs.join(small_side(materialize(gone.select("doc_id"), label)), "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, found: DataFrame, gone: Column, label: str) -> DataFrame:
+    """The documents but those for which ``gone`` holds in ``found``, an operator's row per document.
+
+    Where several rows share a ``doc_id``, they go only if all of them are to
+    go; rows without an id always stay.
+    """
+    ids = found.groupBy("doc_id").agg(F.bool_and(gone).alias("gone")).where("gone").select("doc_id")
+    return docs.join(small_side(materialize(ids, label)), "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: missing texts, texts without letters or without any learned n-gram."""
-    return without(docs, identify(docs, train(docs)).where(F.col("lang_pred") == UNDETERMINED), "unknown-language")
+    return without(docs, identify(docs, train(docs)), F.col("score") == 0, "unknown-language")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the newest document of each group with identical text, and one of rows that repeat both id and text."""
-    kept = without(docs, exact_duplicates(docs, keep="largest").where("not kept"), "exact-copies")
+    copies = materialize(exact_duplicates(docs, keep="largest").where("not kept")
+                         .select(F.col("doc_id").alias("copy_id"), "text_sha256").distinct(), "exact-copies")
+    text_hash = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    kept = docs.join(small_side(copies), docs["doc_id"].eqNullSafe(copies["copy_id"]) & (text_hash == copies["text_sha256"]),
+                     "left_anti")
     repeated = small_side(materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"),
                                       "repeated-ids"))
-    return without(kept, repeated, "repeated-ids").unionByName(
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
         kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the oldest document of each group of near-duplicates."""
     found = near_duplicates(docs, shingle=4, distance=4)
-    return without(docs, found.where(F.col("doc_id") != F.col("component_id")), "near-copies")
+    return without(docs, found, F.col("doc_id") != F.col("component_id"), "near-copies")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights.
 
     A document comes as many times as the mix takes it; the one that a source's
-    last fraction ends in is rounded to a whole copy or none.
+    last fraction ends in is rounded to a whole copy or none. Rows of a source
+    that share a ``doc_id``, or have none, all come equally often.
     """
-    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    copies = materialize(mix(docs).select("doc_id", times.alias("times")).where("times > 0")
-                         .select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("copy")), "copies")
-    return docs.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id")).select("d.*")
+    times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0)
+    copies = materialize(mix(docs).groupBy("doc_id", "source").agg(F.round(F.avg(times)).cast("int").alias("times"))
+                         .where("times > 0")
+                         .select("doc_id", "source", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("copy")), "copies")
+    return docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
+                                & F.col("d.source").eqNullSafe(F.col("c.source"))).select("d.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
