@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from candela.llm.tables import read_corpus, small_side, texts
+from candela.llm.tables import read_corpus, texts
 from candela.session import materialize
 
 SPACE = b" \t\n\v\f\r"
@@ -86,54 +86,71 @@ def repeat_filter(docs: DataFrame, min_chars: int, max_bits: int) -> tuple[np.nd
     return np.frombuffer(b"".join(slices.get(i, bytes(bits // 8 // SLICES)) for i in range(SLICES)), np.uint8), bits
 
 
+def without_lines(text: str, doc_id: int, shared: dict[bytes, int | None], min_chars: int) -> tuple[int, int, str]:
+    """Lines of the text, how many of them go, and the rest; a shared line's first occurrence stays in the document named for it."""
+    drop: set[int] = set()
+    for key, numbers in line_keys(text, min_chars).items() if shared else ():
+        if key in shared:
+            drop.update(numbers[1:] if shared[key] == doc_id else numbers)
+    if not drop:
+        return text.count("\n") + 1, 0, text
+    parts = text.split("\n")
+    return len(parts), len(drop), "\n".join([part for i, part in enumerate(parts) if i not in drop])
+
+
 def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 1, keep_first: bool = False,
-                      max_bits: int = 1 << 28) -> DataFrame:
+                      max_bits: int = 1 << 28, sent_bytes: int = 32 << 20) -> DataFrame:
     """Documents without the lines that at least ``min_docs`` of them share: ``doc_id, n_lines, n_dropped, text``.
 
     Lines are compared without outer white space and with A-Z lower-cased; keys
     shorter than ``min_chars`` characters always stay. All lines of a shared key
     go, or with ``keep_first`` all but the first one in the document with the
     smallest ``doc_id``. A missing text counts as one empty line. ``doc_id``
-    identifies a document: rows that repeat it count as further documents and
-    lose the same lines, and rows without it are returned whole.
+    identifies a document: rows that repeat it count as further documents, and
+    rows without it don't count and are returned whole.
+
+    Shared lines of up to ``sent_bytes`` in all are sent to every task, so texts
+    are rewritten where they are read. Longer lists are dealt to the documents
+    that hold the lines, which costs a shuffle of the texts.
     """
     rows = texts(docs)
     packed, bits = repeat_filter(rows, min_chars, max_bits)
-    sent = docs.sparkSession.sparkContext.broadcast(packed)
+    context = docs.sparkSession.sparkContext
+    sent = context.broadcast(packed)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [(doc_id, key, numbers) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
-                    for key, numbers in line_keys(text.as_py(), min_chars).items()]
-            here = places(np.array([xxh64_intdigest(k[1]) for k in keys], np.uint64), bits)
+            keys = [(doc_id, key) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
+                    if doc_id is not None for key in line_keys(text.as_py(), min_chars)]
+            here = places(np.array([xxh64_intdigest(key) for _, key in keys], np.uint64), bits)
             seen = np.logical_and.reduce([sent.value[p >> 3] >> (7 - (p & 7)) & 1 for p in here]).astype(bool)
-            doc_ids, texts_, numbers = zip(*(keys[i] for i in np.flatnonzero(seen)), strict=True) if seen.any() else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(texts_, pa.binary()), pa.array(numbers, pa.list_(pa.int32()))],
-                ["doc_id", "key", "lines"])
+            doc_ids, found = zip(*(keys[i] for i in np.flatnonzero(seen)), strict=True) if seen.any() else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(found, pa.binary())], ["doc_id", "key"])
 
-    repeats = materialize(rows.mapInArrow(suspects, "doc_id long, key binary, lines array<int>"), "suspected-repeats")
-    shared = materialize(repeats.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    repeats = materialize(rows.mapInArrow(suspects, "doc_id long, key binary"), "suspected-repeats")
+    first = F.min("doc_id") if keep_first else F.lit(None).cast("long")
+    shared = materialize(repeats.groupBy("key").agg(F.count("*").alias("n"), first.alias("first"))
                          .where(F.col("n") >= min_docs).select("key", "first"), "shared-lines")
-    lines = F.col("lines")
-    if keep_first:
-        lines = F.when(F.col("doc_id") == F.col("first"), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(lines)
-    dropped = materialize(repeats.join(small_side(shared), "key").groupBy("doc_id")
-                          .agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("dropped")), "dropped-lines")
+    size = shared.agg(F.sum(F.length("key") + 100)).first()[0] or 0
+    if size <= sent_bytes:
+        everywhere = context.broadcast({bytes(r["key"]): r["first"] for r in shared.collect()})
+        listed = rows.withColumn("shared", F.lit(None).cast("array<struct<key:binary,first:long>>"))
+    else:
+        everywhere = context.broadcast({})
+        listed = rows.join(materialize(repeats.join(shared, "key").groupBy("doc_id").agg(
+            F.collect_list(F.struct("key", "first")).alias("shared")), "lines-to-drop"), "doc_id", "left")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, gone, kept = [], [], []
-            for text, dropped_here in zip(batch.column("text"), batch.column("dropped").to_pylist(), strict=True):
-                parts, drop = text.as_py().split("\n"), set(dropped_here or ())
-                counts.append(len(parts))
-                gone.append(len(drop))
-                kept.append("\n".join([p for i, p in enumerate(parts) if i not in drop]) if drop else text.as_py())
+            found = []
+            for doc_id, text, own in zip(*(batch.column(c) for c in ("doc_id", "text", "shared")), strict=True):
+                drop = {r["key"]: r["first"] for r in own.as_py()} if own.is_valid else everywhere.value
+                found.append(without_lines(text.as_py(), doc_id.as_py(), drop if doc_id.is_valid else {}, min_chars))
+            counts, gone, kept = zip(*found, strict=True) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()),
                                               pa.array(kept, pa.string())], ["doc_id", "n_lines", "n_dropped", "text"])
 
-    return rows.join(dropped, "doc_id", "left").mapInArrow(
-        rewrite, "doc_id long, n_lines long, n_dropped long, text string")
+    return listed.select("doc_id", "text", "shared").mapInArrow(rewrite, "doc_id long, n_lines long, n_dropped long, text string")
 
 
 SHARED_LINES_SQL = r"""

@@ -105,8 +105,12 @@ def test_shared_lines(docs, empty):
                 "\n".join(x for x, k in zip(texts()[i].split("\n"), own, strict=True) if seen[k] < 2)) for i, own in keys.items()}
     assert by_id(lines.drop_shared_lines(docs), "n_lines", "n_dropped", "text") == want
     assert by_id(lines.drop_shared_lines(docs, max_bits=1 << 13), "n_lines", "n_dropped", "text") == want
-    first = by_id(lines.drop_shared_lines(docs, keep_first=True), "text")
-    assert first[4] == ("Same line\nalpha",) and first[5] == ("beta",) and first[6] == ("",)
+    assert by_id(lines.drop_shared_lines(docs, sent_bytes=0), "n_lines", "n_dropped", "text") == want
+    for sent in (0, 1 << 20):
+        first = by_id(lines.drop_shared_lines(docs, keep_first=True, sent_bytes=sent), "text")
+        assert first[4] == ("Same line\nalpha",) and first[5] == ("beta",) and first[6] == ("",)
+    unnamed = docs.where("doc_id in (4, 5, 6)").withColumn("doc_id", F.when(F.col("doc_id") > 4, F.col("doc_id")))
+    assert by_id(lines.drop_shared_lines(unnamed), "text") == {None: ("Same line\nalpha",), 5: ("beta",), 6: ("alpha",)}
     assert lines.drop_shared_lines(empty).count() == 0
 
 
@@ -266,3 +270,17 @@ def test_pipeline(spark, docs, tmp_path):
     assert corpus_pipeline.run(spark, folder).count() > 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("false"), folder).count() == 0
+
+
+def test_stages_keep_rows_that_share_or_lack_an_id(spark, tmp_path):
+    """A repeated id may stand for different texts, of which only one is a copy; made-up rows."""
+    import corpus_pipeline
+    words = [" ".join(f"{name}{i}" for i in range(40)) for name in ("red", "green", "blue", "grey")]
+    rows = [(1, words[0]), (7, words[1]), (7, words[2]), (9, words[1]), (None, words[3]), (7, words[2])]
+    table = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    left = [(1, words[0]), (7, words[2]), (9, words[1]), (None, words[3])]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, str(tmp_path))
+        if stage is not corpus_pipeline.known_language:
+            assert sorted(map(str, table.select("doc_id", "text").collect())) == sorted(
+                str(r) for r in spark.createDataFrame(left, "doc_id long, text string").collect())
