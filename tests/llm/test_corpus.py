@@ -257,6 +257,34 @@ def test_nearest(spark):
     assert sorted(r.vec_id for r in few.collect()) == [1, 2, 3, 4]
 
 
+def exact_nearest(x, q, k=10):
+    distance = ((x - x[q]) ** 2).sum(axis=1)
+    distance[q] = np.inf
+    return set(np.argsort(distance)[:k].tolist())
+
+
+def test_nearest_of_outlying_queries(spark):
+    """Most vectors point one way; a query that points elsewhere still gets its ten nearest."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(6000, 16)) * 0.01 + np.eye(16)[0]
+    x[::1000] = -np.eye(16)[3:9] * 5
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in neighbours.nearest(df, F.col("vec_id") % 1000 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    assert got == {q: exact_nearest(x, q) for q in range(0, 6000, 1000)}
+
+
+def test_nearest_of_vectors_of_different_length(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(10_000, 64)) * np.exp(0.5 * rng.normal(size=(10_000, 1)))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in neighbours.nearest(df, F.col("vec_id") % 100 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    assert sum(len(got[q] & exact_nearest(x, q)) for q in range(0, 10_000, 100)) >= 0.93 * 1000
+
+
 def test_pipeline(spark, docs, tmp_path):
     import corpus_pipeline
     folder = str(tmp_path)
