@@ -58,14 +58,15 @@ class Encoder:
     matter what stands around it. So texts are cut at spaces, each distinct
     word is encoded once, and the results are put together; this gives the ids
     of encoding the whole text, several times faster. Texts with odd white
-    space, and all texts of other kinds of tokenizers, are encoded whole.
-    Strings that look like special tokens are ordinary text.
+    space or an added token such as ``<|endoftext|>``, and all texts of other kinds
+    of tokenizers, are encoded whole. An added token in a text becomes its own
+    id, as the library does by default.
     """
 
     def __init__(self, content: str, limit: int = 300_000):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         kind = json.loads(content)
+        self.added = [token["content"] for token in kind.get("added_tokens") or ()]
         pre = kind.get("pre_tokenizer") or {}
         self.by_word = (kind["model"].get("type") == "BPE" and kind.get("normalizer") is None
                         and pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
@@ -97,7 +98,7 @@ class Encoder:
 
         All parts but the first lack the space that they begin with.
         """
-        if not self.by_word or UNSAFE.search(text):
+        if not self.by_word or UNSAFE.search(text) or any(token in text for token in self.added):
             return [text], [self.whole(text)]
         words = text.split(" ")
         return words, [self.first[words[0]], *map(self.later.__getitem__, words[1:])]

@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from hashlib import sha256
 
 import duckdb
@@ -24,7 +25,8 @@ from candela.llm.tokenizing import UNSAFE, Encoder, tokenizer_file
 BPE = "byte_bpe_50k.json"
 LONG = " ".join(f"word{i * i % 997}" for i in range(6000))
 ODD_TEXTS = [None, "", " ", "\n\n", "Same line\nalpha", "same LINE \nbeta", "Same line\nalpha", LONG, LONG + " end", "a" * 900,
-             "ab" * 150, "é" * 300, "x  y \n z\t\t", "mail me at made.up@example.com, or a-b@c.example today", "日本 語。\nあ", "12 34"]
+             "ab" * 150, "é" * 300, "x  y \n z\t\t", "mail me at made.up@example.com, or a-b@c.example today", "日本 語。\nあ", "12 34",
+             "ask made.up@example.com <|endoftext|> then<|endoftext|>the next"]
 
 
 @pytest.fixture(scope="module")
@@ -142,16 +144,19 @@ def test_suffix_order():
     assert [(i % 2, raw[i:i + 6]) for i in order] == sorted((i % 2, raw[i:i + 6]) for i in starts)
 
 
+@cache
+def library():
+    return Tokenizer.from_str(tokenizer_file(BPE))
+
+
 def ids_of(text, end):
-    tokenizer = Tokenizer.from_str(tokenizer_file(BPE))
-    tokenizer.encode_special_tokens = True
-    return np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end], "<u4")
+    return np.array([*library().encode(text, add_special_tokens=False).ids, end], "<u4")
 
 
 def test_encoder_equals_whole_encoding():
     encode = Encoder(tokenizer_file(BPE), limit=50)
     for text in [*texts().values(), " a", "a  b", "a \n b", "it's  'll we'll", "naïve² _x_ 5x", "a\n'b' c", "x\r\n y\ty", "<|endoftext|> a"]:
-        assert encode.encode(text) == encode.whole(text), text
+        assert encode.encode(text) == encode.whole(text) == ids_of(text, 0)[:-1].tobytes(), text
     assert encode.encode("a   b") == encode.whole("a   b") and UNSAFE.search("a   b")
 
 
@@ -191,7 +196,7 @@ def test_edited_counts(docs, empty, spark):
     text = LONG[:5000] + " a  b \n c " + LONG[5000:6000]
     for _ in range(60):
         cuts = sorted(rng.choice(len(text), 8, replace=False).tolist())
-        changes = [(a, b, str(rng.choice(["", " ", "new words here", "x", "\n"]))) for a, b in zip(cuts[::2], cuts[1::2], strict=True)]
+        changes = [(a, b, str(rng.choice(["", " ", "new words here", "x", "\n", "<|endoftext|>"]))) for a, b in zip(cuts[::2], cuts[1::2], strict=True)]
         after = text
         for a, b, new in reversed(changes):
             after = after[:a] + new + after[b:]
