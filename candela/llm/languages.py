@@ -79,16 +79,19 @@ def hashes(grams: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 def gram_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of every text of a column, one after another, and where each text's begin.
 
-    Texts are set apart by spaces, so a text of ``n`` bytes has ``n`` n-grams,
-    the last ones padded with spaces. Runs of spaces are kept as they are.
+    One begins at every byte of a text, the last ones padded with spaces, so none
+    reaches into the next text. Those that hold no letter are left out.
     """
     parts = [(value.as_buffer() if value.is_valid else b"") for value in column.cast(pa.large_binary())]
     sizes = np.array([len(p) if isinstance(p, bytes) else p.size for p in parts], np.int64)
     gap = b" " * GRAM
     raw = FOLD[np.frombuffer(gap.join([*parts, b""]) or gap, np.uint8)].astype(np.uint32)
     codes = raw[:-3] | raw[1:-2] << 8 | raw[2:-1] << 16 | raw[3:] << 24
-    starts = np.concatenate([[0], np.cumsum(sizes + GRAM)[:-1]]).astype(np.int64) if len(sizes) else sizes
-    return codes, starts
+    ends = np.cumsum(sizes + GRAM) - GRAM
+    kept = codes != int.from_bytes(gap, "little")
+    between = (ends[:, None] + np.arange(GRAM)).ravel()
+    kept[between[between < len(codes)]] = False
+    return codes[kept], np.concatenate([[0], np.cumsum(kept)])[ends - sizes]
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +138,10 @@ def train(labelled: DataFrame, texts_per_language: int = 1000, grams_per_languag
 
 
 def identify(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
-    """Predict the language of every text: ``doc_id, lang_pred, score``.
+    """Predict the language of every text: ``doc_id, lang_pred, score, known``.
 
-    ``score`` is the winner's share of the corrected counts of all languages.
+    ``score`` is the winner's share of the corrected counts of all languages,
+    ``known`` the share of the text's n-grams that the winner contains.
     Texts that are null or hold no letter are ``und`` with score 0, as is
     everything when no model could be fitted. Equal counts go to the language
     that sorts first; where no n-gram is known they are all 0, and so is the
@@ -146,7 +150,8 @@ def identify(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select("doc_id", F.when(lettered, F.col("text")).alias("text"))
     if model is None:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(0.0).alias("known"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,17 +160,19 @@ def identify(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                hits = filters.hits(*gram_codes(batch.column("text")))
+                grams, starts = gram_codes(batch.column("text"))
+                hits, counts = filters.hits(grams, starts), np.diff(np.append(starts, len(grams)))
                 total, best = hits.sum(axis=1), hits.argmax(axis=1)
                 known = ~np.asarray(batch.column("text").is_null())
                 top = hits[np.arange(len(best)), best]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
-                     pa.array(np.where(known, top / np.where(total > 0, total, 1), 0.0))],
-                    ["doc_id", "lang_pred", "score"])
+                     pa.array(np.where(known, top / np.where(total > 0, total, 1), 0.0)),
+                     pa.array(np.where(known, top / np.maximum(counts, 1), 0.0))],
+                    ["doc_id", "lang_pred", "score", "known"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, known double")
 
 
 def held_out():

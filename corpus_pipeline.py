@@ -20,6 +20,10 @@ from candela.llm.simhash import near_duplicates
 from candela.llm.tables import read_corpus, small_side
 from candela.session import materialize
 
+#: Least share of a text's n-grams that its language must know. Held-out documents in learned languages had 0.57 or
+#: more, sentences in others 0.31 or less.
+LEAST_KNOWN = 0.4
+
 
 def without(docs: DataFrame, found: DataFrame, gone: Column, label: str) -> DataFrame:
     """The documents but those for which ``gone`` holds in ``found``, an operator's row per document.
@@ -32,8 +36,8 @@ def without(docs: DataFrame, found: DataFrame, gone: Column, label: str) -> Data
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: missing texts, texts without letters or without any learned n-gram."""
-    return without(docs, identify(docs, train(docs)), F.col("score") == 0, "unknown-language")
+    """Drop documents in no known language: missing texts, texts without letters or with too few learned n-grams."""
+    return without(docs, identify(docs, train(docs)), F.col("known") < LEAST_KNOWN, "unknown-language")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

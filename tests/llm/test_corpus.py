@@ -12,6 +12,7 @@ from hashlib import sha256
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -232,6 +233,24 @@ def test_languages(spark, sf_small, docs, empty):
     assert languages.train(empty) is None and languages.identify(docs, None).count() == len(ODD_TEXTS)
 
 
+def test_texts_in_no_learned_language_go(spark, sf_small):
+    """Made-up sentences in languages that no document is labelled with; held-out documents stay."""
+    import corpus_pipeline
+    table = spark.read.parquet(f"{sf_small}/documents.parquet").where("text rlike '[a-z]{3}'")
+    other = ["Tämä on suomenkielinen lause jota kukaan ei ole opettanut. " * 8, "Ez egy magyar mondat, amelyet senki sem tanított meg",
+             "Это предложение на русском языке", "日本語の文章です"]
+    asked = table.withColumn("lang", F.when(~languages.held_out(), F.col("lang")))
+    more = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(other)], "doc_id long, text string")
+    kept = corpus_pipeline.known_language(spark, asked.unionByName(more, allowMissingColumns=True), sf_small)
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == table.count()
+
+
+def test_grams_stay_within_their_text():
+    alone, _ = languages.gram_codes(pa.array(["ab"]))
+    both, starts = languages.gram_codes(pa.array(["ab", "", None, "12    34", "ab"]))
+    assert both.tolist() == [*alone, *alone] and len(alone) == 2 and starts.tolist() == [0, 2, 2, 2, 2]
+
+
 def test_bloom_filter_names_languages():
     """Every learned n-gram is found in its languages, few others are."""
     rng = np.random.default_rng(4)
