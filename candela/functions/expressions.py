@@ -6,7 +6,7 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC: the range a
@@ -25,12 +25,12 @@ GRANULARITY_SECONDS = {
 }
 
 # What counts as a number: decimal notation, or the names of the non-finite doubles.
-_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+_NUMBER = r"(?i)^\s*([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity))\s*$"
 _DATE_TIME = r"^\s*\d{4}-\d{2}-\d{2}([T ].*)?$"
 _ZONELESS = r"^\s*\d{4}-\d{2}-\d{2}([T ][\d:.]*)?\s*$"
 
 # Non-numeric JSON number tokens arrive quoted when a parsed field is read as text.
-_SPECIAL_NUMBERS = ['"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"']
+_QUOTED_NUMBER = r'^"(NaN|[+-]?Infinity)"$'
 
 
 def col_(c: Column | str) -> Column:
@@ -45,8 +45,28 @@ def strict_json(text: Column | str, kind: str) -> Column:
     Invalid UTF-8 is no JSON either.
     """
     t = col_(text)
-    read = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    return F.when(F.is_valid_utf8(t) & (F.size(read) == 1), F.get(read, F.lit(0)))
+    whole = F.when(F.is_valid_utf8(t), F.concat(F.lit("["), t, F.lit("]")))
+    read = F.from_json(whole, f"array<{kind}>", {"allowSingleQuotes": "false"})
+    single = F.filter(F.array(read), lambda values: F.size(values) == 1)  # names the parsed array, so it is parsed once
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
+
+
+def json_field(fields: Column, name: str) -> Column:
+    """Value of a key in a parsed JSON object, null if absent. Of a repeated key the last value counts."""
+    place = F.array_position(F.reverse(F.map_keys(fields)), F.lit(name)) - 1
+    return F.get(F.reverse(F.map_values(fields)), place.cast("int"))
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that Spark evaluates once per row, whatever is built on them.
+
+    Spark copies the expression behind a column into every filter and column
+    that uses it, which for parsed JSON means a parser call each. Nothing is
+    copied past an ``explode``, so the columns come out of one with a single row.
+    """
+    values = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return (df.select("*", F.explode(F.array(values)).alias("_computed"))
+            .select(*[F.col(c) for c in df.columns if c not in columns], *[F.col(f"_computed.{name}") for name in columns]))
 
 
 def lenient_double(text: Column | str) -> Column:
@@ -54,9 +74,7 @@ def lenient_double(text: Column | str) -> Column:
 
     NaN and infinities are kept, matching a permissive ``float()`` coercion.
     """
-    t = col_(text)
-    unquoted = F.when(t.isin(_SPECIAL_NUMBERS), F.regexp_replace(t, '"', "")).otherwise(t)
-    return F.when(F.regexp_like(unquoted, F.lit(_NUMBER)), unquoted.try_cast("double"))
+    return F.regexp_extract(F.regexp_replace(col_(text), _QUOTED_NUMBER, "$1"), _NUMBER, 1).try_cast("double")
 
 
 def whole_number(text: Column | str) -> Column:
@@ -79,22 +97,18 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
 
 def truncated_epoch_seconds(text: Column | str) -> Column:
     """Numeric text or number read as epoch seconds with the fraction dropped."""
-    d = lenient_double(text)
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(9.0e18))
-    return F.when(finite, d.try_cast("bigint"))
+    return lenient_double(text).try_cast("bigint")
 
 
 def iso_text_to_timestamp(text: Column | str) -> Column:
     """ISO-8601 date or date-time text of the years 1 to 9999 as a timestamp, UTC unless it names a zone."""
-    t = col_(text)
-    ts = F.when(F.regexp_like(t, F.lit(_DATE_TIME)), F.try_to_timestamp(t))
-    return F.when(F.unix_seconds(ts).between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS)), ts)
+    times = F.array(F.try_to_timestamp(F.regexp_extract(col_(text), _DATE_TIME, 0)))  # no match gives "", which is no time
+    return F.get(F.filter(times, lambda t: F.unix_seconds(t).between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))), F.lit(0))
 
 
 def zoneless_text_to_timestamp(text: Column | str) -> Column:
     """Like :func:`iso_text_to_timestamp`, but text with a zone gives null."""
-    t = col_(text)
-    return F.when(F.regexp_like(t, F.lit(_ZONELESS)), iso_text_to_timestamp(t))
+    return iso_text_to_timestamp(F.regexp_extract(col_(text), _ZONELESS, 0))
 
 
 def iso_timestamp_text(ts: Column | str) -> Column:

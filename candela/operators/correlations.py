@@ -11,6 +11,8 @@ history costs no precision.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,14 +28,16 @@ def _shared_moments(pdf: pd.DataFrame) -> pd.DataFrame:
     """Count, means and centred sums of every two ids, for one time chunk and one pair of id blocks.
 
     Values are taken relative to the first shared one, so a constant side has a
-    centred sum of exactly zero.
+    centred sum of exactly zero. NaN is a value: the sums of a side that holds
+    it are NaN. No two ids that share an hour give an empty frame without columns.
     """
-    wide = pdf.pivot_table(index="timestamp", columns="id", values="r", aggfunc="first").sort_index(axis=1)
-    ids, x = wide.columns.to_numpy(dtype=object), wide.to_numpy(dtype=float)
-    present = ~np.isnan(x)
+    (row, hours), (column, ids) = pd.factorize(pdf["timestamp"]), pd.factorize(pdf["id"], sort=True)
+    x, present = np.zeros((len(hours), len(ids))), np.zeros((len(hours), len(ids)), dtype=bool)
+    x[row, column], present[row, column] = pdf["r"], True
+    ids = np.asarray(ids, dtype=object)
     block = pdf.drop_duplicates("id").set_index("id")["_block"].loc[ids].to_numpy()
     across = pdf["_bi"].iat[0] != pdf["_bj"].iat[0]
-    found = [pd.DataFrame({"id_a": [], "id_b": [], "n": [], "ma": [], "mb": [], "saa": [], "sbb": [], "sab": []})]
+    found = []
     for i in range(len(ids) - 1):
         other = np.arange(i + 1, len(ids))
         if across:  # only pairs that straddle the two blocks belong to this group
@@ -50,7 +54,7 @@ def _shared_moments(pdf: pd.DataFrame) -> pd.DataFrame:
         found.append(pd.DataFrame({
             "id_a": ids[i], "id_b": ids[other], "n": n, "ma": x[first, i] + mean_a, "mb": x[first, other] + mean_b,
             "saa": (a * a).sum(axis=0), "sbb": (b * b).sum(axis=0), "sab": (a * b).sum(axis=0)}))
-    return pd.concat(found[1:] or found, ignore_index=True)
+    return pd.concat(found, ignore_index=True) if found else pd.DataFrame()
 
 
 def _total(of) -> Column:
@@ -64,7 +68,7 @@ def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECON
 
     ``id_a < id_b``; ``observations`` counts shared hours with both returns.
     The correlation is null with fewer than two observations or when either
-    side is constant over them.
+    side is constant over them, and NaN if a shared return is.
 
     Ids are hashed into blocks of about ``ids_per_block``; each row is sent to
     the groups of its block paired with every block, so a group holds one time
@@ -84,6 +88,8 @@ def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECON
               .withColumn("_bi", F.least("_block", "_other")).withColumn("_bj", F.greatest("_block", "_other"))
               .drop("_other"))
     moments = spread.groupBy("_chunk", "_bi", "_bj").applyInPandas(_shared_moments, f"id_a string, id_b string, {MOMENTS}")
+    # Arrow turns the NaN of pandas into null; no moment is ever missing, so a null is a NaN.
+    moments = moments.fillna(math.nan, ["ma", "mb", "saa", "sbb", "sab"])
     merged = (moments.groupBy("id_a", "id_b")
               .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("n", "ma", "mb", "saa", "sbb", "sab"))).alias("_chunks"))
               .withColumn("_a", F.col("_chunks")[0]["ma"]).withColumn("_b", F.col("_chunks")[0]["mb"])
@@ -97,8 +103,9 @@ def return_correlations(returns: DataFrame, chunk_seconds: int = 7 * S.DAY_SECON
     sums = merged.select(
         "id_a", "id_b", "n", *[_total(lambda c, x=x, y=y: c[f"s{x}{y}"] + c["n"] * off(c, x) * off(c, y)).alias(f"s{x}{y}")
                                for x, y in ("aa", "bb", "ab")])
-    corr = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0), F.greatest(F.lit(-1.0), F.least(
-        F.lit(1.0), F.try_divide(F.col("sab"), F.sqrt("saa") * F.sqrt("sbb")))))
+    ratio = F.try_divide(F.col("sab"), F.sqrt("saa") * F.sqrt("sbb"))
+    corr = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0),
+                  F.when(F.isnan(ratio), ratio).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))))
     return sums.select("id_a", "id_b", F.col("n").alias("observations"), corr.alias("correlation"))
 
 

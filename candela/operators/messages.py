@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candela.functions.expressions import (epoch_seconds_to_timestamp, iso_text_to_timestamp, lenient_double,
-                                           split_pair, strict_json, truncated_epoch_seconds, whole_number,
+from candela.functions.expressions import (computed_once, epoch_seconds_to_timestamp, iso_text_to_timestamp, json_field,
+                                           lenient_double, split_pair, strict_json, truncated_epoch_seconds, whole_number,
                                            zoneless_text_to_timestamp)
 from candela.operators.universe import HISTORY_TOPIC, MARKET_TOPIC
 
@@ -29,14 +29,15 @@ MISSING_TIMESTAMP = "missing timestamp"
 BAD_TIMESTAMP = "bad timestamp"
 
 
-def _get(name: str) -> Column:
-    return F.try_element_at(F.col("_m"), F.lit(name))
+def _parsed(records: DataFrame, names: list[str], **more: Column) -> DataFrame:
+    """Records with their ``payload`` text and, read from it once, ``more`` columns and ``_fields``.
 
-
-def _parsed(records: DataFrame) -> DataFrame:
-    payload = F.col("value").cast("string")
-    return (records.withColumn("payload", payload)
-            .withColumn("_m", strict_json("payload", "map<string,string>")))
+    ``_fields`` holds the text of the named fields, and is null if the payload is no JSON object.
+    """
+    parsed = computed_once(records.withColumn("payload", F.col("value").cast("string")),
+                           _m=strict_json("payload", "map<string,string>"), **more)
+    fields = F.struct(F.map_keys("_m").alias("_keys"), *[json_field(F.col("_m"), name).alias(name) for name in names])
+    return computed_once(parsed, _fields=F.when(F.col("_m").isNotNull(), fields)).drop("_m")
 
 
 def normalize_candles(records: DataFrame, as_of: Column) -> DataFrame:
@@ -47,26 +48,24 @@ def normalize_candles(records: DataFrame, as_of: Column) -> DataFrame:
     when the time was sent as a non-zero number or as digits only, else
     ``as_of``.
     """
-    df = _parsed(records)
-    ts_text = _get("timestamp")
-    number_token = F.from_json(F.col("payload"), "struct<timestamp:double>").getField("timestamp")
-    secs = truncated_epoch_seconds(ts_text)
+    ts_text, number_token, secs = F.col("_fields.timestamp"), F.col("_number"), F.col("_seconds")
     ts = F.when(secs.isNotNull(), epoch_seconds_to_timestamp(secs)).otherwise(iso_text_to_timestamp(ts_text))
-    ident = _get("id")
-    reason = (F.when(F.col("_m").isNull(), F.lit(NOT_OBJECT))
+    df = _parsed(records, CANDLE_TABLE_COLUMNS[:4], _number=F.from_json("payload", "struct<timestamp:double>").getField("timestamp"))
+    df = computed_once(computed_once(df, _seconds=truncated_epoch_seconds(ts_text)), _ts=ts)
+    ident = F.col("_fields.id")
+    reason = (F.when(F.col("_fields").isNull(), F.lit(NOT_OBJECT))
               .when(ident.isNull() | (ident == ""), F.lit(MISSING_ID))
               .when(ts_text.isNull() | (ts_text == ""), F.lit(MISSING_TIMESTAMP))
               .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP)))
     sent_as_epoch = ((number_token.isNotNull() & (number_token != 0)) |
                      (number_token.isNull() & F.regexp_like(ts_text, F.lit("^[0-9]+$"))))
-    return (df.withColumn("_ts", ts)
-            .withColumn("reason", reason)
+    return (df.withColumn("reason", reason)
             .withColumn("id", ident)
             .withColumn("timestamp", F.col("_ts"))
-            .withColumn("close", lenient_double(_get("close")))
-            .withColumn("ingestion_timestamp", zoneless_text_to_timestamp(_get("ingestion_timestamp")))
+            .withColumn("close", lenient_double(F.col("_fields.close")))
+            .withColumn("ingestion_timestamp", zoneless_text_to_timestamp(F.col("_fields.ingestion_timestamp")))
             .withColumn("partition_date", F.when(sent_as_epoch, F.to_date(F.col("_ts"))).otherwise(as_of.cast("date")))
-            .drop("_m", "_ts"))
+            .drop("_fields", "_ts", "_number", "_seconds"))
 
 
 def normalize_snapshots(records: DataFrame, as_of: Column) -> DataFrame:
@@ -76,25 +75,25 @@ def normalize_snapshots(records: DataFrame, as_of: Column) -> DataFrame:
     When the message has no ``base_currency`` key and its id holds a ``-``,
     both currencies come from splitting the id at the first ``-``.
     """
-    df = _parsed(records)
-    ident = _get("id")
-    keys = F.map_keys(F.col("_m"))
+    df = _parsed(records, SNAPSHOT_TABLE_COLUMNS[:9])
+    ident = F.col("_fields.id")
+    keys = F.col("_fields._keys")
     derive = ~F.array_contains(keys, "base_currency") & ident.contains("-")
     base, quote = split_pair(ident)
-    reason = (F.when(F.col("_m").isNull(), F.lit(NOT_OBJECT))
+    reason = (F.when(F.col("_fields").isNull(), F.lit(NOT_OBJECT))
               .when(ident.isNull() | (ident == ""), F.lit(MISSING_ID)))
     return (df.withColumn("reason", reason)
             .withColumn("id", ident)
-            .withColumn("base_currency", F.when(derive, base).otherwise(_get("base_currency")))
-            .withColumn("quote_currency", F.when(derive, quote).otherwise(_get("quote_currency")))
-            .withColumn("display_name", _get("display_name"))
-            .withColumn("status", _get("status"))
-            .withColumn("volume_30d", lenient_double(_get("volume_30d")))
-            .withColumn("price", lenient_double(_get("price")))
-            .withColumn("rank", whole_number(_get("rank")))
-            .withColumn("ingestion_timestamp", zoneless_text_to_timestamp(_get("ingestion_timestamp")))
+            .withColumn("base_currency", F.when(derive, base).otherwise(F.col("_fields.base_currency")))
+            .withColumn("quote_currency", F.when(derive, quote).otherwise(F.col("_fields.quote_currency")))
+            .withColumn("display_name", F.col("_fields.display_name"))
+            .withColumn("status", F.col("_fields.status"))
+            .withColumn("volume_30d", lenient_double(F.col("_fields.volume_30d")))
+            .withColumn("price", lenient_double(F.col("_fields.price")))
+            .withColumn("rank", whole_number(F.col("_fields.rank")))
+            .withColumn("ingestion_timestamp", zoneless_text_to_timestamp(F.col("_fields.ingestion_timestamp")))
             .withColumn("partition_date", as_of.cast("date"))
-            .drop("_m"))
+            .drop("_fields"))
 
 
 def accepted(normalized: DataFrame, columns: list[str]) -> DataFrame:

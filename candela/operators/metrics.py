@@ -361,8 +361,11 @@ def ewma_volatility(returns: DataFrame, lam: float = 0.94, bucket_seconds: int |
 
 def max_drawdown(candles: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
                  with_peak_close: bool = False) -> DataFrame:
-    """Largest fall from a running peak close per pair, with peak and trough times."""
-    pos = candles.filter(F.col("close") > 0).select("id", "timestamp", "close")
+    """Largest fall from a running peak close per pair, with peak and trough times.
+
+    Only closes that are numbers above 0 count; NaN is none.
+    """
+    pos = candles.filter((F.col("close") > 0) & ~F.isnan("close")).select("id", "timestamp", "close")
     rows = pos.withColumn(S.BUCKET, S.bucket_of(F.col("timestamp"), bucket_seconds))
     # The peak is a (close, -micros) struct: the larger close, then the earlier time.
     mark = F.struct(F.col("close").alias("p"), (-F.unix_micros("timestamp")).alias("t"))
@@ -398,7 +401,7 @@ def drawdown_recovery(candles: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET
     first recovery is a grouped minimum, partially aggregated per task.
     """
     worst = max_drawdown(candles, bucket_seconds, with_peak_close=True)
-    after = (candles.filter(F.col("close") > 0).select("id", "timestamp", "close")
+    after = (candles.filter((F.col("close") > 0) & ~F.isnan("close")).select("id", "timestamp", "close")
              .join(worst.filter(F.col("trough_timestamp").isNotNull())
                    .select("id", "trough_timestamp", "peak_close"), "id", "inner")
              .filter((F.col("timestamp") > F.col("trough_timestamp")) & (F.col("close") >= F.col("peak_close"))))
@@ -414,7 +417,7 @@ MAX_DRAWDOWN_SQL = f"""
 WITH s AS ({DEDUPE_HISTORY_SQL}),
 p AS (SELECT id, timestamp, close,
              max(close) OVER (PARTITION BY id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS peak
-      FROM s WHERE close > 0),
+      FROM s WHERE close > 0 AND NOT isnan(close)),
 d AS (SELECT *, 1 - close / peak AS dd FROM p),
 m AS (SELECT id, max(dd) AS max_drawdown FROM d GROUP BY id),
 t AS (SELECT d.id, min(d.timestamp) AS trough_timestamp, arg_min(d.peak, d.timestamp) AS peak_value

@@ -67,13 +67,16 @@ def snapshot_messages(ranked: DataFrame, as_of: Column) -> DataFrame:
     The value is the catalog entry exactly as landed, plus ``volume_30d``,
     ``rank``, ``price`` (only when known) and ``ingestion_timestamp``. These
     replace fields of the same name; the entry's other fields keep their JSON
-    types.
+    types. Of a field that the entry repeats, the last value counts.
     """
     added = ["volume_30d", "rank", "price", "ingestion_timestamp"]
     stamp = F.create_map(F.lit("volume_30d"), F.col("volume_30d").cast("variant"), F.lit("rank"), F.col("rank").cast("variant"),
                          F.lit("ingestion_timestamp"), iso_timestamp_text(as_of).cast("variant"))
     priced = F.map_concat(stamp, F.create_map(F.lit("price"), F.col("price").cast("variant")))
-    own = F.map_filter(F.from_json("element", "map<string,variant>"), lambda k, v: ~k.isin(added))
+    fields = F.map_entries(F.from_json("element", "map<string,variant>"))
+    names = F.transform(fields, lambda f: f["key"])
+    own = F.map_from_entries(F.filter(fields, lambda f, i: ~f["key"].isin(added) & ~F.array_contains(
+        F.slice(names, i + 2, F.size(names)), f["key"])))
     value = F.to_json(F.map_concat(own, F.when(F.col("price").isNull(), stamp).otherwise(priced)))
     return (ranked
             .select("snapshot_date", "rank", F.lit(MARKET_TOPIC).alias("topic"),

@@ -11,16 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.expressions import (epoch_seconds_to_timestamp, granularity_seconds, lenient_double, strict_json,
-                                           truncated_epoch_seconds)
+from candela.functions.expressions import (computed_once, epoch_seconds_to_timestamp, granularity_seconds, json_field,
+                                           lenient_double, strict_json, truncated_epoch_seconds)
 
 CATALOG_FIELDS = ["id", "base_currency", "quote_currency", "display_name", "status"]
 
 
-def _field(m: Column, name: str) -> Column:
-    return F.try_element_at(m, F.lit(name))
-
-
 def catalog_entries(catalog_responses: DataFrame) -> DataFrame:
     """One row per product entry of each successful catalog response.
 
@@ -30,23 +26,21 @@ def catalog_entries(catalog_responses: DataFrame) -> DataFrame:
     No window ever holds a whole day's entries. ``element`` keeps the entry's
     JSON text for publishing it unchanged.
     """
-    ok = (catalog_responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
-          .withColumn("_arr", strict_json("body", "array<string>"))
+    # A text element may itself hold JSON; only elements that were sent as objects are products.
+    objects = F.transform(strict_json("body", "array<variant>"), lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    ok = (computed_once(catalog_responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull()),
+                        _arr=strict_json("body", "array<string>"), _object=objects)
           .filter(F.col("_arr").isNotNull()))
     earlier = Window.partitionBy("snapshot_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     pages = (ok.select("snapshot_date", "page", F.size("_arr").alias("_n"))
              .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint"))
              .select("snapshot_date", "page", "_offset"))
-    # A text element may itself hold JSON; only elements that were sent as objects are products.
-    objects = F.transform(strict_json("body", "array<variant>"), lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    entries = (ok.select("snapshot_date", "page", F.posexplode(F.arrays_zip("_arr", objects.alias("_object"))).alias("_idx", "_e"))
+    entries = (ok.select("snapshot_date", "page", F.posexplode(F.arrays_zip("_arr", "_object")).alias("_idx", "_e"))
                .select("snapshot_date", "page", "_idx", F.when(F.col("_e._object"), F.col("_e._arr")).alias("element")))
-    m = F.from_json(F.col("element"), "map<string,string>")
-    return (entries.join(pages, ["snapshot_date", "page"], "inner")
+    return (computed_once(entries, _m=F.from_json("element", "map<string,string>")).join(pages, ["snapshot_date", "page"], "inner")
             .withColumn("catalog_pos", (F.col("_offset") + F.col("_idx")).cast("bigint"))
-            .withColumn("_m", m)
             .select("snapshot_date", "catalog_pos", "page",
-                    *[_field(F.col("_m"), f).alias(f) for f in CATALOG_FIELDS],
+                    *[json_field(F.col("_m"), f).alias(f) for f in CATALOG_FIELDS],
                     F.when(F.col("_m").isNotNull(), F.col("element")).alias("element")))
 
 
@@ -90,10 +84,9 @@ def parse_stats(lookup_responses: DataFrame) -> DataFrame:
     a failed request or a body that is not a JSON object drops the pair.
     """
     chosen = _chosen_lookup(lookup_responses, "stats")
-    m = strict_json("body", "map<string,string>")
     has_key = F.array_contains(F.map_keys(F.col("_m")), "volume_30day")
-    volume = F.when(~has_key, F.lit(0.0)).otherwise(lenient_double(_field(F.col("_m"), "volume_30day")))
-    return (chosen.filter(F.col("status_code") == 200).withColumn("_m", m)
+    volume = F.when(~has_key, F.lit(0.0)).otherwise(lenient_double(json_field(F.col("_m"), "volume_30day")))
+    return (computed_once(chosen.filter(F.col("status_code") == 200), _m=strict_json("body", "map<string,string>"))
             .filter(F.col("_m").isNotNull())
             .withColumn("volume_30d", volume)
             .filter(F.col("volume_30d").isNotNull())
@@ -107,12 +100,12 @@ def parse_ticker(lookup_responses: DataFrame) -> DataFrame:
     response gives a null price; a non-empty object without ``price`` gives 0.
     """
     chosen = _chosen_lookup(lookup_responses, "ticker")
-    m = F.when(F.col("status_code") == 200, strict_json("body", "map<string,string>"))
+    fields = strict_json(F.when(F.col("status_code") == 200, F.col("body")), "map<string,string>")
     has_key = F.array_contains(F.map_keys(F.col("_m")), "price")
     price = (F.when(F.col("_m").isNull() | (F.size(F.col("_m")) == 0), F.lit(None).cast("double"))
              .when(~has_key, F.lit(0.0))
-             .otherwise(lenient_double(_field(F.col("_m"), "price"))))
-    return chosen.withColumn("_m", m).select("snapshot_date", "id", price.alias("price"))
+             .otherwise(lenient_double(json_field(F.col("_m"), "price"))))
+    return computed_once(chosen, _m=fields).select("snapshot_date", "id", price.alias("price"))
 
 
 _LOOKUP_PICK_SQL = """
@@ -158,7 +151,7 @@ def candle_payloads(candle_responses: DataFrame) -> DataFrame:
     usable = ((F.col("status_code") == 200) & F.col("_candles").isNotNull()
               & F.forall(F.col("_candles"), lambda c: c.isNotNull()))
     short = usable & F.exists(F.col("_candles"), lambda c: F.size(c) < 5)
-    return (candle_responses.withColumn("_candles", arr).withColumn("_raw", raw)
+    return (computed_once(candle_responses, _candles=arr, _raw=raw)
             .withColumn("usable", usable).withColumn("short", short))
 
 

@@ -39,9 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the folder with its declared schema.
 
     All times and dates are UTC, so the session time zone is pinned to UTC
-    before any date is derived from a timestamp.
+    before any date is derived from a timestamp. Landed JSON may repeat a key;
+    the last value counts, as in other parsers.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -28,6 +28,8 @@ from candela.streaming.ingest import await_all
 
 BATCH = "_batch"
 BASE = "_upto"
+#: Micro-batches between two compactions of a table that a view reads back while it runs.
+COMPACT_EVERY = 50
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -48,14 +50,16 @@ def _newest_base(spark: SparkSession, path: str) -> int | None:
     return None if bases is None else bases.agg(F.max(BASE)).first()[0]
 
 
-def read_upserted(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Current table of an upserted folder: each key's row from its newest batch.
+def read_upserted(spark: SparkSession, path: str, keys: list[str], columns: list[str], before: int | None = None) -> DataFrame:
+    """Current table of an upserted folder: each key's row from its newest batch, or the newest one ``before`` a batch.
 
     When a compacted base exists, only the newest base and the batches after
     it are read, so reads stay bounded however long the stream has run.
     """
     rest = [c for c in columns if c not in keys]
     rows = spark.read.parquet(f"{path}/batches")
+    if before is not None:
+        rows = rows.filter(F.col(BATCH) < before)
     upto = _newest_base(spark, path)
     if upto is not None:
         base = (spark.read.parquet(f"{path}/bases").filter(F.col(BASE) == upto)
@@ -65,17 +69,18 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str], columns: list
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def compact_upserted(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> int:
-    """Write the current table as a new base, covering every batch so far.
+def compact_upserted(spark: SparkSession, path: str, keys: list[str], columns: list[str], before: int | None = None) -> int:
+    """Write the current table as a new base, covering every batch so far, or those ``before`` a batch still at work.
 
     Earlier bases and batches stay where they are (nothing is deleted); later
     reads start from the new base. Returns the last batch the base covers.
     Compacting again with no new batch writes nothing.
     """
-    upto = spark.read.parquet(f"{path}/batches").agg(F.max(BATCH)).first()[0]
+    batches = spark.read.parquet(f"{path}/batches")
+    upto = (batches if before is None else batches.filter(F.col(BATCH) < before)).agg(F.max(BATCH)).first()[0]
     if upto is None or upto == _newest_base(spark, path):
         return upto
-    current = read_upserted(spark, path, keys, columns)
+    current = read_upserted(spark, path, keys, columns, before)
     current.write.mode("overwrite").parquet(f"{path}/bases/{BASE}={upto}")
     return upto
 
@@ -154,12 +159,18 @@ def index_batches(path: str) -> Callable[[DataFrame, int], None]:
     pair's first candle, and the price index.
 
     A batch writes the index of its own candles. Only for pairs whose first
-    candle it moved or changed are the earlier candles read and indexed again.
+    candle it moved or changed are the earlier candles read and indexed again;
+    a batch that moves none reads none. Every ``COMPACT_EVERY`` batches the three
+    tables are compacted, so such reads stay in proportion to the table.
     """
     candle, first_columns = ["id", "timestamp", "close"], ["id", "timestamp", "base"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            compact_upserted(spark, f"{path}/candles", ["id", "timestamp"], candle, batch_id)
+            compact_upserted(spark, f"{path}/firsts", ["id"], first_columns, batch_id)
+            compact_upserted(spark, f"{path}/index", ["id", "timestamp"], [*candle, "price_index"], batch_id)
         upsert_batches(f"{path}/candles")(batch, batch_id)
         changed = spark.read.schema(batch.schema).parquet(f"{path}/candles/batches/{BATCH}={batch_id}")
         first = (changed.groupBy("id").agg(F.min(F.struct("timestamp", "close")).alias("_f"))
@@ -170,9 +181,11 @@ def index_batches(path: str) -> Callable[[DataFrame, int], None]:
                      .filter(F.col("_known").isNull() | (F.col("timestamp") <= F.col("_known"))).drop("_known"))
         moved = materialize(first, "moved-firsts")
         upsert_batches(f"{path}/firsts")(moved, batch_id)
-        again = read_upserted(spark, f"{path}/candles", ["id", "timestamp"], candle).join(moved, "id", "left_semi")
-        bases = read_upserted(spark, f"{path}/firsts", ["id"], first_columns).select("id", "base")
-        rows = changed.join(moved, "id", "left_anti").select(*candle).unionByName(again).join(bases, "id")
+        rows = changed.select(*candle)
+        if not moved.isEmpty():
+            again = read_upserted(spark, f"{path}/candles", ["id", "timestamp"], candle).join(moved, "id", "left_semi")
+            rows = rows.join(moved, "id", "left_anti").unionByName(again)
+        rows = rows.join(read_upserted(spark, f"{path}/firsts", ["id"], first_columns).select("id", "base"), "id")
         index = F.try_divide(F.col("close"), F.col("base")) * F.lit(100.0)
         upsert_batches(f"{path}/index")(rows.select(*candle, index.alias("price_index")), batch_id)
     return write

@@ -4,6 +4,8 @@ single-partition exchange in the per-pair metrics."""
 import pytest
 
 from candela.plans import analytics as A
+from candela.plans import topics as T
+from candela.plans import universe as PU
 
 
 def plan_text(df):
@@ -32,3 +34,11 @@ def test_window_stages_are_keyed_by_pair_and_bucket(spark, sf_small):
                line.strip().startswith("Window [")]
     assert windows
     assert all("_bucket" in line for line in windows if "windowspecdefinition(id" in line)
+
+
+@pytest.mark.parametrize("job, calls", [(T.quarantine_rejects_job, 3), (T.ingestion_counts_job, 3), (PU.candle_rows_job, 2),
+                                        (PU.parse_stats_job, 1), (PU.parse_ticker_job, 1), (PU.catalog_products_job, 5)])
+def test_each_payload_is_parsed_once(spark, sf_small, job, calls):
+    """Topic values: once per topic, and once for the kind of the candle time. Catalog pages: text and kind, to count and to read entries."""
+    text = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(") + text.count("jsontostructs(") <= calls

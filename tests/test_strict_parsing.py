@@ -86,3 +86,16 @@ def test_tables_survive_empty_and_interrupted_writes(spark, tmp_path):
     rows.write.parquet(f"{root}/data/v=1")  # what an interrupted first attempt may leave
     replace_table(rows, root, 1)
     assert read_committed(spark, root, SCHEMAS[CANDLE_HISTORY], rows.columns).count() == 1
+
+
+def test_last_of_repeated_keys_counts(spark):
+    element = '{"id":"A-B","step":1,"step":2,"deep":{"a":1,"a":3}}'
+    rows = spark.createDataFrame([(HISTORY_TOPIC, 0, 0, bytearray(b'{"id":"A","id":"B","timestamp":1,"close":1,"close":2}'))],
+                                 "topic string, kafka_partition long, kafka_offset long, value binary")
+    got = normalize_candles(rows, F.lit(date(2026, 1, 2))).first()
+    assert (got.id, got.close) == ("B", 2.0)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    ranked = spark.createDataFrame([(date(2026, 1, 1), 1, "A-B", 5.0, None, element)],
+                                   "snapshot_date date, rank long, id string, volume_30d double, price double, element string")
+    assert json.loads(snapshot_messages(ranked, F.lit(AS_OF)).first().value) == {
+        "id": "A-B", "step": 2, "deep": {"a": 3}, "volume_30d": 5.0, "rank": 1, "ingestion_timestamp": "2026-01-02T03:04:05"}
