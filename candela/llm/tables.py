@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +16,9 @@ from candela.sources.tables import table_path
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Bytes of text that a task works on at a time; arrays of many times this size fit beside it.
+SLICE_BYTES = 4 << 20
+
 #: A table of at most this many short rows (under about 100 bytes each) is broadcast.
 BROADCAST_ROWS = 200_000
 
@@ -28,6 +36,18 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in slices with at most ``size`` bytes in one text column, or a single row beyond that."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def small_side(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``table`` marked for broadcast if it is short, else as it is.
 
