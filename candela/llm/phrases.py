@@ -1,9 +1,9 @@
 """Phrases whose words occur together more often than apart, mined by partitioning.
 
-A phrase that occurs ``min_count`` times in the corpus occurs at least twice in
-one of ``min_count - 1`` shards. So each shard is mined on its own for phrases
-seen twice, and only phrases frequent in some shard are counted over the whole
-corpus, exactly. The many phrases that occur once are never shuffled.
+A phrase that occurs ten times in the corpus occurs at least three times in one
+of four shards. So each shard is mined on its own for phrases seen three times,
+and only phrases frequent in some shard are counted over the whole corpus,
+exactly. The many phrases that occur once or twice are never shuffled.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ PIECE_ENDS = r"[.,;:!?\n\x0B\x0C\r]"
 SPACES = r"[ \t]+"
 #: A shard's table is merged in this many parts. It has this many places per word, up to a largest size.
 PARTS, PLACES_PER_WORD, MOST_PLACES = 64, 4, 1 << 27
-#: Copies of a part's count, so that the phrases that share a very common word are matched by several tasks.
-COPIES = 16
+#: Occurrences in one shard that make a phrase a candidate. A table counts no further.
+LOCAL_COUNT = 3
+#: Words and parts of phrases with at least this share of all occurrences are few enough to be sent to every task.
+COMMON = 1 / (1 << 14)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,11 +80,11 @@ class Phrases:
 
 
 def frequent_somewhere(rows: DataFrame, max_words: int, shards: int) -> np.ndarray:
-    """Which places of the table hold a phrase that some shard has twice, as packed bits.
+    """Which places of the table hold a phrase that some shard has ``LOCAL_COUNT`` times, as packed bits.
 
-    The input's partitions are dealt to the shards. Each task notes in a table
-    which of its phrases occur once and which repeat, the tables of a shard are
-    added up, and the repeats of all shards are united. Phrases that share a place add
+    The input's partitions are dealt to the shards. Each task counts its phrases
+    in a table, the tables of a shard are added up, and what is frequent in any
+    shard is united. Phrases that share a place add
     candidates, never lose any. The table grows with the corpus up to
     ``MOST_PLACES``; beyond that more phrases become candidates.
     """
@@ -95,37 +97,37 @@ def frequent_somewhere(rows: DataFrame, max_words: int, shards: int) -> np.ndarr
             phrases = Phrases(batch)
             while True:
                 found, times = np.unique(phrases.places(places), return_counts=True)
-                table[found] = np.minimum(table[found] + np.minimum(times, 2), 2)
+                table[found] = np.minimum(table[found] + np.minimum(times, LOCAL_COUNT), LOCAL_COUNT)
                 if phrases.words == max_words:
                     break
                 phrases.extend()
-        packed = [np.packbits(table >= least).reshape(PARTS, -1) for least in (1, 2)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([TaskContext.get().partitionId() % shards] * PARTS, pa.int32()), pa.array(range(PARTS), pa.int32()),
-             *(pa.array([part.tobytes() for part in parts]) for parts in packed)], ["shard", "part", "once", "twice"])
+        shard = pa.array([TaskContext.get().partitionId() % shards], pa.int32())
+        for i, part in enumerate(table.reshape(PARTS, -1)):
+            digits = [pa.array([np.packbits(part >> digit & 1).tobytes()]) for digit in (0, 1)]
+            yield pa.RecordBatch.from_arrays([shard, pa.array([i], pa.int32()), *digits], ["shard", "part", "ones", "twos"])
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[tuple[int, int], np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        total: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for shard, part, *both in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                seen, again = (np.frombuffer(bits, np.uint8) for bits in both)
-                before = once.get((shard, part), np.uint8(0))
-                twice[part] = twice.get(part, np.uint8(0)) | again | (before & seen)
-                once[shard, part] = before | seen
-        yield pa.RecordBatch.from_arrays([pa.array(list(twice), pa.int32()), pa.array([t.tobytes() for t in twice.values()],
-                                                                                      pa.binary())], ["part", "twice"])
-
-    found = (rows.mapInArrow(count, "shard int, part int, once binary, twice binary").repartition(PARTS, "part")
-             .mapInArrow(unite, "part int, twice binary").collect())
-    parts = {row["part"]: row["twice"] for row in found}
+            for shard, part, *digits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ones, twos = (np.unpackbits(np.frombuffer(bits, np.uint8)) for bits in digits)
+                total[part, shard] = np.minimum(total.get((part, shard), np.uint8(0)) + ones + 2 * twos, LOCAL_COUNT)
+        frequent: dict[int, np.ndarray] = {}
+        for (part, _), counts in total.items():
+            frequent[part] = frequent.get(part, np.uint8(0)) | np.packbits(counts == LOCAL_COUNT)
+        yield pa.RecordBatch.from_arrays([pa.array(list(frequent), pa.int32()),
+                                          pa.array([bits.tobytes() for bits in frequent.values()], pa.binary())], ["part", "bits"])
+
+    found = (rows.mapInArrow(count, "shard int, part int, ones binary, twos binary").repartition(PARTS, "part")
+             .mapInArrow(unite, "part int, bits binary").collect())
+    parts = {row["part"]: row["bits"] for row in found}
     return np.frombuffer(b"".join(parts.get(i, bytes(places // 8 // PARTS)) for i in range(PARTS)), np.uint8)
 
 
 def phrase_counts(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``lang, words, phrase, n`` of all phrases that occur ``min_count`` times; ``words`` 0 counts a language's words."""
-    shards = max(1, min_count - 1)
-    candidates = None if min_count < 2 else rows.sparkSession.sparkContext.broadcast(frequent_somewhere(rows, max_words, shards))
+    shards = max(1, (min_count - 1) // (LOCAL_COUNT - 1))  # with one occurrence less in each, a phrase stays below min_count
+    candidates = None if min_count < LOCAL_COUNT else rows.sparkSession.sparkContext.broadcast(frequent_somewhere(rows, max_words, shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "words", "phrase", "n"]
@@ -151,6 +153,18 @@ def phrase_counts(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
+def with_part_counts(cut: DataFrame, parts: DataFrame, least: float, side: str, name: str) -> DataFrame:
+    """Add ``name``, how often the part in column ``side`` occurs.
+
+    Very common words are part of a large share of all phrases. Parts that
+    occur at least ``least`` times are few and sent to every task, so those phrases stay where they are.
+    """
+    of = parts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name))
+    common = F.broadcast(of.where(F.col(name) >= least))
+    others = cut.join(common.drop(name), ["lang", side], "left_anti").join(of.where(F.col(name) < least), ["lang", side])
+    return cut.join(common, ["lang", side]).unionByName(others)
+
+
 def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, covered_percent: int = 50, top: int = 2000) -> DataFrame:
     """Each language's strongest phrases: ``lang, rank, phrase, a, l, r, n, score``.
 
@@ -168,15 +182,14 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, cover
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts = materialize(phrase_counts(rows, max_words, min_count), "phrase-counts")
     phrases = counts.where("words > 1")
-    parts = counts.where((F.col("words") > 0) & (F.col("words") < max_words)).select(
-        "lang", F.col("phrase").alias("part"), F.col("n").alias("part_n"),
-        F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"))
+    parts = counts.where((F.col("words") > 0) & (F.col("words") < max_words))
+    totals = counts.where("words = 0").select("lang", F.col("n").alias("all_words"))
+    least = COMMON * (totals.agg(F.sum("all_words")).first()[0] or 0)
     cut = (phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
-           .withColumn("copy", F.pmod(F.xxhash64("phrase"), F.lit(COPIES)).cast("int"))
            .withColumn("left", F.call_function("substring_index", F.col("phrase"), F.lit(" "), F.col("k")))
            .withColumn("right", F.call_function("substring_index", F.col("phrase"), F.lit(" "), F.col("k") - F.col("words"))))
     for side, name in (("left", "l"), ("right", "r")):
-        cut = cut.join(parts.select("lang", "copy", F.col("part").alias(side), F.col("part_n").alias(name)), ["lang", "copy", side])
+        cut = with_part_counts(cut, parts, least, side, name)
     exact = {name: F.col(name).cast("decimal(19,0)") for name in ("n", "l", "r")}
     score = F.call_function("div", (exact["n"] * exact["n"] * F.lit(1_000_000)).cast("decimal(38,0)"),
                             (exact["l"] * exact["r"]).cast("decimal(38,0)")).cast("long")
@@ -187,7 +200,6 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, cover
     inner = inner.withColumn("at", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("size") + 1)))
     covers = inner.groupBy("lang", F.array_join(F.slice(F.split("phrase", " "), F.col("at"), F.col("size")), " ").alias("phrase")).agg(
         F.max("n").alias("longer"))
-    totals = counts.where("words = 0").select("lang", F.col("n").alias("all_words"))
     strongest = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
     return (scored.join(covers, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
