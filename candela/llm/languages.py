@@ -18,15 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.tables import read_corpus, small_side
+from candela.llm.tables import read_corpus, slices, small_side
 from candela.session import materialize
 
 #: Bytes per n-gram; four bytes pack into one unsigned 32-bit integer.
 GRAM = 4
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 #: ASCII letters lower-cased, all other ASCII characters a space, bytes of other characters kept.
 FOLD = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b >= 128 else 32 for b in range(256)],
@@ -70,6 +72,17 @@ class LanguageFilter:
             out[:, i] = np.maximum(seen - counts * false, 0) / max(1 - false, 1e-9)
         return out
 
+    def judge(self, texts: pa.Array) -> list[pa.Array]:
+        """Language, score and known share of every text, as :func:`identify` returns them."""
+        names = np.array([*self.languages, UNDETERMINED], object)
+        grams, starts = gram_codes(texts)
+        hits, counts = self.hits(grams, starts), np.diff(np.append(starts, len(grams)))
+        total, best = hits.sum(axis=1), hits.argmax(axis=1)
+        known, top = ~np.asarray(texts.is_null()), hits[np.arange(len(best)), best]
+        return [pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
+                pa.array(np.where(known, top / np.where(total > 0, total, 1), 0.0)),
+                pa.array(np.where(known, top / np.maximum(counts, 1), 0.0))]
+
 
 def hashes(grams: np.ndarray, bits: int) -> Iterator[np.ndarray]:
     for multiplier in MULTIPLIERS:
@@ -147,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
     that sorts first; where no n-gram is known they are all 0, and so is the
     score. Each input row gives one output row, repeated ones included.
     """
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    lettered = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
     rows = docs.select("doc_id", F.when(lettered, F.col("text")).alias("text"))
     if model is None:
         return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
@@ -155,26 +168,30 @@ def identify(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = shared.value
-        names = np.array([*filters.languages, UNDETERMINED], object)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                grams, starts = gram_codes(batch.column("text"))
-                hits, counts = filters.hits(grams, starts), np.diff(np.append(starts, len(grams)))
-                total, best = hits.sum(axis=1), hits.argmax(axis=1)
-                known = ~np.asarray(batch.column("text").is_null())
-                top = hits[np.arange(len(best)), best]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
-                     pa.array(np.where(known, top / np.where(total > 0, total, 1), 0.0)),
-                     pa.array(np.where(known, top / np.maximum(counts, 1), 0.0))],
-                    ["doc_id", "lang_pred", "score", "known"])
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *shared.value.judge(batch.column("text"))],
+                                             ["doc_id", "lang_pred", "score", "known"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, known double")
 
 
+def in_known_language(docs: DataFrame, model: LanguageFilter | None, least_known: float) -> DataFrame:
+    """The documents of whose n-grams their language contains at least the share ``least_known``, all columns included.
+
+    They are judged where they are read. Texts that are null or hold no letter go, as does everything without a model.
+    """
+    if model is None:
+        return docs.limit(0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pc.greater_equal(shared.value.judge(batch.column("text"))[2], least_known))
+
+    return docs.where(F.col("text").rlike(LETTER)).mapInArrow(keep, docs.schema)
+
+
 def held_out():
     """One document in five, chosen by the CRC-32 of its id, takes no part in learning."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -184,4 +201,4 @@ def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled documents that aren't held out."""
     docs = read_corpus(spark, data_dir, "documents")
     return identify(docs, train(docs.where(~held_out()))).select(
-        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.tables import WORD, read_corpus, small_side, with_offsets
@@ -32,9 +32,9 @@ def water_level(sources: DataFrame, max_epochs: float) -> float:
         level = higher
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 7,
-        block_docs: int = 10_000) -> DataFrame:
-    """How many words of each document a weighted mix takes: ``doc_id, source, size, source_size, target, taken``.
+def placed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 7,
+           block_docs: int = 10_000) -> DataFrame:
+    """What :func:`mix` returns, with the place of each document in its source's order and the ``whole`` repetitions of the source.
 
     ``size`` counts the words of the text (0 if missing). Sources in code point
     order, the null source last, get ``weights`` in turn; their targets share
@@ -75,11 +75,43 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: flo
     return (placed
             .join(small_side(starts), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in"))).drop("of")
             .join(small_side(targets), F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "source", "size", "source_size", "target", "draw", F.lit(blocks).alias("blocks"), whole.alias("whole"),
                     (whole * F.col("size") + F.greatest(F.lit(0), F.least(
                         F.col("size"), rest - F.col("start") - F.col("before")))).cast("long").alias("taken")))
 
 
+def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 7,
+        block_docs: int = 10_000) -> DataFrame:
+    """How many words of each document a weighted mix takes: ``doc_id, source, size, source_size, target, taken``.
+
+    Parameters and rules are those of :func:`placed`.
+    """
+    return placed(docs, weights, max_epochs, seed, block_docs).drop("draw", "blocks", "whole")
+
+
+def place(draw: Column, blocks: Column, doc_id: Column) -> Column:
+    """Where a document stands in its source's order."""
+    return F.struct(F.pmod(draw, blocks).alias("block"), draw.alias("draw"), doc_id.alias("doc_id"))
+
+
+def repeated_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 7) -> DataFrame:
+    """The documents themselves, each as many times as the mix takes it.
+
+    The document that a source's last fraction ends in is rounded to a whole
+    copy or none, and documents without words are left out. The order and one
+    row per source, with its whole repetitions and the last document of its
+    fraction, decide about every document where it is read.
+    """
+    found = placed(docs, weights, max_epochs, seed)
+    extra = F.round(F.col("taken") / F.col("size")) > F.col("whole")
+    ends = materialize(found.where("size > 0").groupBy("source", "whole", "blocks").agg(F.max(F.when(extra, place(
+        F.col("draw"), F.col("blocks"), F.col("doc_id")))).alias("last")).withColumnRenamed("source", "of"), "source-ends")
+    here = place(F.xxhash64(F.lit(seed), docs["doc_id"]), F.col("blocks"), docs["doc_id"])
+    times = F.col("whole") + F.when(here <= F.col("last"), 1).otherwise(0)
+    copies = F.explode(F.array_repeat(F.lit(1), F.when(docs["text"].rlike(WORD), times).otherwise(0).cast("int")))
+    return docs.join(small_side(ends), docs["source"].eqNullSafe(ends["of"])).select(*[docs[c] for c in docs.columns], copies.alias("copy")).drop("copy")
+
+
 MIX_TARGETS_SQL = r"""
 WITH RECURSIVE sizes AS (
   SELECT source, sum(len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+'))) AS size

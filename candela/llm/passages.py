@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from candela.llm.suffixes import BASE, Buffer, repeated
-from candela.llm.tables import read_corpus, small_side, texts
+from candela.llm.tables import read_corpus, small_side, texts, with_row_ids
 from candela.session import materialize
 
 #: Texts are hashed in buffers of about this many bytes, a longer text in one of its own.
@@ -189,15 +189,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 40, b
     Every byte covered by a stretch of ``length`` bytes that also starts anywhere
     else, in the same document or another, is removed; ``kept`` holds the other
     bytes, which may split a character. All copies go, none is kept as the
-    first. A missing text counts as empty. Rows that repeat a ``doc_id`` are
-    copies of each other; rows without it are returned whole.
+    first. A missing text counts as empty. Every row is a document of its own,
+    also where its ``doc_id`` repeats or is missing.
 
     An anchor with more than ``block`` different runs, such as the edge of a
     passage quoted in a large part of the corpus, isn't sorted in one task:
     its passages are counted by their 128-bit hash instead.
     """
-    rows = texts(docs)
-    named = rows.where("doc_id is not null")
+    rows = with_row_ids(texts(docs))
+    named = rows.select(F.col("row_id").alias("doc_id"), "text")
     runs = materialize(anchored_runs(named, length, gram), "runs", compression="zstd")
     shared = materialize(runs.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     candidates = materialize(runs.join(small_side(shared), "anchor"), "candidate-runs", compression="zstd")
@@ -226,7 +226,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 40, b
 
     found = materialize(whole.union(edges).union(counted).groupBy("doc_id").agg(
         F.collect_list(F.struct("low", "high")).alias("spans")), "repeated-spans")
-    return rows.join(found, "doc_id", "left").mapInArrow(
+    spotted = found.select(F.col("doc_id").alias("row_id"), "spans")
+    return rows.join(spotted, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(
         remove_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

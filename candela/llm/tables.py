@@ -59,6 +59,20 @@ def small_side(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with ``row_id``, a number that tells rows apart whose ``doc_id`` repeats or is missing.
+
+    It is the ``doc_id`` of all other rows. Rows that agree in id and text share one.
+    """
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+                           .select(F.col("doc_id").alias("of"), F.lit(True).alias("again")), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.select("doc_id", "text", F.col("doc_id").cast("long").alias("row_id"))
+    drawn = F.lit(-(1 << 62)) - F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"), F.lit(1 << 61))
+    return (docs.join(small_side(repeated), F.col("doc_id").eqNullSafe(F.col("of")), "left")
+            .select("doc_id", "text", F.when(F.col("again"), drawn).otherwise(F.col("doc_id").cast("long")).alias("row_id")))
+
+
 def with_offsets(df: DataFrame, order_by: list[str], size: str | Column, name: str, label: str) -> DataFrame:
     """Add ``name``: the sum of ``size`` over all rows before this one in the given order.
 

@@ -336,3 +336,21 @@ def test_stages_keep_rows_that_share_or_lack_an_id(spark, tmp_path):
         if stage is not corpus_pipeline.known_language:
             assert sorted(map(str, table.select("doc_id", "text").collect())) == sorted(
                 str(r) for r in spark.createDataFrame(left, "doc_id long, text string").collect())
+
+
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
+    """Two texts that share an id, one of them unique; copies without an id; one row twice."""
+    unique, copied = "".join(f"{i} " for i in range(300)), "".join(f"{i * i} " for i in range(200))
+    rows = [(1, unique), (1, copied), (2, copied), (None, copied), (None, "short"), (3, "x" * 10 + unique[::-1]), (3, "x" * 10 + unique[::-1])]
+    got = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed) for r in got.collect()) == Counter(
+        (i, len(t), 0 if t in (unique, "short") else len(t)) for i, t in rows)
+
+
+def test_documents_come_as_often_as_the_mix_takes_them(spark, docs):
+    for weights in ((1, 2, 3), (5, 1, 1)):
+        want = {(r.doc_id): round(r.taken / r.size) if r.size else 0 for r in mixing.mix(docs, weights).collect()}
+        got = Counter(r.doc_id for r in mixing.repeated_documents(docs, weights).collect())
+        assert {i: got[i] for i in want} == want
+    assert mixing.repeated_documents(docs).columns == docs.columns
+    assert mixing.repeated_documents(docs.where("false")).count() == 0
