@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.exact import exact_duplicates
-from candela.llm.languages import identify, train
-from candela.llm.mixing import mix
+from candela.llm.languages import in_known_language, train
+from candela.llm.mixing import repeated_documents
 from candela.llm.packing import pack_digest
 from candela.llm.simhash import near_duplicates
 from candela.llm.tables import read_corpus, small_side
@@ -37,7 +37,7 @@ def without(docs: DataFrame, found: DataFrame, gone: Column, label: str) -> Data
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: missing texts, texts without letters or with too few learned n-grams."""
-    return without(docs, identify(docs, train(docs)), F.col("known") < LEAST_KNOWN, "unknown-language")
+    return in_known_language(docs, train(docs), LEAST_KNOWN)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,14 +64,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A document comes as many times as the mix takes it; the one that a source's
     last fraction ends in is rounded to a whole copy or none. Rows of a source
-    that share a ``doc_id``, or have none, all come equally often.
+    that share a ``doc_id``, or have none, all come equally often. Documents
+    without words are left out.
     """
-    times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0)
-    copies = materialize(mix(docs).groupBy("doc_id", "source").agg(F.round(F.avg(times)).cast("int").alias("times"))
-                         .where("times > 0")
-                         .select("doc_id", "source", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("copy")), "copies")
-    return docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
-                                & F.col("d.source").eqNullSafe(F.col("c.source"))).select("d.*")
+    return repeated_documents(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
