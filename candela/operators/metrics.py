@@ -162,7 +162,11 @@ def _beta(corr: Column, w: Window) -> Column:
 def rolling_beta(candles: DataFrame, n: int = 30, benchmark: str = BENCHMARK_ID,
                  bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Rolling beta over the row and ``n`` preceding benchmark-matched rows."""
-    matched = benchmark_matched(candles, benchmark, bucket_seconds=bucket_seconds)
+    return matched_beta(benchmark_matched(candles, benchmark, bucket_seconds=bucket_seconds), n, bucket_seconds)
+
+
+def matched_beta(matched: DataFrame, n: int = 30, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Beta over frames of rows that already hold both returns (:func:`benchmark_matched`)."""
     base = S.bucketed(S.drop_helpers(matched), ["id"], "timestamp", bucket_seconds)
     w = S.rows_frame(["id"], "timestamp", n)
     corr = _pearson("daily_return", "btc_return", w)

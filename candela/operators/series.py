@@ -173,5 +173,35 @@ def carry_forward(buckets: DataFrame, keys: list[str], column: str, how: str, al
     return buckets.withColumn(alias, expr)
 
 
+AFFECTED = "_affected"
+
+
+def rows_per_bucket(rows: DataFrame, touched: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``id, _bucket, _rows, _affected`` of a series; a bucket is affected if ``touched`` holds for one of its rows."""
+    return (rows.groupBy("id", bucket_of(F.col("timestamp"), bucket_seconds).alias(BUCKET))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.bool_or(touched).alias(AFFECTED)))
+
+
+def reached(buckets: DataFrame, n: int) -> DataFrame:
+    """Mark as affected also the buckets whose rows have an affected bucket among their ``n`` preceding rows."""
+    order = Window.partitionBy("id").orderBy(BUCKET)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    placed = buckets.withColumn("_start", start).withColumn("_end", start + F.col("_rows"))
+    last = F.max(F.when(F.col(AFFECTED), F.col("_end"))).over(earlier)
+    near = F.coalesce(F.col("_start") - last < n, F.lit(False))
+    return placed.withColumn("_near", near).withColumn(AFFECTED, F.col(AFFECTED) | F.col("_near")).drop("_start", "_end", "_near")
+
+
+def with_context(buckets: DataFrame, n: int) -> DataFrame:
+    """Affected buckets, and those that hold any of the ``n`` rows before one."""
+    order = Window.partitionBy("id").orderBy(BUCKET)
+    start = F.coalesce(F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = buckets.withColumn("_start", start).withColumn("_end", start + F.col("_rows"))
+    following = F.min(F.when(F.col(AFFECTED), F.col("_start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    return (placed.withColumn("_next", following)
+            .filter(F.col(AFFECTED) | (F.col("_next") - F.col("_end") < n)).select("id", BUCKET, AFFECTED))
+
+
 def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in HELPER_COLUMNS if c in df.columns])

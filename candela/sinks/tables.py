@@ -139,10 +139,31 @@ def replace_table(df: DataFrame, root: str, version: int) -> DataFrame:
     return df
 
 
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: int) -> None:
+    """Replace several tables as one commit, so that readers never see one of them without the others.
+
+    A table with a ``partition_date`` named ``historical_data`` is partitioned
+    by it, the others are written as they are. A run that breaks off leaves the
+    current tables untouched.
+    """
+    data = f"{root}/data/v={version}-{uuid.uuid4().hex[:8]}"
+    for name, df in tables.items():
+        if name == "historical_data":
+            write_partitioned(df, f"{data}/{name}", mode="errorifexists")
+        else:
+            df.write.parquet(f"{data}/{name}")
+    (spark.createDataFrame([(version, data)], "version bigint, path string")
+     .write.mode("append").parquet(f"{root}/_commits/version={version}"))
+
+
+def committed_path(spark: SparkSession, root: str) -> str:
+    """Folder of the newest committed version of a table, or of several replaced together."""
+    return spark.read.parquet(f"{root}/_commits").orderBy(F.desc("version"), F.desc("path")).select("path").first()[0]
+
+
 def read_committed(spark: SparkSession, root: str, schema: str, columns: list[str]) -> DataFrame:
     """The newest committed version of a table written by :func:`replace_table`."""
-    newest = spark.read.parquet(f"{root}/_commits").orderBy(F.desc("version"), F.desc("path")).select("path").first()
-    return read_partitioned(spark, newest[0], schema, columns)
+    return read_partitioned(spark, committed_path(spark, root), schema, columns)
 
 
 def next_version(spark: SparkSession, root: str) -> int:
