@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from candela.operators.universe import HISTORY_TOPIC, MARKET_TOPIC
 from candela.session import run_folder
-from candela.sources.tables import TOPIC_LOG, table_path
+from candela.sources.tables import CANDLE_HISTORY, TOPIC_LOG, read_table, table_path
+from candela.streaming import alerts as AL
 from candela.streaming import batching as B
+from candela.streaming import extend as EX
 from candela.streaming import ingest as I
 from candela.streaming import stateful as ST
 from candela.streaming.sources import file_topic_stream, kafka_topic_stream
@@ -79,6 +81,19 @@ def stream_message_counts_job(spark: SparkSession, data_dir: str, as_of=None, ta
                                     _as_of(as_of))
 
 
+def stream_price_alerts_job(spark: SparkSession, data_dir: str, as_of=None, target: str | None = None,
+                            servers: str | None = None, threshold: float = 0.03) -> DataFrame:
+    return AL.stream_price_alerts(spark, _records(spark, data_dir, servers), target or run_folder(spark, "price-alerts"),
+                                  _as_of(as_of), threshold)
+
+
+def extend_history_job(spark: SparkSession, data_dir: str, as_of=None, target: str | None = None,
+                       servers: str | None = None, new_fields: tuple[str, ...] = ("source",)) -> DataFrame:
+    """Load the candle topic into the warehouse table, with the message fields that the caller allows as new columns."""
+    return EX.extend_history(spark, read_table(spark, data_dir, CANDLE_HISTORY), _records(spark, data_dir, servers),
+                             target or run_folder(spark, "extended-history"), _as_of(as_of), new_fields)
+
+
 def load_batches_job(spark: SparkSession, data_dir: str, as_of=None, target: str | None = None,
                      servers: str | None = None) -> DataFrame:
     return B.load_in_batches(spark, _records(spark, data_dir, servers), target or run_folder(spark, "batched-load"), _as_of(as_of))
