@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.expressions import seconds_between
+from candela.functions.expressions import iso_timestamp_text, seconds_between
 from candela.operators import series as S
 
 HISTORY_COLUMNS = ["id", "timestamp", "close", "ingestion_timestamp", "partition_date"]
@@ -41,6 +41,19 @@ WHERE rn = 1
 """
 
 
+def replay_messages(candles: DataFrame) -> DataFrame:
+    """``key, value`` of a message for each candle, as the producer sends them, so that the topic can be filled again.
+
+    A close reads back as the same double; NaN and infinities are bare words, as
+    in the original messages. The time is cut to whole seconds. An empty id gives no key.
+    """
+    sent = F.coalesce(F.concat(F.lit('"'), iso_timestamp_text("ingestion_timestamp"), F.lit('"')), F.lit("null"))
+    pair = F.to_json(F.struct("id"), {"ignoreNullFields": "false"})
+    value = F.concat(F.lit('{"timestamp":'), F.unix_seconds("timestamp"), F.lit(',"close":'), F.coalesce(F.col("close").cast("string"), F.lit("null")),
+                     F.lit(',"ingestion_timestamp":'), sent, F.lit(","), F.substring(pair, 2, 1 << 30))
+    return candles.select(F.when(F.col("id") != "", F.col("id")).alias("key"), value.alias("value"))
+
+
 def history_profile(history: DataFrame) -> DataFrame:
     """Per pair: rows, distinct hours, repeats, null and zero closes, time span.
 

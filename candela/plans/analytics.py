@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from candela.operators import calendar as CAL
 from candela.operators.correlations import return_correlations
+from candela.operators.forecast import forecast_volatility
 from candela.operators import history as H
 from candela.operators import metrics as M
+from candela.operators import portfolio as PF
+from candela.operators import quality as Q
 from candela.operators import reports as RP
 from candela.operators import snapshots as SN
 from candela.session import materialize as materialize_df
@@ -218,3 +221,31 @@ def universe_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beta_regimes_job(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
     return RP.beta_regimes(M.rolling_beta(candle_series(spark, data_dir)), days)
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes, written once for studies that read them several times."""
+    return materialize_df(H.daily_close(candle_series(spark, data_dir, materialize=False)), "daily-closes")
+
+
+def stale_prices_job(spark: SparkSession, data_dir: str, length: int = 1) -> DataFrame:
+    return Q.stale_prices(candle_series(spark, data_dir, materialize=False), length)
+
+
+def momentum_backtest_job(spark: SparkSession, data_dir: str, top: int = 5, benchmark: str = M.BENCHMARK_ID) -> DataFrame:
+    return PF.momentum_backtest(_daily(spark, data_dir), top, benchmark)
+
+
+def downturn_performance_job(spark: SparkSession, data_dir: str, depth: float = 0.1, benchmark: str = M.BENCHMARK_ID) -> DataFrame:
+    return PF.downturn_performance(_daily(spark, data_dir), depth, benchmark)
+
+
+def minimum_risk_portfolio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steadiest mix of the pairs in the newest snapshot."""
+    rows = SN.latest_snapshot_rows(read_table(spark, data_dir, MARKET_SNAPSHOTS))
+    newest = rows.agg(F.max("partition_date")).scalar()
+    return PF.minimum_risk_portfolio(rows.filter(F.col("partition_date") == newest), _daily(spark, data_dir))
+
+
+def forecast_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_volatility(M.hourly_returns(candle_series(spark, data_dir)))

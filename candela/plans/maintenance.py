@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from candela.operators import history as H
 from candela.operators import messages as MS
 from candela.operators import metrics as M
+from candela.operators import quality as Q
 from candela.operators.universe import HISTORY_TOPIC
 from candela.session import materialize, run_folder
 from candela.sinks.tables import (next_version, read_committed, read_partitioned, replace_table, write_partitioned,
-                                  write_rows)
+                                  write_messages, write_rows)
 from candela.sources.tables import CANDLE_HISTORY, SCHEMAS, TOPIC_LOG, read_table
 
 
@@ -99,3 +100,42 @@ def merge_topic_into_history_job(spark: SparkSession, data_dir: str, as_of=None,
     if next_version(spark, root) > 1:
         history = read_committed(spark, root, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS)
     return merge_topic_into_history(spark, history, read_table(spark, data_dir, TOPIC_LOG), as_col, root)
+
+
+def repair_history(spark: SparkSession, history: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rewrite the candle table clean; return it and the number of rows per reason.
+
+    One finished, priced candle per pair and hour goes to ``path``, filed under
+    its own UTC date. All other rows go to ``<path>_set_aside`` with the reason;
+    both together are as many as the input, reason null counting those that stay.
+    """
+    rows = materialize(Q.repaired_rows(history), "repaired-rows")
+    kept = rows.filter(F.col("reason").isNull()).withColumn("partition_date", F.to_date("timestamp")).drop("reason")
+    if kept.isEmpty():
+        kept.write.mode("overwrite").parquet(path)
+    else:
+        write_partitioned(kept, path, mode="overwrite")
+    write_rows(rows.filter(F.col("reason").isNotNull()), f"{path}_set_aside")
+    counts = rows.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    write_rows(counts, f"{path}_counts")
+    return read_partitioned(spark, path, SCHEMAS[CANDLE_HISTORY], H.HISTORY_COLUMNS), counts
+
+
+def repair_history_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The repaired candle table, written to ``target``, by default a fresh folder."""
+    return repair_history(spark, read_table(spark, data_dir, CANDLE_HISTORY), target or run_folder(spark, "repaired"))[0]
+
+
+def replay_history(spark: SparkSession, history: DataFrame, path: str, kafka_servers: str | None = None) -> tuple[DataFrame, int]:
+    """Publish the deduplicated history to the candle topic, or to a folder of the same columns.
+
+    Returns the messages and how many were sent.
+    """
+    found = materialize(H.replay_messages(H.dedupe_history(history)), "replayed-candles")
+    sent = write_messages(found, path, HISTORY_TOPIC, kafka_servers)
+    return found.select(F.lit(HISTORY_TOPIC).alias("topic"), "key", "value"), sent
+
+
+def replay_history_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Messages for the whole history, published to ``target``, by default a fresh folder."""
+    return replay_history(spark, read_table(spark, data_dir, CANDLE_HISTORY), target or run_folder(spark, "replayed"))[0]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import universe as U
 from candela.operators.history import dedupe_history
+from candela.operators.products import product_history
 from candela.operators.reconcile import reconcile_candles
 from candela.session import materialize, run_folder
 from candela.sinks.tables import write_messages, write_rows
@@ -84,6 +85,10 @@ def publish_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return msgs
 
 
+def product_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_history(L.catalog_products(read_table(spark, data_dir, CATALOG_RESPONSES)))
+
+
 def backfill_plan_job(spark: SparkSession, data_dir: str, as_of: Column | None = None, days: int = 365,
                       limit: int = 20, quote: str | None = "USD") -> DataFrame:
     """Seven-day request ranges for the pairs ranked on the day of ``as_of``

@@ -6,10 +6,14 @@ from candela.operators import calendar as CAL
 from candela.operators import correlations as C
 from candela.operators import history as H
 from candela.operators import metrics as M
+from candela.operators import portfolio as PF
+from candela.operators import products as PD
+from candela.operators import quality as Q
 from candela.operators import reconcile as R
 from candela.operators import reports as RP
 from candela.operators import snapshots as SN
 from candela.plans import analytics as A
+from candela.plans import maintenance as MT
 from candela.plans import snapshots as PS
 from candela.plans import universe as PU
 from candela.sources import landed as L
@@ -56,6 +60,11 @@ CASES = [
     ("hour_of_day_profile", A.hour_of_day_profile_job, RP.HOUR_OF_DAY_PROFILE_SQL, 2),
     ("universe_index", A.universe_index_job, RP.UNIVERSE_INDEX_SQL, 1),
     ("snapshot_rank_moves", PS.snapshot_rank_moves_job, SN.SNAPSHOT_RANK_MOVES_SQL, 2),
+    ("stale_prices", A.stale_prices_job, Q.STALE_PRICES_SQL, 2),
+    ("repair_history", MT.repair_history_job, Q.REPAIR_HISTORY_SQL, 2),
+    ("momentum_backtest", A.momentum_backtest_job, PF.MOMENTUM_BACKTEST_SQL, 2),
+    ("downturn_performance", A.downturn_performance_job, PF.DOWNTURN_PERFORMANCE_SQL, 3),
+    ("product_history", PU.product_history_job, PD.PRODUCT_HISTORY_SQL, 2),
     ("beta_regimes", A.beta_regimes_job, RP.BETA_REGIMES_SQL, 1),
 ]
 
