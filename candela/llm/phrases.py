@@ -29,6 +29,8 @@ PARTS, PLACES_PER_WORD, MOST_PLACES = 64, 4, 1 << 27
 LOCAL_COUNT = 3
 #: Words and parts of phrases with at least this share of all occurrences are few enough to be sent to every task.
 COMMON = 1 / (1 << 14)
+#: Text that a task reads at least, where there is enough: equal phrases of one task are shuffled as one row.
+TASK_BYTES = 64 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,16 +81,15 @@ class Phrases:
         return pc.binary_join_element_wise(*(self.vocabulary.take(pa.array(self.ids[starts + i])) for i in range(self.words)), " ")
 
 
-def frequent_somewhere(rows: DataFrame, max_words: int, shards: int) -> np.ndarray:
+def frequent_somewhere(rows: DataFrame, size: int, max_words: int, shards: int) -> np.ndarray:
     """Which places of the table hold a phrase that some shard has ``LOCAL_COUNT`` times, as packed bits.
 
-    The input's partitions are dealt to the shards. Each task counts its phrases
+    ``size`` is that of all texts. The input's partitions are dealt to the shards. Each task counts its phrases
     in a table, the tables of a shard are added up, and what is frequent in any
     shard is united. Phrases that share a place add
     candidates, never lose any. The table grows with the corpus up to
     ``MOST_PLACES``; beyond that more phrases become candidates.
     """
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = min(MOST_PLACES, max(1 << 13, 1 << (size * PLACES_PER_WORD // 6).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +127,11 @@ def frequent_somewhere(rows: DataFrame, max_words: int, shards: int) -> np.ndarr
 
 def phrase_counts(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``lang, words, phrase, n`` of all phrases that occur ``min_count`` times; ``words`` 0 counts a language's words."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = rows.coalesce(max(1, size // TASK_BYTES))
     shards = max(1, (min_count - 1) // (LOCAL_COUNT - 1))  # with one occurrence less in each, a phrase stays below min_count
-    candidates = None if min_count < LOCAL_COUNT else rows.sparkSession.sparkContext.broadcast(frequent_somewhere(rows, max_words, shards))
+    candidates = None if min_count < LOCAL_COUNT else rows.sparkSession.sparkContext.broadcast(
+        frequent_somewhere(rows, size, max_words, shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "words", "phrase", "n"]
