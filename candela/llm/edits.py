@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.tables import read_corpus, small_side, texts
+from candela.llm.tables import read_corpus, small_side, texts, with_row_ids
 from candela.llm.tokenizing import Encoder, encoder, tokenizer_file
 from candela.session import materialize
 
@@ -116,8 +116,9 @@ def edited_counts(trees: DataFrame, edited: DataFrame, tokenizer: str) -> DataFr
 
     ``trees`` comes from :func:`token_trees`; ``edited`` has ``doc_id``, the
     ``text`` that the tree was built from and its ``edits``, for the edited
-    documents only. A document without edits keeps its count. ``doc_id`` must be
-    unique and not null among the edited ones.
+    documents only. A document without edits keeps its count. Rows that share a
+    ``doc_id`` must be copies of each other, and those without it can't be edited:
+    :func:`candela.llm.tables.with_row_ids` gives ids for which both hold.
     """
     content = trees.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -131,7 +132,7 @@ def edited_counts(trees: DataFrame, edited: DataFrame, tokenizer: str) -> DataFr
                  *(pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))],
                 ["doc_id", "n_edits", "n_tokens_edited", "chars_encoded"])
 
-    changed = materialize(edited.join(trees, "doc_id").select("doc_id", "text", "edits", "sizes", "counts").mapInArrow(
+    changed = materialize(edited.dropDuplicates(["doc_id"]).join(trees.dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "text", "edits", "sizes", "counts").mapInArrow(
         count, "doc_id long, n_edits long, n_tokens_edited long, chars_encoded long"), "edited-counts")
     total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
     return (trees.select("doc_id", total.alias("n_tokens")).join(small_side(changed), "doc_id", "left")
@@ -140,7 +141,17 @@ def edited_counts(trees: DataFrame, edited: DataFrame, tokenizer: str) -> DataFr
                     F.coalesce("chars_encoded", F.lit(0)).alias("chars_encoded")))
 
 
+def masked_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """What :func:`edited_counts` returns for documents whose e-mail addresses are masked, one row per input row."""
+    named = with_row_ids(texts(docs))
+    rows = named.select(F.col("row_id").alias("doc_id"), "text")
+    counts = edited_counts(materialize(token_trees(rows, tokenizer), "token-trees"), masking_edits(rows), tokenizer)
+    own = small_side(materialize(named.where("not row_id <=> doc_id").select(
+        F.col("row_id").alias("of"), F.col("doc_id").alias("own_id")).distinct(), "own-ids"))
+    return counts.join(own, F.col("doc_id") == F.col("of"), "left").select(
+        F.when(F.col("of").isNull(), F.col("doc_id")).otherwise(F.col("own_id")).alias("doc_id"), *counts.columns[1:])
+
+
 def masked_token_counts_job(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
     """Tokens of every document, and what is left of them once e-mail addresses are masked."""
-    docs, content = read_corpus(spark, data_dir, "documents"), tokenizer_file(tokenizer)
-    return edited_counts(materialize(token_trees(docs, content), "token-trees"), masking_edits(docs), content)
+    return masked_token_counts(read_corpus(spark, data_dir, "documents"), tokenizer_file(tokenizer))

@@ -347,6 +347,14 @@ def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
         (i, len(t), 0 if t in (unique, "short") else len(t)) for i, t in rows)
 
 
+def test_masked_counts_keep_rows_with_shared_and_missing_ids(spark):
+    texts = ["ask made.up@example.com now", "write to a-b@c.example or made.up@example.com", "no address"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[0]), (None, texts[0]), (None, texts[2]), (2, texts[1]), (3, None)]
+    got = edits.masked_token_counts(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file(BPE))
+    assert Counter((r.doc_id, r.n_tokens, r.n_tokens_edited) for r in got.collect()) == Counter(
+        (i, *(len(ids_of(t, 0)) - 1 for t in (text or "", re.sub(edits.EMAIL, "<email>", text or "")))) for i, text in rows)
+
+
 def test_documents_come_as_often_as_the_mix_takes_them(spark, docs):
     for weights in ((1, 2, 3), (5, 1, 1)):
         want = {(r.doc_id): round(r.taken / r.size) if r.size else 0 for r in mixing.mix(docs, weights).collect()}
