@@ -19,7 +19,8 @@ import inspect
 from candela.session import build_session
 
 JOB_MODULES = ["candela.plans.analytics", "candela.plans.snapshots", "candela.plans.universe",
-               "candela.plans.topics", "candela.plans.maintenance", "candela.streaming.jobs"]
+               "candela.plans.topics", "candela.plans.maintenance", "candela.plans.refresh", "candela.plans.restore",
+               "candela.streaming.jobs"]
 
 
 def find_job(name: str):

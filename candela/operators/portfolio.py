@@ -1,4 +1,4 @@
-"""Portfolio studies on daily closes: momentum, downturns and the mix that varies least.
+"""Studies on daily closes: momentum, downturns, ranking changes, the mix that varies least and what a mix may gain.
 
 Tables of one row per day or week are calendar-sized and may be ordered as a
 whole; rows of all pairs are only grouped and joined by pair, day or week.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candela.operators.history import DAILY_CLOSE_SQL
 from candela.operators.metrics import BENCHMARK_ID
+from candela.operators.snapshots import UNIVERSE_CHANGES_SQL
 
 
 def priced_days(daily: DataFrame) -> DataFrame:
@@ -178,3 +179,78 @@ def minimum_risk_portfolio(universe: DataFrame, daily: DataFrame, days: int = 31
         return pd.DataFrame({"id": frame["id"], "weight": weights, "portfolio_volatility": (returns @ weights).std(ddof=1)})
 
     return filled.groupBy("last").applyInPandas(solve, "id string, weight double, portfolio_volatility double")
+
+
+def ranking_effect(changes: DataFrame, daily: DataFrame, span: int = 30, benchmark: str = BENCHMARK_ID) -> DataFrame:
+    """How prices moved against the benchmark around the days on which pairs entered or left the top universe.
+
+    ``changes`` has a row per pair, ``partition_date`` and ``change``. Both prices are
+    compared with the day before the change; ``day_offset`` counts from the day
+    of the change. A day on which either has no close is left out.
+    """
+    days = priced_days(daily)
+    market = days.filter(F.col("id") == benchmark).select("day", F.col("close").alias("_market"))
+    matched = days.join(market, "day")
+    base = matched.select("id", F.date_add("day", 1).alias("partition_date"), F.col("close").alias("_close0"), F.col("_market").alias("_market0"))
+    offsets = F.explode(F.sequence(F.lit(-span).cast("bigint"), F.lit(span).cast("bigint")))
+    around = (changes.filter(F.col("id") != benchmark).select("id", "partition_date", "change")
+              .join(base, ["id", "partition_date"]).withColumn("day_offset", offsets)
+              .withColumn("day", F.date_add("partition_date", F.col("day_offset").cast("int"))))
+    excess = F.try_divide("close", "_close0") - F.try_divide("_market", "_market0")
+    return (around.join(matched, ["id", "day"]).withColumn("_excess", excess).groupBy("change", "day_offset")
+            .agg(F.count(F.lit(1)).alias("events"), F.avg("_excess").alias("mean_excess"), F.stddev_samp("_excess").alias("deviation"),
+                 F.avg((F.col("_excess") > 0).cast("double")).alias("share_above")))
+
+
+RANKING_EFFECT_SQL = f"""
+WITH c AS ({UNIVERSE_CHANGES_SQL}), p AS ({PRICED_DAYS_SQL}),
+m AS (SELECT p.id, p.day, p.close, b.close AS market FROM p JOIN p b ON b.day = p.day AND b.id = '{BENCHMARK_ID}'),
+e AS (SELECT c.change, m.day - c.partition_date AS day_offset, m.close / o.close - m.market / o.market AS excess
+      FROM c JOIN m o ON o.id = c.id AND o.day = c.partition_date - 1
+      JOIN m ON m.id = c.id AND m.day BETWEEN c.partition_date - 30 AND c.partition_date + 30
+      WHERE c.id <> '{BENCHMARK_ID}')
+SELECT change, day_offset, count(*) AS events, avg(excess) AS mean_excess, stddev_samp(excess) AS deviation,
+       avg(CASE WHEN excess > 0 THEN 1.0 ELSE 0.0 END) AS share_above
+FROM e GROUP BY 1, 2
+"""
+
+
+def basket_returns(universe: DataFrame, daily: DataFrame, days: int = 365) -> DataFrame:
+    """``day, basket_return`` of the pairs in ``universe`` held in equal parts, for the last ``days`` calendar days.
+
+    A pair counts on a day if it has a close then and the day before.
+    """
+    held = priced_days(daily).join(universe.select("id").distinct(), "id", "left_semi")
+    before = held.select("id", F.date_add("day", 1).alias("day"), F.col("close").alias("_before"))
+    newest = held.agg(F.max("day")).scalar()
+    return (held.join(before, ["id", "day"]).filter(F.col("day") > F.date_sub(newest, days))
+            .groupBy("day").agg(F.avg(F.try_divide("close", "_before") - 1).alias("basket_return")))
+
+
+PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
+
+def simulate_outcomes(returns: DataFrame, horizon: int = 30, simulations: int = 4_000_000, seed: int = 1) -> DataFrame:
+    """Quantiles of the compounded return over ``horizon`` days drawn from the rows of ``returns``.
+
+    Each day is drawn on its own, all rows equally likely. With four million
+    simulations a quantile's probability is off by less than 0.002, eight times
+    the standard error. The same seed gives the same result. ``returns`` has one
+    row per calendar day, few enough for every task to hold them.
+    """
+    spark = returns.sparkSession
+    growth = np.array([1 + r.basket_return for r in returns.orderBy("day").collect()])
+    block = 100_000
+
+    def draw(frames):
+        for frame in frames:
+            for number in frame["id"]:
+                picks = np.random.default_rng([seed, number]).integers(0, len(growth), (horizon, block))
+                yield pd.DataFrame({"outcome": growth[picks].prod(axis=0) - 1})
+
+    blocks = -(-simulations // block) if len(growth) else 0
+    outcomes = spark.range(0, blocks, 1, max(1, blocks)).mapInPandas(draw, "outcome double")
+    quantiles = F.percentile_approx("outcome", list(PROBABILITIES), 100_000)
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in PROBABILITIES]).alias("probability"), F.col("_outcomes").alias("outcome"))
+    return (outcomes.agg(quantiles.alias("_outcomes")).filter(F.col("_outcomes").isNotNull())
+            .select(F.explode(pairs).alias("_q")).select("_q.probability", "_q.outcome", F.lit(len(growth)).cast("bigint").alias("days")))

@@ -107,19 +107,25 @@ def backfill_plan(ranked: DataFrame, as_of: Column, days: int = 365) -> DataFram
     return backfill_ranges(today, as_of, days).select("rank", "id", "range_no", "range_start", "range_end")
 
 
-def candle_messages(payloads: DataFrame, as_of: Column) -> DataFrame:
+def candle_messages(payloads: DataFrame, as_of: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """One keyed message per candle of every usable, complete candle response.
 
     Only time and close survive. Both keep the JSON form they arrived in
-    (number, text or null).
+    (number, text or null). ``keep`` names columns of the response to add.
     """
     good = payloads.filter(F.col("usable") & ~F.col("short"))
-    c = good.select("id", F.explode(F.arrays_zip("_candles", "_raw")).alias("_c"))
+    c = good.select("id", *keep, F.explode(F.arrays_zip("_candles", "_raw")).alias("_c"))
     raw = F.col("_c._raw")
     value = F.to_json(F.struct(F.get(raw, F.lit(0)).alias("timestamp"), F.get(raw, F.lit(4)).alias("close"), F.col("id"),
                                iso_timestamp_text(as_of).alias("ingestion_timestamp")))
     return c.select(F.col("id").alias("key"), truncated_epoch_seconds(F.get(F.col("_c._candles"), F.lit(0))).alias("candle_time"),
-                    value.alias("value"))
+                    value.alias("value"), *keep)
+
+
+def ranked_responses(responses: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Candle responses fetched on a day whose ranking holds their pair, with that day as ``run_date``."""
+    days = ranked.select(F.col("snapshot_date").alias("run_date"), "id").distinct()
+    return responses.withColumn("run_date", F.to_date("fetched_at")).join(days, ["run_date", "id"], "left_semi")
 
 
 def planned_responses(responses: DataFrame, plan: DataFrame) -> DataFrame:

@@ -242,9 +242,22 @@ def downturn_performance_job(spark: SparkSession, data_dir: str, depth: float =
 
 def minimum_risk_portfolio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steadiest mix of the pairs in the newest snapshot."""
+    return PF.minimum_risk_portfolio(_newest_universe(spark, data_dir), _daily(spark, data_dir))
+
+
+def _newest_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = SN.latest_snapshot_rows(read_table(spark, data_dir, MARKET_SNAPSHOTS))
-    newest = rows.agg(F.max("partition_date")).scalar()
-    return PF.minimum_risk_portfolio(rows.filter(F.col("partition_date") == newest), _daily(spark, data_dir))
+    return rows.filter(F.col("partition_date") == rows.agg(F.max("partition_date")).scalar())
+
+
+def simulate_portfolio_job(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """What equal parts of the newest snapshot's pairs may gain or lose over ``horizon`` days."""
+    return PF.simulate_outcomes(PF.basket_returns(_newest_universe(spark, data_dir), _daily(spark, data_dir)), horizon)
+
+
+def ranking_effect_job(spark: SparkSession, data_dir: str, benchmark: str = M.BENCHMARK_ID) -> DataFrame:
+    changes = SN.universe_changes(read_table(spark, data_dir, MARKET_SNAPSHOTS))
+    return PF.ranking_effect(changes, _daily(spark, data_dir), benchmark=benchmark)
 
 
 def forecast_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.operators import bars as BR
 from candela.operators import universe as U
 from candela.operators.history import dedupe_history
 from candela.operators.products import product_history
@@ -113,11 +114,16 @@ def backfill_candles(spark: SparkSession, data_dir: str, out_path: str, as_of: C
     responses = read_table(spark, data_dir, CANDLE_RESPONSES)
     if plan is not None:
         responses = U.planned_responses(responses, plan)
-    payloads = L.candle_payloads(responses)
-    msgs = materialize(U.candle_messages(payloads, as_of), "candle-messages")
+    return publish_candles(responses, out_path, as_of, kafka_servers)
+
+
+def publish_candles(responses: DataFrame, out_path: str, as_of: Column, kafka_servers: str | None = None,
+                    keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, int]:
+    """Publish the candles of ``responses``; returns the messages, the counts per pair and range, and the total sent."""
+    msgs = materialize(U.candle_messages(L.candle_payloads(responses), as_of, keep), "candle-messages")
     sent = write_messages(msgs, out_path, U.HISTORY_TOPIC, kafka_servers)
     write_rows(L.backfill_counts(responses), f"{out_path}_counts", mode="append")
-    return msgs, spark.read.parquet(f"{out_path}_counts"), sent
+    return msgs, responses.sparkSession.read.parquet(f"{out_path}_counts"), sent
 
 
 def backfill_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +143,33 @@ def backfill_ranked_candles_job(spark: SparkSession, data_dir: str) -> DataFrame
     return msgs
 
 
+def backfill_universe(spark: SparkSession, data_dir: str, out_path: str, as_of: Column | None = None, limit: int = 20,
+                      quote: str | None = "USD", kafka_servers: str | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Publish the candles of every backfill run, each for the pairs ranked on the day it fetched them.
+
+    Returns the same as :func:`backfill_candles`; ranges that failed are counted in
+    the second table. A day without a ranking publishes nothing.
+    """
+    as_of = _latest_candle_fetch(spark, data_dir) if as_of is None else as_of
+    ranked = materialize(ranked_entries(spark, data_dir, limit, quote).select("snapshot_date", "id"), "ranked-pairs")
+    responses = U.ranked_responses(read_table(spark, data_dir, CANDLE_RESPONSES), ranked)
+    msgs, counts, sent = publish_candles(responses, out_path, as_of, kafka_servers, keep=("run_date", "range_start"))
+    return msgs.select("run_date", "key", "range_start", "candle_time", "value"), counts, sent
+
+
+def backfill_universe_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Messages of the ranked pairs' backfills, published to ``target``, by default a fresh folder."""
+    return backfill_universe(spark, data_dir, target or run_folder(spark, "universe-historical"))[0]
+
+
+def daily_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.daily_bars(BR.hourly_bars(read_table(spark, data_dir, CANDLE_RESPONSES)))
+
+
+def market_liquidity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.market_liquidity(BR.hourly_bars(read_table(spark, data_dir, CANDLE_RESPONSES)))
+
+
 def candle_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.candle_rows(read_table(spark, data_dir, CANDLE_RESPONSES))
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from candela.operators import bars as BR
 from candela.operators import calendar as CAL
 from candela.operators import correlations as C
 from candela.operators import history as H
@@ -11,9 +12,11 @@ from candela.operators import products as PD
 from candela.operators import quality as Q
 from candela.operators import reconcile as R
 from candela.operators import reports as RP
+from candela.operators import restore as RS
 from candela.operators import snapshots as SN
 from candela.plans import analytics as A
 from candela.plans import maintenance as MT
+from candela.plans import restore as PRS
 from candela.plans import snapshots as PS
 from candela.plans import universe as PU
 from candela.sources import landed as L
@@ -65,6 +68,11 @@ CASES = [
     ("momentum_backtest", A.momentum_backtest_job, PF.MOMENTUM_BACKTEST_SQL, 2),
     ("downturn_performance", A.downturn_performance_job, PF.DOWNTURN_PERFORMANCE_SQL, 3),
     ("product_history", PU.product_history_job, PD.PRODUCT_HISTORY_SQL, 2),
+    ("ranking_effect", A.ranking_effect_job, PF.RANKING_EFFECT_SQL, 2),
+    ("daily_bars", PU.daily_bars_job, BR.DAILY_BARS_SQL, 2),
+    ("market_liquidity", PU.market_liquidity_job, BR.MARKET_LIQUIDITY_SQL, 2),
+    ("fill_history", PRS.fill_history_job, RS.FILL_HISTORY_SQL, 2),
+    ("restore_snapshots", PRS.restore_snapshots_job, PRS.RESTORE_SNAPSHOTS_SQL, None),
     ("beta_regimes", A.beta_regimes_job, RP.BETA_REGIMES_SQL, 1),
 ]
 
