@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candela.llm.tables import read_corpus, small_side, texts, with_row_ids
+from candela.llm.tables import read_corpus, slices, texts
 from candela.llm.tokenizing import Encoder, encoder, tokenizer_file
-from candela.session import materialize
 
-EDITS = "array<struct<start:int,stop:int,text:string>>"
-TREES = "doc_id long, sizes array<int>, counts array<int>"
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+TREES = "doc_id long, text string, sizes array<int>, counts array<int>"
+CLEANED = re.compile(r"\b(?:(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|(?P<number>\d+(?:[.,]\d+)*)"
+                     r"|(?P<word>\w++)(?: (?P=word)\b)+)")
+
+#: Start and end of the characters to replace, and what takes their place.
+Edit = tuple[int, int, str]
 
 
 def leaves(text: str, encode: Encoder, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +53,7 @@ class TokenTree:
             node //= 2
 
 
-def recount(text: str, sizes: np.ndarray, counts: np.ndarray, edits: list[tuple[int, int, str]],
+def recount(text: str, sizes: np.ndarray, counts: np.ndarray, edits: list[Edit],
             encode: Encoder) -> tuple[int, int]:
     """Tokens of the edited text, and how many characters had to be encoded for that.
 
@@ -84,74 +85,46 @@ def recount(text: str, sizes: np.ndarray, counts: np.ndarray, edits: list[tuple[
 
 
 def token_trees(docs: DataFrame, tokenizer: str, words: int = 16) -> DataFrame:
-    """The leaves of every document's tree, to be kept beside the documents: ``doc_id, sizes, counts``."""
+    """Every document with the leaves of its tree, to be kept together: ``doc_id, text, sizes, counts``."""
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [leaves(text.as_py(), encoder(content.value), words) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))],
-                ["doc_id", "sizes", "counts"])
+                [batch.column("doc_id"), batch.column("text"), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))],
+                ["doc_id", "text", "sizes", "counts"])
     return texts(docs).mapInArrow(build, TREES)
 
 
-def masking_edits(docs: DataFrame, pattern: str = EMAIL, mask: str = "<email>") -> DataFrame:
-    """Documents in which ``pattern`` occurs, with the edits that would mask it: ``doc_id, text, edits``."""
-    find = re.compile(pattern)
-
-    def edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [[{"start": m.start(), "stop": m.end(), "text": mask} for m in find.finditer(text.as_py())]
-                     for text in batch.column("text")]
-            kept = pa.array([bool(f) for f in found], pa.bool_())
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("text", pa.string())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(found, kind)],
-                                             ["doc_id", "text", "edits"]).filter(kept)
-    return texts(docs).mapInArrow(edits, f"doc_id long, text string, edits {EDITS}")
+def cleaning_edits(text: str) -> list[Edit]:
+    """Masks for e-mail addresses and numbers, and cuts that leave one of a word written several times in a row."""
+    return [(m.end("word"), m.end(), "") if m["word"] else (m.start(), m.end(), f"<{m.lastgroup}>") for m in CLEANED.finditer(text)]
 
 
-def edited_counts(trees: DataFrame, edited: DataFrame, tokenizer: str) -> DataFrame:
-    """Token counts before and after edits: ``doc_id, n_tokens, n_edits, n_tokens_edited, chars_encoded``.
+def edited_counts(trees: DataFrame, edit: Callable[[str], list[Edit]], tokenizer: str) -> DataFrame:
+    """Token counts before and after the edits that ``edit`` finds in a text, one row per row of ``trees``.
 
-    ``trees`` comes from :func:`token_trees`; ``edited`` has ``doc_id``, the
-    ``text`` that the tree was built from and its ``edits``, for the edited
-    documents only. A document without edits keeps its count. Rows that share a
-    ``doc_id`` must be copies of each other, and those without it can't be edited:
-    :func:`candela.llm.tables.with_row_ids` gives ids for which both hold.
+    ``trees`` comes from :func:`token_trees`. Returns ``doc_id, n_tokens, n_edits,
+    n_tokens_edited, chars_encoded``, the last being the length of what had to be encoded
+    again. Each row is counted on its own, so ids may repeat or be missing.
     """
     content = trees.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            found = [recount(r["text"], np.array(r["sizes"]), np.array(r["counts"]),
-                             [(e["start"], e["stop"], e["text"]) for e in r["edits"]], encoder(content.value)) for r in rows]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(r["edits"]) for r in rows], pa.int64()),
-                 *(pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))],
-                ["doc_id", "n_edits", "n_tokens_edited", "chars_encoded"])
-
-    changed = materialize(edited.dropDuplicates(["doc_id"]).join(trees.dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "text", "edits", "sizes", "counts").mapInArrow(
-        count, "doc_id long, n_edits long, n_tokens_edited long, chars_encoded long"), "edited-counts")
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    return (trees.select("doc_id", total.alias("n_tokens")).join(small_side(changed), "doc_id", "left")
-            .select("doc_id", "n_tokens", F.coalesce("n_edits", F.lit(0)).alias("n_edits"),
-                    F.coalesce("n_tokens_edited", "n_tokens").alias("n_tokens_edited"),
-                    F.coalesce("chars_encoded", F.lit(0)).alias("chars_encoded")))
-
-
-def masked_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """What :func:`edited_counts` returns for documents whose e-mail addresses are masked, one row per input row."""
-    named = with_row_ids(texts(docs))
-    rows = named.select(F.col("row_id").alias("doc_id"), "text")
-    counts = edited_counts(materialize(token_trees(rows, tokenizer), "token-trees"), masking_edits(rows), tokenizer)
-    own = small_side(materialize(named.where("not row_id <=> doc_id").select(
-        F.col("row_id").alias("of"), F.col("doc_id").alias("own_id")).distinct(), "own-ids"))
-    return counts.join(own, F.col("doc_id") == F.col("of"), "left").select(
-        F.when(F.col("of").isNull(), F.col("doc_id")).otherwise(F.col("own_id")).alias("doc_id"), *counts.columns[1:])
+        for batch in slices(batches):
+            found = []
+            for text, sizes, counts in zip(*(batch.column(name) for name in ("text", "sizes", "counts")), strict=True):
+                before = counts.values.to_numpy()
+                changes = edit(text.as_py())
+                after = recount(text.as_py(), sizes.values.to_numpy(), before, changes, encoder(content.value)) if changes else (before.sum(), 0)
+                found.append((before.sum(), len(changes), *after))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([f[i] for f in found], pa.int64()) for i in range(4))],
+                                             ["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "chars_encoded"])
+    return trees.mapInArrow(count, "doc_id long, n_tokens long, n_edits long, n_tokens_edited long, chars_encoded long")
 
 
 def masked_token_counts_job(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
-    """Tokens of every document, and what is left of them once e-mail addresses are masked."""
-    return masked_token_counts(read_corpus(spark, data_dir, "documents"), tokenizer_file(tokenizer))
+    """Tokens of every document, and what is left of them once it is cleaned by :func:`cleaning_edits`."""
+    content = tokenizer_file(tokenizer)
+    return edited_counts(token_trees(read_corpus(spark, data_dir, "documents"), content), cleaning_edits, content)

@@ -189,10 +189,17 @@ def test_packing(docs, empty):
     assert packing.pack(empty, tokenizer_file(BPE), end_id=1).count() == 0
 
 
+def cleaned(text):
+    """A text with its addresses and numbers masked and doubled words written once, and the number of changes."""
+    pattern = r"\b(?:([A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|(\d+(?:[.,]\d+)*)|(\w+)\b(?: \3\b)+)"
+    return re.subn(pattern, lambda m: "<email>" if m[1] else "<number>" if m[2] else m[3], text)
+
+
 def test_edited_counts(docs, empty, spark):
     content = tokenizer_file(BPE)
-    got = by_id(edits.edited_counts(edits.token_trees(docs, content), edits.masking_edits(docs), content), "n_tokens", "n_tokens_edited")
-    assert got == {i: (len(ids_of(t, 0)) - 1, len(ids_of(re.sub(edits.EMAIL, "<email>", t), 0)) - 1) for i, t in texts().items()}
+    got = by_id(edits.edited_counts(edits.token_trees(docs, content), edits.cleaning_edits, content), "n_tokens", "n_edits", "n_tokens_edited")
+    assert got == {i: (len(ids_of(t, 0)) - 1, cleaned(t)[1], len(ids_of(cleaned(t)[0], 0)) - 1) for i, t in texts().items()}
+    assert cleaned("a-b@c.example and and and And 12 12,5 x1 x1") == ("<email> and And <number> <number> x1", 5)
     encode, rng = Encoder(content), np.random.default_rng(2)
     text = LONG[:5000] + " a  b \n c " + LONG[5000:6000]
     for _ in range(60):
@@ -203,7 +210,7 @@ def test_edited_counts(docs, empty, spark):
             after = after[:a] + new + after[b:]
         total, _ = edits.recount(text, *edits.leaves(text, encode, 4), changes, encode)
         assert total == len(ids_of(after, 0)) - 1
-    assert edits.edited_counts(edits.token_trees(empty, content), edits.masking_edits(empty), content).count() == 0
+    assert edits.edited_counts(edits.token_trees(empty, content), edits.cleaning_edits, content).count() == 0
 
 
 def test_mix(docs, empty, sf_small, spark):
@@ -350,9 +357,10 @@ def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
 def test_masked_counts_keep_rows_with_shared_and_missing_ids(spark):
     texts = ["ask made.up@example.com now", "write to a-b@c.example or made.up@example.com", "no address"]
     rows = [(1, texts[0]), (1, texts[1]), (1, texts[0]), (None, texts[0]), (None, texts[2]), (2, texts[1]), (3, None)]
-    got = edits.masked_token_counts(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file(BPE))
+    content = tokenizer_file(BPE)
+    got = edits.edited_counts(edits.token_trees(spark.createDataFrame(rows, "doc_id long, text string"), content), edits.cleaning_edits, content)
     assert Counter((r.doc_id, r.n_tokens, r.n_tokens_edited) for r in got.collect()) == Counter(
-        (i, *(len(ids_of(t, 0)) - 1 for t in (text or "", re.sub(edits.EMAIL, "<email>", text or "")))) for i, text in rows)
+        (i, *(len(ids_of(t, 0)) - 1 for t in (text or "", cleaned(text or "")[0]))) for i, text in rows)
 
 
 def test_documents_come_as_often_as_the_mix_takes_them(spark, docs):
