@@ -13,6 +13,7 @@ from candela.llm.tables import read_corpus, slices, texts
 from candela.llm.tokenizing import Encoder, encoder, tokenizer_file
 
 TREES = "doc_id long, text string, sizes array<int>, counts array<int>"
+COUNTS = "doc_id long, n_tokens long, n_edits long, n_tokens_edited long, chars_encoded long"
 CLEANED = re.compile(r"\b(?:(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|(?P<number>\d+(?:[.,]\d+)*)"
                      r"|(?P<word>\w++)(?: (?P=word)\b)+)")
 
@@ -84,17 +85,30 @@ def recount(text: str, sizes: np.ndarray, counts: np.ndarray, edits: list[Edit],
     return tree.total, encoded
 
 
+def with_trees(batches: Iterator[pa.RecordBatch], content: str, words: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        found = [leaves(text.as_py(), encoder(content), words) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text"), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))],
+            ["doc_id", "text", "sizes", "counts"])
+
+
+def with_counts(batches: Iterator[pa.RecordBatch], edit: Callable[[str], list[Edit]], content: str) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        found = []
+        for text, sizes, counts in zip(*(batch.column(name) for name in ("text", "sizes", "counts")), strict=True):
+            before = counts.values.to_numpy()
+            changes = edit(text.as_py())
+            after = recount(text.as_py(), sizes.values.to_numpy(), before, changes, encoder(content)) if changes else (before.sum(), 0)
+            found.append((before.sum(), len(changes), *after))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([f[i] for f in found], pa.int64()) for i in range(4))],
+                                         ["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "chars_encoded"])
+
+
 def token_trees(docs: DataFrame, tokenizer: str, words: int = 16) -> DataFrame:
     """Every document with the leaves of its tree, to be kept together: ``doc_id, text, sizes, counts``."""
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [leaves(text.as_py(), encoder(content.value), words) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))],
-                ["doc_id", "text", "sizes", "counts"])
-    return texts(docs).mapInArrow(build, TREES)
+    return texts(docs).mapInArrow(lambda batches: with_trees(batches, content.value, words), TREES)
 
 
 def cleaning_edits(text: str) -> list[Edit]:
@@ -110,21 +124,15 @@ def edited_counts(trees: DataFrame, edit: Callable[[str], list[Edit]], tokenizer
     again. Each row is counted on its own, so ids may repeat or be missing.
     """
     content = trees.sparkSession.sparkContext.broadcast(tokenizer)
+    return trees.mapInArrow(lambda batches: with_counts(batches, edit, content.value), COUNTS)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = []
-            for text, sizes, counts in zip(*(batch.column(name) for name in ("text", "sizes", "counts")), strict=True):
-                before = counts.values.to_numpy()
-                changes = edit(text.as_py())
-                after = recount(text.as_py(), sizes.values.to_numpy(), before, changes, encoder(content.value)) if changes else (before.sum(), 0)
-                found.append((before.sum(), len(changes), *after))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([f[i] for f in found], pa.int64()) for i in range(4))],
-                                             ["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "chars_encoded"])
-    return trees.mapInArrow(count, "doc_id long, n_tokens long, n_edits long, n_tokens_edited long, chars_encoded long")
+def new_edited_counts(docs: DataFrame, edit: Callable[[str], list[Edit]], tokenizer: str, words: int = 16) -> DataFrame:
+    """What :func:`edited_counts` returns, for documents without trees yet: both steps share a pass and its known words."""
+    content = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    return texts(docs).mapInArrow(lambda batches: with_counts(with_trees(batches, content.value, words), edit, content.value), COUNTS)
 
 
 def masked_token_counts_job(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
     """Tokens of every document, and what is left of them once it is cleaned by :func:`cleaning_edits`."""
-    content = tokenizer_file(tokenizer)
-    return edited_counts(token_trees(read_corpus(spark, data_dir, "documents"), content), cleaning_edits, content)
+    return new_edited_counts(read_corpus(spark, data_dir, "documents"), cleaning_edits, tokenizer_file(tokenizer))

@@ -358,7 +358,7 @@ def test_masked_counts_keep_rows_with_shared_and_missing_ids(spark):
     texts = ["ask made.up@example.com now", "write to a-b@c.example or made.up@example.com", "no address"]
     rows = [(1, texts[0]), (1, texts[1]), (1, texts[0]), (None, texts[0]), (None, texts[2]), (2, texts[1]), (3, None)]
     content = tokenizer_file(BPE)
-    got = edits.edited_counts(edits.token_trees(spark.createDataFrame(rows, "doc_id long, text string"), content), edits.cleaning_edits, content)
+    got = edits.new_edited_counts(spark.createDataFrame(rows, "doc_id long, text string"), edits.cleaning_edits, content)
     assert Counter((r.doc_id, r.n_tokens, r.n_tokens_edited) for r in got.collect()) == Counter(
         (i, *(len(ids_of(t, 0)) - 1 for t in (text or "", cleaned(text or "")[0]))) for i, text in rows)
 
