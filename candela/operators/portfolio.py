@@ -230,11 +230,11 @@ def basket_returns(universe: DataFrame, daily: DataFrame, days: int = 365) -> Da
 PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def simulate_outcomes(returns: DataFrame, horizon: int = 30, simulations: int = 4_000_000, seed: int = 1) -> DataFrame:
+def simulate_outcomes(returns: DataFrame, horizon: int = 30, simulations: int = 2_000_000, seed: int = 1) -> DataFrame:
     """Quantiles of the compounded return over ``horizon`` days drawn from the rows of ``returns``.
 
-    Each day is drawn on its own, all rows equally likely. With four million
-    simulations a quantile's probability is off by less than 0.002, eight times
+    Each day is drawn on its own, all rows equally likely. With two million
+    simulations a quantile's probability is off by less than 0.002, five times
     the standard error. The same seed gives the same result. ``returns`` has one
     row per calendar day, few enough for every task to hold them.
     """
@@ -250,7 +250,7 @@ def simulate_outcomes(returns: DataFrame, horizon: int = 30, simulations: int =
 
     blocks = -(-simulations // block) if len(growth) else 0
     outcomes = spark.range(0, blocks, 1, max(1, blocks)).mapInPandas(draw, "outcome double")
-    quantiles = F.percentile_approx("outcome", list(PROBABILITIES), 100_000)
+    quantiles = F.percentile_approx("outcome", list(PROBABILITIES), 10_000)
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in PROBABILITIES]).alias("probability"), F.col("_outcomes").alias("outcome"))
     return (outcomes.agg(quantiles.alias("_outcomes")).filter(F.col("_outcomes").isNotNull())
             .select(F.explode(pairs).alias("_q")).select("_q.probability", "_q.outcome", F.lit(len(growth)).cast("bigint").alias("days")))
