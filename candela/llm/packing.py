@@ -7,12 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.cutting_stock import plan_sequences
-from candela.llm.tables import read_corpus, small_side, texts
+from candela.llm.tables import read_corpus, slices, small_side, texts
 from candela.llm.tokenizing import encoder, tokenizer_file
 from candela.session import materialize
 
@@ -30,18 +31,15 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Da
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, part, full, seen = encoder(content.value).encode, TaskContext.get().partitionId(), 0, Counter()
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch, places = whole.slice(at, 500), []
-                ids = [encode_text(text.as_py()) + end for text in batch.column("text")]
-                for sequences, tail in (divmod(len(x) // 4, capacity) for x in ids):
-                    places.append((part, full, tail, seen[tail]))
-                    full += sequences
-                    seen[tail] += 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(ids, pa.binary()), *map(pa.array, zip(*places, strict=True))],
-                    ["doc_id", "ids", "part", "full", "tail", "rank"])
+        encode_all, part, full, seen = encoder(content.value).encode_all, TaskContext.get().partitionId(), 0, Counter()
+        for batch in slices(batches):
+            ids, places = pc.binary_join_element_wise(encode_all(batch.column("text")), end, b""), []
+            for sequences, tail in (divmod(n // 4, capacity) for n in pc.binary_length(ids).to_pylist()):
+                places.append((part, full, tail, seen[tail]))
+                full += sequences
+                seen[tail] += 1
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, *map(pa.array, zip(*places, strict=True))],
+                                             ["doc_id", "ids", "part", "full", "tail", "rank"])
 
     return texts(docs).mapInArrow(encode, "doc_id long, ids binary, part long, full long, tail long, rank long")
 
@@ -83,7 +81,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
         rows, shared_sequences = sent.value
         first = {int(n): int(i) for i, n in reversed(list(enumerate(rows[:, 0])))}
         last = {int(n): i + 1 for i, n in enumerate(rows[:, 0])}
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             pieces = []
             ids, tail, rank, full = (batch.column(c).to_pylist() for c in ("ids", "tail", "rank", "full"))
             tails_before, full_before = (batch.column(c).to_pylist() for c in ("tails_before", "full_before"))

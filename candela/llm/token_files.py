@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.tables import read_corpus, texts
+from candela.llm.tables import read_corpus, slices, texts
 from candela.llm.tokenizing import encoder, tokenizer_file
 from candela.session import run_folder
 
@@ -39,20 +40,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, file, start = encoder(content.value).encode, TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                ids = [encode_text(text.as_py()) + end for text in batch.column("text")]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.cumsum(sizes)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
-                                                 pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), file, np.int32)), batch.column("doc_id"),
-                     pa.array(start + ends - sizes), pa.array(sizes.astype(np.int32)), lists],
-                    ["file", "doc_id", "start", "n_tokens", "ids"])
-                start += int(sizes.sum())
+        encode_all, file, start = encoder(content.value).encode_all, TaskContext.get().partitionId(), 0
+        for batch in slices(batches):
+            ids = pc.binary_join_element_wise(encode_all(batch.column("text")), end, b"")
+            sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
+            ends = np.cumsum(sizes)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                             pa.array(np.frombuffer(ids.buffers()[2], "<i4", int(sizes.sum()))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ids), file, np.int32)), batch.column("doc_id"),
+                 pa.array(start + ends - sizes), pa.array(sizes.astype(np.int32)), lists],
+                ["file", "doc_id", "start", "n_tokens", "ids"])
+            start += int(sizes.sum())
 
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (ordered.mapInArrow(encode, SCHEMA).write

@@ -161,6 +161,23 @@ def test_encoder_equals_whole_encoding():
     assert encode.encode("a   b") == encode.whole("a   b") and UNSAFE.search("a   b")
 
 
+def test_texts_encoded_together():
+    more = ["don't. we've", "a.b,c-d_e\nf\n\ng", "end\n", "b\n c", " ***a", "é–é “q” Ω ж× я.", "a\u00a0b\tc", "a  b ", "a   b", "\nx", "q\x00r 7up"]
+    given = pa.array([text or "" for text in ODD_TEXTS] + more)
+    encode = Encoder(tokenizer_file(BPE), limit=50)
+    for some in (given, given[3:9], given[:1], given[:0]):
+        assert encode.encode_all(some).to_pylist() == [encode.whole(text) for text in some.to_pylist()]
+    assert len(encode.runs) + len(encode.runs.older) <= 50 and not encode.later and not encode.first
+
+
+def test_equal_words_are_encoded_once():
+    encode, asked = Encoder(tokenizer_file(BPE)), []
+    make = encode.runs.make
+    encode.runs.make = lambda run: asked.append(run) or make(run)
+    encode.encode_all(pa.array(["so it is, so", "it is so.\nso"]))
+    assert sorted(asked) == sorted(["so", " it", " is", ",", " so", "it", ".", "\n"])
+
+
 def test_token_files(docs, empty, spark, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer_file(BPE), end_id=0)
     rows = token_files.read_token_files(spark, str(tmp_path / "t"))
