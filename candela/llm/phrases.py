@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from candela.llm.tables import read_corpus, slices
-from candela.session import materialize
+from candela.llm.tables import SLICE_BYTES, read_corpus, slices
+from candela.session import arrow_batches, materialize
 
 PIECE_ENDS = r"[.,;:!?\n\x0B\x0C\r]"
 SPACES = r"[ \t]+"
@@ -184,7 +184,8 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, cover
     count each time. All numbers are exact.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = materialize(phrase_counts(rows, max_words, min_count), "phrase-counts")
+    with arrow_batches(docs.sparkSession, SLICE_BYTES * 3 // 4):
+        counts = materialize(phrase_counts(rows, max_words, min_count), "phrase-counts")
     phrases = counts.where("words > 1")
     parts = counts.where((F.col("words") > 0) & (F.col("words") < max_words))
     totals = counts.where("words = 0").select("lang", F.col("n").alias("all_words"))

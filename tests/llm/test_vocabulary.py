@@ -122,3 +122,22 @@ def test_collocations(spark):
     assert len(want) > 50 and sorted(got) == sorted(want)
     assert phrases.collocations(docs.where("false")).count() == 0
     assert phrases.collocations(docs, min_count=1).count() > len(got)
+
+
+def test_phrases_are_counted_in_small_batches(spark, tmp_path, monkeypatch):
+    """Python gets long texts a few megabytes at a time, and the session keeps its own setting."""
+    seen, cut = str(tmp_path / "sizes"), phrases.slices
+
+    def noted(batches):
+        for batch in batches:
+            with open(seen, "a") as file:
+                file.write(f"{batch.nbytes}\n")
+            yield from cut([batch])
+
+    monkeypatch.setattr(phrases, "slices", noted)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 400, 1, 1).selectExpr("id as doc_id", "repeat('made up words ', 3000) as text", "'en' as lang")
+    assert phrases.collocations(docs).count() > 0
+    with open(seen) as file:
+        assert max(map(int, file)) < 5 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
