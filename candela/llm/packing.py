@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.cutting_stock import plan_sequences
-from candela.llm.tables import read_corpus, slices, small_side, texts
+from candela.llm.tables import SLICE_BYTES, read_corpus, slices, small_side, texts
 from candela.llm.tokenizing import encoder, tokenizer_file
-from candela.session import materialize
+from candela.session import arrow_batches, materialize
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -60,7 +60,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
     its rank in its task plus the number in earlier tasks. So ids never move
     between tasks as long as the table of those numbers can be broadcast.
     """
-    tokens = materialize(tokenized(docs, tokenizer, end_id, capacity), "tokens", compression="zstd")
+    with arrow_batches(docs.sparkSession, SLICE_BYTES * 3 // 4):
+        tokens = materialize(tokenized(docs, tokenizer, end_id, capacity), "tokens", compression="zstd")
     counted = tokens.groupBy("part", "tail").agg(
         F.count("*").alias("n"), F.sum(F.floor(F.length("ids") / F.lit(4 * capacity))).alias("sequences"))
     counted = materialize(counted, "tail-counts")
