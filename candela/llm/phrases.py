@@ -1,19 +1,19 @@
-"""Phrases whose words occur together more often than apart, mined by partitioning.
+"""Phrases whose words occur together more often than apart.
 
-A phrase that occurs ten times in the corpus occurs at least three times in one
-of four shards. So each shard is mined on its own for phrases seen three times,
-and only phrases frequent in some shard are counted over the whole corpus,
-exactly. The many phrases that occur once or twice are never shuffled.
+A frequent phrase has only frequent words. So the words are counted first, and
+the frequent ones are numbered. Phrases are then counted as lists of these
+numbers, which take a few bytes each. What is shuffled grows in proportion to
+the text, however many phrases are frequent, and all counts are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as count_up
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -23,23 +23,18 @@ from candela.session import arrow_batches, materialize
 
 PIECE_ENDS = r"[.,;:!?\n\x0B\x0C\r]"
 SPACES = r"[ \t]+"
-#: A shard's table is merged in this many parts. It has this many places per word, up to a largest size.
-PARTS, PLACES_PER_WORD, MOST_PLACES = 64, 4, 1 << 27
-#: Occurrences in one shard that make a phrase a candidate. A table counts no further.
-LOCAL_COUNT = 3
 #: Words and parts of phrases with at least this share of all occurrences are few enough to be sent to every task.
 COMMON = 1 / (1 << 14)
-#: Text that a task reads at least, where there is enough: equal phrases of one task are shuffled as one row.
+#: Text whose words a task counts at least, where there is enough: equal words of one task are shuffled as one row.
 TASK_BYTES = 64 << 20
+#: Text for each group of phrases that is added up at once.
+GROUP_BYTES = 32 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
+COUNTS = "lang string, words int, phrase string, n long"
 
 
-class Phrases:
-    """The words of a slice of documents, and the phrases that begin at each of them.
-
-    ``start`` and ``code`` list the phrases of the current number of words:
-    where they begin, and a number that equal phrases of one language share.
-    """
+class Words:
+    """The words of a slice of documents in order: ``ids`` in its ``vocabulary``, with the piece and language of each."""
 
     def __init__(self, batch: pa.RecordBatch):
         pieces = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(batch.column("text"), "")), PIECE_ENDS)
@@ -52,109 +47,121 @@ class Phrases:
         languages = batch.column("lang").dictionary_encode()
         self.languages = languages.dictionary
         self.language = languages.indices.to_numpy()[pc.list_parent_indices(pieces).to_numpy()[self.piece]].astype(np.int64)
-        hashes = [np.array([xxh64_intdigest(w) for w in names.to_pylist()], np.uint64) for names in (self.languages, self.vocabulary)]
-        self.word_hash = hashes[1][self.ids]
-        self.start, self.words = np.arange(len(self.ids)), 1
-        self.code = self.language * len(self.vocabulary) + self.ids
-        self.hash = hashes[0][self.language] * MIX + self.word_hash
-
-    def keep(self, which: np.ndarray) -> None:
-        self.start, self.code, self.hash = self.start[which], self.code[which], self.hash[which]
-
-    def extend(self) -> None:
-        """Go on to the phrases with one more word, within their pieces."""
-        last = self.start + self.words
-        self.words += 1
-        inside = last < len(self.ids)
-        inside[inside] = self.piece[last[inside]] == self.piece[self.start[inside]]
-        self.keep(inside)
-        last = last[inside]
-        _, self.code = np.unique(self.code, return_inverse=True)  # small numbers again, so the product can't overflow
-        self.code = self.code * len(self.vocabulary) + self.ids[last]
-        self.hash = self.hash * MIX + self.word_hash[last]
-
-    def places(self, size: int) -> np.ndarray:
-        """Each phrase's place in a table of ``size`` places, a power of two."""
-        return ((self.hash ^ self.hash >> np.uint64(29)) * MIX >> np.uint64(65 - size.bit_length())).astype(np.int64)
-
-    def texts(self, starts: np.ndarray) -> pa.Array:
-        return pc.binary_join_element_wise(*(self.vocabulary.take(pa.array(self.ids[starts + i])) for i in range(self.words)), " ")
-
-
-def frequent_somewhere(rows: DataFrame, size: int, max_words: int, shards: int) -> np.ndarray:
-    """Which places of the table hold a phrase that some shard has ``LOCAL_COUNT`` times, as packed bits.
-
-    ``size`` is that of all texts. The input's partitions are dealt to the shards. Each task counts its phrases
-    in a table, the tables of a shard are added up, and what is frequent in any
-    shard is united. Phrases that share a place add
-    candidates, never lose any. The table grows with the corpus up to
-    ``MOST_PLACES``; beyond that more phrases become candidates.
-    """
-    places = min(MOST_PLACES, max(1 << 13, 1 << (size * PLACES_PER_WORD // 6).bit_length()))
 
+
+class Numbering:
+    """Numbers of the frequent words, commonest first, and of the languages."""
+
+    def __init__(self, words: pa.Array, languages: pa.Array):
+        self.words, self.languages = words, languages
+        for self.seed in count_up():  # nearly always the first one tells all words apart
+            hashes = self.hashed(words)
+            self.order = np.argsort(hashes)
+            self.hashes = hashes[self.order]
+            if (self.hashes[1:] != self.hashes[:-1]).all():
+                break
+
+    def hashed(self, words: pa.Array) -> np.ndarray:
+        return np.fromiter((xxh64_intdigest(word, self.seed) for word in words.to_pylist()), np.uint64, len(words))
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, -1 for those that aren't frequent."""
+        hashes = self.hashed(words)
+        at = np.searchsorted(self.hashes, hashes)
+        found = np.flatnonzero(at < len(self.hashes))
+        found = found[self.hashes[at[found]] == hashes[found]]
+        numbers = self.order[at[found]]
+        same = pc.equal(self.words.take(pa.array(numbers)), words.take(pa.array(found))).to_numpy(zero_copy_only=False)
+        result = np.full(len(words), -1)
+        result[found[same]] = numbers[same]
+        return result
+
+    def codes(self, phrases: np.ndarray) -> np.ndarray:
+        """A number for each column of ``phrases``, a language and its words, that only equal columns share."""
+        code, most = phrases[0].astype(np.int64), len(self.languages)
+        for words in phrases[1:]:
+            if most * len(self.words) >= 1 << 63:
+                _, code = np.unique(code, return_inverse=True)  # small numbers again, so the product can't overflow
+                most = len(code)
+            code = code * len(self.words) + words
+            most *= len(self.words)
+        return code
+
+
+def word_counts(rows: DataFrame, min_count: int) -> DataFrame:
+    """``lang, words, phrase, n`` of the words that occur ``min_count`` times in a language; ``words`` 0 counts all its words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(places, np.uint8)
         for batch in slices(batches):
-            phrases = Phrases(batch)
-            while True:
-                found, times = np.unique(phrases.places(places), return_counts=True)
-                table[found] = np.minimum(table[found] + np.minimum(times, LOCAL_COUNT), LOCAL_COUNT)
-                if phrases.words == max_words:
-                    break
-                phrases.extend()
-        shard = pa.array([TaskContext.get().partitionId() % shards], pa.int32())
-        for i, part in enumerate(table.reshape(PARTS, -1)):
-            digits = [pa.array([np.packbits(part >> digit & 1).tobytes()]) for digit in (0, 1)]
-            yield pa.RecordBatch.from_arrays([shard, pa.array([i], pa.int32()), *digits], ["shard", "part", "ones", "twos"])
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[tuple[int, int], np.ndarray] = {}
-        for batch in batches:
-            for shard, part, *digits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ones, twos = (np.unpackbits(np.frombuffer(bits, np.uint8)) for bits in digits)
-                total[part, shard] = np.minimum(total.get((part, shard), np.uint8(0)) + ones + 2 * twos, LOCAL_COUNT)
-        frequent: dict[int, np.ndarray] = {}
-        for (part, _), counts in total.items():
-            frequent[part] = frequent.get(part, np.uint8(0)) | np.packbits(counts == LOCAL_COUNT)
-        yield pa.RecordBatch.from_arrays([pa.array(list(frequent), pa.int32()),
-                                          pa.array([bits.tobytes() for bits in frequent.values()], pa.binary())], ["part", "bits"])
-
-    found = (rows.mapInArrow(count, "shard int, part int, ones binary, twos binary").repartition(PARTS, "part")
-             .mapInArrow(unite, "part int, bits binary").collect())
-    parts = {row["part"]: row["bits"] for row in found}
-    return np.frombuffer(b"".join(parts.get(i, bytes(places // 8 // PARTS)) for i in range(PARTS)), np.uint8)
+            words = Words(batch)
+            code, n = np.unique(words.language * len(words.vocabulary) + words.ids, return_counts=True)
+            language, word = np.divmod(code, max(1, len(words.vocabulary)))
+            every, total = np.unique(words.language, return_counts=True)
+            for lang, size, phrase, times in ((language, 1, words.vocabulary.take(pa.array(word)), n),
+                                              (every, 0, pa.array([""] * len(every), pa.string()), total)):
+                yield pa.RecordBatch.from_arrays([words.languages.take(pa.array(lang)), pa.array([size] * len(lang), pa.int32()),
+                                                  phrase, pa.array(times)], ["lang", "words", "phrase", "n"])
+
+    return (rows.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
 def phrase_counts(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """``lang, words, phrase, n`` of all phrases that occur ``min_count`` times; ``words`` 0 counts a language's words."""
+    """``lang, words, phrase, n`` of all phrases that occur ``min_count`` times; ``words`` 0 counts a language's words.
+
+    Tasks count the phrases of a few megabytes of text at a time. They deal
+    them to groups by their words, so that a group meets every count of its phrases, and
+    none grows with the corpus or with a common phrase.
+    """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rows = rows.coalesce(max(1, size // TASK_BYTES))
-    shards = max(1, (min_count - 1) // (LOCAL_COUNT - 1))  # with one occurrence less in each, a phrase stays below min_count
-    candidates = None if min_count < LOCAL_COUNT else rows.sparkSession.sparkContext.broadcast(
-        frequent_somewhere(rows, size, max_words, shards))
+    single = materialize(word_counts(rows.coalesce(max(1, size // TASK_BYTES)), min_count), "word-counts")
+    frequent = single.where("words = 1").groupBy("phrase").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "phrase")
+    numbering = rows.sparkSession.sparkContext.broadcast(Numbering(*(
+        column.toArrow().column(0).combine_chunks() for column in (frequent.select("phrase"), single.where("words = 0").select("lang")))))
+    groups = max(1, size // GROUP_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "words", "phrase", "n"]
+        known = numbering.value
         for batch in slices(batches):
-            phrases = Phrases(batch)
-            language, n = np.unique(phrases.language, return_counts=True)
-            yield pa.RecordBatch.from_arrays([phrases.languages.take(pa.array(language)), pa.array([0] * len(n), pa.int32()),
-                                              pa.array([""] * len(n), pa.string()), pa.array(n)], names)
-            while True:
-                if candidates is not None:
-                    place = phrases.places(len(candidates.value) * 8)
-                    phrases.keep((candidates.value[place >> 3] >> (7 - (place & 7)) & 1).astype(bool))
-                _, first, n = np.unique(phrases.code, return_index=True, return_counts=True)
-                starts = phrases.start[first]
+            words = Words(batch)
+            number = known.of(words.vocabulary)[words.ids]
+            language = pc.fill_null(pc.index_in(words.languages, value_set=known.languages), -1).to_numpy()[words.language]
+            start = np.flatnonzero(number >= 0)
+            for length in range(2, max_words + 1):
+                start = start[start + length <= len(number)]
+                last = start + length - 1
+                start = start[(words.piece[last] == words.piece[start]) & (number[last] >= 0)]
+                phrases = np.stack([language[start], *(number[start + i] for i in range(length))]).astype(np.int32)
+                _, first, n = np.unique(known.codes(phrases), return_index=True, return_counts=True)
+                phrases = np.vstack([phrases[:, first], n.astype(np.int32)])
+                mixed = np.zeros(len(n), np.uint64)
+                for column in phrases[:-1]:
+                    mixed = (mixed + column.astype(np.uint64)) * MIX
+                group = (mixed >> np.uint64(32)) % np.uint64(groups)
+                order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
+                found, ends = np.unique(group, return_counts=True)
+                parts = np.split(phrases[:, order], np.cumsum(ends)[:-1], axis=1) if len(found) else []
                 yield pa.RecordBatch.from_arrays(
-                    [phrases.languages.take(pa.array(phrases.language[starts])), pa.array([phrases.words] * len(n), pa.int32()),
-                     phrases.texts(starts), pa.array(n)], names)
-                if phrases.words == max_words:
-                    break
-                phrases.extend()
-
-    return (rows.mapInArrow(count, "lang string, words int, phrase string, n long")
-            .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0)))
+                    [pa.array([length] * len(found), pa.int32()), pa.array(found.astype(np.int32)),
+                     pa.array([part.shape[1] for part in parts], pa.int32()),
+                     pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts], pa.binary())],
+                    ["words", "group", "size", "phrases"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        known, length = numbering.value, table["words"][0].as_py()
+        phrases = np.concatenate([
+            np.frombuffer(pa.decompress(part, size * (length + 2) * 4, "zstd"), np.int32).reshape(length + 2, size)
+            for part, size in zip(table["phrases"].to_pylist(), table["size"].to_pylist(), strict=True)], axis=1)
+        code = known.codes(phrases[:-1])
+        order = np.argsort(code)
+        first = np.flatnonzero(np.diff(code[order], prepend=-1))
+        n = np.add.reduceat(phrases[-1][order], first, dtype=np.int64)
+        language, *words = phrases[:-1, order[first[n >= min_count]]]
+        return pa.table({"lang": known.languages.take(pa.array(language)), "words": pa.array([length] * len(language), pa.int32()),
+                         "phrase": pc.binary_join_element_wise(*(known.words.take(pa.array(word)) for word in words), " "),
+                         "n": n[n >= min_count]})
+
+    return single.unionByName(rows.mapInArrow(count, "words int, group int, size int, phrases binary")
+                              .groupBy("words", "group").applyInArrow(add_up, COUNTS))
 
 
 def with_part_counts(cut: DataFrame, parts: DataFrame, least: float, side: str, name: str) -> DataFrame:

@@ -4,9 +4,11 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
 import pytest
+from xxhash import xxh64_intdigest as hash_of
 
 from candela.llm import phrases, rules, spelling
 
@@ -141,3 +143,38 @@ def test_phrases_are_counted_in_small_batches(spark, tmp_path, monkeypatch):
     with open(seen) as file:
         assert max(map(int, file)) < 5 << 20
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_phrases_are_counted_in_many_groups(spark, monkeypatch):
+    """Counts of a phrase meet in one group, also where words share a first hash."""
+    monkeypatch.setattr(phrases, "GROUP_BYTES", 500)
+    monkeypatch.setattr(phrases, "xxh64_intdigest", lambda word, seed: len(word) if seed == 0 else hash_of(word, seed))
+    rng = random.Random(5)
+    docs = table(spark, [" ".join(rng.choices(["made", "up", "text", "word.", "ein", "Ein"], k=40)) for _ in range(300)])
+    with duckdb.connect() as con:
+        documents = docs.select("doc_id", "text", "lang").toPandas()
+        con.register("documents", documents)
+        want = con.execute(phrases.COLLOCATIONS_SQL).fetchall()
+    assert len(want) > 20 and sorted(rows_of(phrases.collocations(docs))) == sorted(want)
+
+
+def shuffled(plan):
+    """Bytes that the exchanges of an executed plan wrote."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+        return shuffled(plan.executedPlan() if name == "AdaptiveSparkPlanExec" else plan.plan())
+    written = plan.metrics().get("shuffleBytesWritten")
+    children = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_phrases_take_little_disk(spark, monkeypatch):
+    """Many phrases that occur a few times each are shuffled in less space than their texts take."""
+    monkeypatch.setattr(phrases, "TASK_BYTES", 1 << 20)
+    rng = random.Random(6)
+    words = [f"{rng.choice(('made', 'up'))}{i}" for i in range(3000)]
+    texts = [text for _ in range(4) for text in [" ".join(rng.choices(words, k=1000)) for _ in range(50)] * 3]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([("en", text) for text in texts], 4), "lang string, text string")
+    counts = phrases.phrase_counts(docs, 3, 10)
+    counts.collect()
+    assert 0 < shuffled(counts._jdf.queryExecution().executedPlan()) < sum(map(len, texts))
